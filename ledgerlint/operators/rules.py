@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,11 +47,20 @@ class KeepFirstRule(Rule):
 
     Only records where `eligible` holds take part; the first of them (smallest
     `order_by`) passes even when it fails other rules, and every later copy fails.
+    With `scope`, only records equal in those columns are compared.
     """
 
     key: str
     order_by: str
     eligible: Column
+    scope: tuple[str, ...] = ()
+
+
+def within(rule: Rule, *scope: str) -> Rule:
+    """The same rule with keep-first comparisons confined to records equal in `scope`."""
+    if isinstance(rule, KeepFirstRule):
+        return replace(rule, scope=tuple(scope))
+    return rule
 
 
 def rule_from_sql(rule_id: str, rule_name: str, dimension: str, sql: str) -> RowRule:

@@ -28,15 +28,17 @@ def first_occurrences(population: DataFrame, rule: KeepFirstRule) -> DataFrame:
     """
     return (
         population.where(rule.eligible)
-        .groupBy(F.col(rule.key).alias("key"))
+        .groupBy(*[F.col(c).alias(f"scope{i}") for i, c in enumerate(rule.scope)], F.col(rule.key).alias("key"))
         .agg(F.min(rule.order_by).alias("first_order"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
-        .select("key", "first_order")
+        .drop("copies")
     )
 
 
 def _keep_first_flag(df: DataFrame, rule: KeepFirstRule, population: DataFrame, tag: str) -> DataFrame:
+    scope = [(c, f"_s{tag}_{i}") for i, c in enumerate(rule.scope)]
     firsts = first_occurrences(population, rule).select(
+        *[F.col(f"scope{i}").alias(alias) for i, (_, alias) in enumerate(scope)],
         F.col("key").alias(f"_k{tag}"),
         F.lit(True).alias(f"_e{tag}"),
         F.col("first_order").alias(f"_f{tag}"),
@@ -51,17 +53,16 @@ def _keep_first_flag(df: DataFrame, rule: KeepFirstRule, population: DataFrame,
             f"_p{tag}": F.coalesce(rule.eligible, F.lit(False)),
         }
     )
-    joined = probe.join(
-        firsts,
-        (probe[f"_j{tag}"] == firsts[f"_k{tag}"]) & (probe[f"_p{tag}"] == firsts[f"_e{tag}"]),
-        "left",
-    )
+    condition = (probe[f"_j{tag}"] == firsts[f"_k{tag}"]) & (probe[f"_p{tag}"] == firsts[f"_e{tag}"])
+    for column, alias in scope:
+        condition = condition & probe[column].eqNullSafe(firsts[alias])
+    joined = probe.join(firsts, condition, "left")
     fails = F.coalesce(
         F.col(f"_p{tag}") & F.col(f"_f{tag}").isNotNull() & (F.col(rule.order_by) > F.col(f"_f{tag}")),
         F.lit(False),
     )
     return joined.withColumn(rule.flag_column, fails).drop(
-        f"_j{tag}", f"_p{tag}", f"_k{tag}", f"_e{tag}", f"_f{tag}"
+        f"_j{tag}", f"_p{tag}", f"_k{tag}", f"_e{tag}", f"_f{tag}", *[alias for _, alias in scope]
     )
 
 

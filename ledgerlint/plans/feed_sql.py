@@ -19,14 +19,24 @@ def _as_read(col: str) -> str:
     return f"CASE WHEN {col} IN ({_TOKENS}) THEN NULL ELSE {col} END AS {col}"
 
 
-# The feed as read, its parsed values and the ten rule flags.
-FLAGGED_FEED_SQL = (
+def flagged_feed_sql(source: str = "order_feed", duplicates_within_batch: bool = False) -> str:
+    """WITH-clause prefix: the feed as read, parsed values, the ten flags and the split.
+
+    `source` is a table name or a parenthesised SELECT; with
+    `duplicates_within_batch`, R05 compares records of the same batch_date only.
     """
+    scope = "batch_date, " if duplicates_within_batch else ""
+    on = " AND p.batch_date = f.first_batch" if duplicates_within_batch else ""
+    first_batch = "batch_date AS first_batch, " if duplicates_within_batch else ""
+    return (
+        """
 WITH feed AS (
   SELECT row_number, batch_date, source_file, """
     + ", ".join(_as_read(c) for c in ("order_id", "customer_id", "order_date", "amount", "status", "note"))
     + """
-  FROM order_feed
+  FROM """
+        + source
+        + """
 ),
 parsed AS (
   SELECT *,
@@ -54,7 +64,12 @@ parsed AS (
   FROM feed
 ),
 firsts AS (
-  SELECT order_id AS first_id, min(row_number) AS first_row FROM parsed WHERE id_ok GROUP BY order_id
+  SELECT """
+        + first_batch
+        + """order_id AS first_id, min(row_number) AS first_row FROM parsed WHERE id_ok
+  GROUP BY """
+        + scope
+        + """order_id
 ),
 flagged AS (
   SELECT p.*,
@@ -68,7 +83,9 @@ flagged AS (
     coalesce(p.amount_value <= 0, false) AS r08_negative_amount,
     (p.amount IS NOT NULL AND p.amount_value IS NULL) AS r09_amount_not_numeric,
     (p.status IS NULL OR p.status NOT IN ('Pending', 'Shipped', 'Delivered', 'Cancelled')) AS r10_invalid_status
-  FROM parsed p LEFT JOIN firsts f ON p.order_id = f.first_id
+  FROM parsed p LEFT JOIN firsts f ON p.order_id = f.first_id"""
+        + on
+        + """
 ),
 flagged_any AS (
   SELECT *, (r01_null_order_date OR r02_null_customer_id OR r03_null_amount OR r04_invalid_order_id
@@ -101,7 +118,11 @@ valid AS (
   SELECT * FROM flagged_any WHERE NOT failed
 )
 """
-)
+    )
+
+
+# The whole feed as read, its parsed values and the ten rule flags.
+FLAGGED_FEED_SQL = flagged_feed_sql()
 
 RULE_SUMMARY_SQL = (
     FLAGGED_FEED_SQL
