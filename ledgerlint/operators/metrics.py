@@ -42,10 +42,14 @@ def run_metrics(flagged: DataFrame, rules: Sequence[Rule], run_timestamp: dt.dat
     )
 
 
-def run_record(counts: DataFrame, run_timestamp: dt.datetime) -> DataFrame:
-    """A run-history row from a one-row frame of total/valid/failed counts."""
+def run_record(counts: DataFrame, run_timestamp: dt.datetime, batch_date: dt.date | None = None) -> DataFrame:
+    """A run-history row from a one-row frame of total/valid/failed counts.
+
+    batch_date is the batch validated, or null for a run over a whole feed.
+    """
     return counts.select(
         F.lit(run_timestamp).cast("timestamp").alias("run_timestamp"),
+        F.lit(batch_date).cast("date").alias("batch_date"),
         F.col("total_records").cast("long"),
         F.col("valid_records").cast("long"),
         F.col("failed_records").cast("long"),

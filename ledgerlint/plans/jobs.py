@@ -146,9 +146,24 @@ def append_run(run_row: DataFrame, store_root: str, token: str) -> str:
     return path
 
 
+RUN_HISTORY_COLUMNS = (
+    "run_timestamp",
+    "batch_date",
+    "total_records",
+    "valid_records",
+    "failed_records",
+    "data_quality_pct",
+)
+
+
 def read_runs(spark: SparkSession, store_root: str) -> DataFrame:
     """The store's run history, one row per recorded run."""
-    return read_table(spark, f"{store_root.rstrip('/')}/validation_runs").drop("run")
+    return read_table(spark, f"{store_root.rstrip('/')}/validation_runs").select(*RUN_HISTORY_COLUMNS)
+
+
+def import_run_history(history: DataFrame, store_root: str, token: str = "imported") -> str:
+    """Put run records kept elsewhere into the store's history, as they are."""
+    return append_run(history.select(*RUN_HISTORY_COLUMNS), store_root, token)
 
 
 def replace_quality_tables(spark: SparkSession, records: DataFrame, stored: StoredValidation, store_root: str) -> None:
@@ -176,7 +191,7 @@ def load_quality_tables_job(
     stored = validate_and_store(spark, records, f"{root}/staging/{run_token(run_timestamp, batch_day)}")
     replace_quality_tables(spark, records, stored, root)
     counts = spark.createDataFrame([stored.counts]).select("total_records", "valid_records", "failed_records")
-    append_run(M.run_record(counts, run_timestamp), root, run_token(run_timestamp, batch_day))
+    append_run(M.run_record(counts, run_timestamp, batch_day), root, run_token(run_timestamp, batch_day))
     tables = {name: read_table(spark, f"{root}/{name}") for name in QUALITY_TABLES}
     tables["validation_runs"] = read_runs(spark, root)
     return M.table_counts(tables)
@@ -253,8 +268,7 @@ def daily_quality_run_job(
     landing.publish_results(outputs, f"{base}/landing", day)
     replace_quality_tables(spark, landed, stored, store)
     counts = spark.createDataFrame([stored.counts]).select("total_records", "valid_records", "failed_records")
-    run_row = M.run_record(counts, run_timestamp).withColumn("batch_date", F.lit(day))
-    append_run(run_row, store, token)
+    append_run(M.run_record(counts, run_timestamp, day), store, token)
     passed = C.all_passed(reconcile_quality_store(spark, store))
     return read_table(spark, f"{store}/validation_runs/run={token}").select(
         F.col("batch_date"),
