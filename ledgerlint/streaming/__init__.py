@@ -1,0 +1,2 @@
+"""Structured Streaming jobs: validate a feed as files land, count failures, track
+first-seen IDs and monitor late loads."""
