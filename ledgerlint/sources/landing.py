@@ -46,11 +46,23 @@ def latest_day(df: DataFrame, column: str = "batch_date") -> dt.date:
     return latest
 
 
+def landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed data file with its day and size, listed without reading contents.
+
+    An emptied day still holds a schema-only file, so it is listed too.
+    """
+    base = f"{root.rstrip('/')}/{RAW_AREA}"
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("basePath", base).load(base)
+    return files.select("path", "length", F.col("date").cast("date").alias("date"))
+
+
 def read_latest_batch(spark: SparkSession, root: str) -> tuple[dt.date, DataFrame]:
-    """The newest landed day and its records (only that day's files are read)."""
-    landed = read_landed(spark, root)
-    day = latest_day(landed, "date")
-    return day, landed.where(F.col("date") == F.lit(day)).drop("date")
+    """The newest landed day and its records; raises when nothing has been landed.
+
+    Only that day's folder is read.
+    """
+    day = latest_day(landed_files(spark, root), "date")
+    return day, read_landed(spark, root, day)
 
 
 def publish_results(outputs: Mapping[str, DataFrame], root: str, day: dt.date) -> dict[str, str]:
