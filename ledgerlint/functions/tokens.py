@@ -44,3 +44,14 @@ def is_missing_token(col: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> C
 def as_read(col: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
     """The field as read: null when it is a missing token, else unchanged."""
     return F.when(is_missing_token(col, tokens), F.lit(None).cast("string")).otherwise(col)
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def as_read_sql(column: str, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
+    """`as_read` of a named column, sent to Spark as one SQL expression."""
+    quoted = "`" + column.replace("`", "``") + "`"
+    listed = ", ".join(_sql_text(t) for t in tokens)
+    return F.expr(f"CASE WHEN CAST({quoted} AS STRING) IN ({listed}) THEN NULL ELSE CAST({quoted} AS STRING) END")

@@ -35,7 +35,8 @@ def first_occurrences(population: DataFrame, rule: KeepFirstRule) -> DataFrame:
     )
 
 
-def _keep_first_flag(df: DataFrame, rule: KeepFirstRule, population: DataFrame, tag: str) -> DataFrame:
+def _keep_first_lookup(population: DataFrame, rule: KeepFirstRule, tag: str) -> tuple[DataFrame, Column, Column]:
+    """The lookup frame of one keep-first rule, the probe-side key columns and the verdict."""
     scope = [(c, f"_s{tag}_{i}") for i, c in enumerate(rule.scope)]
     firsts = first_occurrences(population, rule).select(
         *[F.col(f"scope{i}").alias(alias) for i, (_, alias) in enumerate(scope)],
@@ -43,27 +44,25 @@ def _keep_first_flag(df: DataFrame, rule: KeepFirstRule, population: DataFrame,
         F.lit(True).alias(f"_e{tag}"),
         F.col("first_order").alias(f"_f{tag}"),
     )
-    # Ineligible records can never match; give each its own join key so they
-    # spread over the shuffle instead of all hashing to the partition of null.
-    probe = df.withColumns(
-        {
-            f"_j{tag}": F.when(rule.eligible, F.col(rule.key)).otherwise(
-                F.concat(F.lit("\u0000"), F.col(rule.order_by).cast("string"))
-            ),
-            f"_p{tag}": F.coalesce(rule.eligible, F.lit(False)),
-        }
-    )
-    condition = (probe[f"_j{tag}"] == firsts[f"_k{tag}"]) & (probe[f"_p{tag}"] == firsts[f"_e{tag}"])
+    condition = (F.col(f"_j{tag}") == F.col(f"_k{tag}")) & (F.col(f"_p{tag}") == F.col(f"_e{tag}"))
     for column, alias in scope:
-        condition = condition & probe[column].eqNullSafe(firsts[alias])
-    joined = probe.join(firsts, condition, "left")
+        condition = condition & F.col(column).eqNullSafe(F.col(alias))
     fails = F.coalesce(
         F.col(f"_p{tag}") & F.col(f"_f{tag}").isNotNull() & (F.col(rule.order_by) > F.col(f"_f{tag}")),
         F.lit(False),
     )
-    return joined.withColumn(rule.flag_column, fails).drop(
-        f"_j{tag}", f"_p{tag}", f"_k{tag}", f"_e{tag}", f"_f{tag}", *[alias for _, alias in scope]
-    )
+    return firsts, condition, fails
+
+
+def _probe_columns(rule: KeepFirstRule, tag: str) -> list[Column]:
+    # Ineligible records can never match; give each its own join key so they
+    # spread over the shuffle instead of all hashing to the partition of null.
+    return [
+        F.when(rule.eligible, F.col(rule.key))
+        .otherwise(F.concat(F.lit("\u0000"), F.col(rule.order_by).cast("string")))
+        .alias(f"_j{tag}"),
+        F.coalesce(rule.eligible, F.lit(False)).alias(f"_p{tag}"),
+    ]
 
 
 def flag_rows(df: DataFrame, rules: Sequence[Rule], population: DataFrame | None = None) -> DataFrame:
@@ -72,16 +71,20 @@ def flag_rows(df: DataFrame, rules: Sequence[Rule], population: DataFrame | None
     Every rule sees every row. Keep-first rules compare against `population`
     (default: `df` itself), so a subset can be judged against a whole table.
     Flags are never null: a test on a missing or unparsed value is false unless
-    the rule itself says a missing value fails.
+    the rule itself says a missing value fails. The plan is one projection for
+    all row rules, one lookup join per keep-first rule and a final projection.
     """
     population = df if population is None else population
-    out = df
-    for i, rule in enumerate(r for r in rules if isinstance(r, KeepFirstRule)):
-        out = _keep_first_flag(out, rule, population, str(i))
-    row_flags = {r.flag_column: F.coalesce(r.fails, F.lit(False)) for r in rules if isinstance(r, RowRule)}
-    out = out.withColumns(row_flags)
-    rest = [c for c in out.columns if c not in {r.flag_column for r in rules}]
-    return out.select(*rest, *[r.flag_column for r in rules])
+    keep_first = [(str(i), r) for i, r in enumerate(r for r in rules if isinstance(r, KeepFirstRule))]
+    row_flags = [F.coalesce(r.fails, F.lit(False)).alias(r.flag_column) for r in rules if isinstance(r, RowRule)]
+    out = df.select("*", *row_flags, *[c for tag, r in keep_first for c in _probe_columns(r, tag)])
+    verdicts = {}
+    for tag, rule in keep_first:
+        firsts, condition, fails = _keep_first_lookup(population, rule, tag)
+        out = out.join(firsts, condition, "left")
+        verdicts[rule.flag_column] = fails
+    flags = [verdicts.get(r.flag_column, F.col(r.flag_column)).alias(r.flag_column) for r in rules]
+    return out.select(*[F.col(c) for c in df.columns], *flags)
 
 
 def any_failed(rules: Sequence[Rule]) -> Column:

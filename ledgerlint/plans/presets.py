@@ -7,6 +7,7 @@ suite's published definition; reports and downstream checks key on them.
 from __future__ import annotations
 
 import datetime as dt
+from functools import lru_cache
 
 from ledgerlint.operators.rules import (
     Rule,
@@ -41,12 +42,21 @@ def order_id_pattern(digits: int = ORDER_ID_DIGITS) -> str:
     return "ORD[0-9]{%d}" % digits
 
 
+@lru_cache(maxsize=16)
+def _order_rules(as_of: dt.date, id_digits: int, statuses: tuple[str, ...]) -> tuple[Rule, ...]:
+    return tuple(_build_order_rules(as_of, id_digits, statuses))
+
+
 def order_rules(
     as_of: dt.date = AS_OF_DATE,
     id_digits: int = ORDER_ID_DIGITS,
     statuses: tuple[str, ...] = VALID_STATUSES,
 ) -> list[Rule]:
-    """The ten order rules R01-R10, in suite order."""
+    """The ten order rules R01-R10, in suite order (built once per set of parameters)."""
+    return list(_order_rules(as_of, id_digits, tuple(statuses)))
+
+
+def _build_order_rules(as_of: dt.date, id_digits: int, statuses: tuple[str, ...]) -> list[Rule]:
     pattern = order_id_pattern(id_digits)
     return [
         not_null("R01", "NULL_ORDER_DATE", "Completeness", "order_date"),

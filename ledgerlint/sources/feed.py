@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlint.functions.tokens import MISSING_TOKENS, as_read
+from ledgerlint.functions.tokens import MISSING_TOKENS, as_read_sql
 
 # Columns of a feed record, in order: key and landing metadata, then the text fields.
 FEED_COLUMNS = (
@@ -45,14 +45,30 @@ def apply_missing_tokens(
     tokens: tuple[str, ...] = MISSING_TOKENS,
 ) -> DataFrame:
     """Turn exact missing-value tokens into nulls in the given text columns."""
-    return df.withColumns({c: as_read(F.col(c).cast("string"), tokens) for c in columns if c in df.columns})
+    return df.withColumns({c: as_read_sql(c, tokens) for c in columns if c in df.columns})
 
 
-def read_feed(spark: SparkSession, path: str, tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores.
+
+    A large table arrives in far more splits than there are cores and is left
+    alone; a file with one or two row groups would otherwise run every
+    per-row rule in one or two tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_feed(
+    spark: SparkSession, path: str, tokens: tuple[str, ...] = MISSING_TOKENS, spread: bool = True
+) -> DataFrame:
     """The feed at `path` (Parquet) with the text fields as read.
 
     The text fields are cast to STRING so the all-text schema holds even if a
     writer stored a typed column; the row count never changes.
     """
     df = spark.read.parquet(path)
-    return apply_missing_tokens(df.select(*[c for c in FEED_COLUMNS if c in df.columns]), tokens=tokens)
+    df = df.select(*[c for c in FEED_COLUMNS if c in df.columns])
+    return apply_missing_tokens(spread_small_scan(df) if spread else df, tokens=tokens)
