@@ -49,8 +49,9 @@ def is_number_text(col: Column) -> Column:
 
 def as_number(col: Column) -> Column:
     """The text as a finite DOUBLE when it is a plain decimal number, else null."""
-    value = F.when(is_number_text(col), F.trim(col, F.lit(ASCII_SPACE)).try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    value = F.trim(col, F.lit(ASCII_SPACE)).try_cast("double")
+    # NaN compares above every number in Spark, so this also drops NaN.
+    return F.when(is_number_text(col), F.when(F.abs(value) < F.lit(float("inf")), value))
 
 
 def as_decimal(col: Column, decimal_type: str = DECIMAL_TYPE) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,26 +27,27 @@ def order_store(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(table_path(tables, "order_store"))
 
 
-def _log(spark: SparkSession, tables: str) -> DataFrame:
-    return V.violations(flagged_feed(spark, tables), order_rules(), ORDER_FIELDS)
+def _log(spark: SparkSession, tables: str, flagged: DataFrame | None = None) -> DataFrame:
+    flagged = flagged_feed(spark, tables) if flagged is None else flagged
+    return V.violations(flagged, order_rules(), ORDER_FIELDS)
 
 
-def check_record_counts(spark: SparkSession, tables: str) -> DataFrame:
+def check_record_counts(spark: SparkSession, tables: str, flagged: DataFrame | None = None) -> DataFrame:
     """Feed records = store rows + distinct failed records."""
-    return C.check_counts(feed(spark, tables), order_store(spark, tables), _log(spark, tables))
+    return C.check_counts(feed(spark, tables), order_store(spark, tables), _log(spark, tables, flagged))
 
 
-def check_amount_totals(spark: SparkSession, tables: str) -> DataFrame:
+def check_amount_totals(spark: SparkSession, tables: str, flagged: DataFrame | None = None) -> DataFrame:
     """Feed amount total = store total + failed records' total, within one cent."""
     raw = feed(spark, tables).select(as_decimal(F.col("amount")).alias("amount_value"))
     clean = order_store(spark, tables).select(F.col("amount").cast("decimal(38,8)").alias("amount_value"))
-    failed = _log(spark, tables).select("row_number", as_decimal(F.col("amount")).alias("amount_value"))
+    failed = _log(spark, tables, flagged).select("row_number", as_decimal(F.col("amount")).alias("amount_value"))
     return C.check_totals(raw, clean, failed)
 
 
-def check_summary_matches_log(spark: SparkSession, tables: str) -> DataFrame:
+def check_summary_matches_log(spark: SparkSession, tables: str, flagged: DataFrame | None = None) -> DataFrame:
     """Every rule's summary count equals its violation-log row count."""
-    flagged = flagged_feed(spark, tables)
+    flagged = flagged_feed(spark, tables) if flagged is None else flagged
     rules = order_rules()
     return C.check_summary(V.rule_summary(flagged, rules), V.violations(flagged, rules, ORDER_FIELDS))
 
@@ -75,22 +77,23 @@ def check_store_statuses(spark: SparkSession, tables: str) -> DataFrame:
     return C.check_domain(order_store(spark, tables), "status", VALID_STATUSES)
 
 
-def check_log_rows_in_raw(spark: SparkSession, tables: str) -> DataFrame:
+def check_log_rows_in_raw(spark: SparkSession, tables: str, flagged: DataFrame | None = None) -> DataFrame:
     """Every violation-log row points at an existing feed record."""
-    return C.check_references(_log(spark, tables), feed(spark, tables), "row_number")
+    return C.check_references(_log(spark, tables, flagged), feed(spark, tables), "row_number")
 
 
-def store_checks(spark: SparkSession, tables: str) -> list[DataFrame]:
+def store_checks(spark: SparkSession, tables: str, flagged: DataFrame | None = None) -> list[DataFrame]:
+    """The nine checks; `flagged` (the flagged feed) may be shared, for example persisted."""
     return [
-        check_record_counts(spark, tables),
-        check_amount_totals(spark, tables),
-        check_summary_matches_log(spark, tables),
+        check_record_counts(spark, tables, flagged),
+        check_amount_totals(spark, tables, flagged),
+        check_summary_matches_log(spark, tables, flagged),
         check_unique_store_ids(spark, tables),
         check_store_not_null(spark, tables),
         check_store_positive_amounts(spark, tables),
         check_store_not_future(spark, tables),
         check_store_statuses(spark, tables),
-        check_log_rows_in_raw(spark, tables),
+        check_log_rows_in_raw(spark, tables, flagged),
     ]
 
 
@@ -102,11 +105,17 @@ def reconcile_store_against_feed(
 
 
 def reconcile_store_job(spark: SparkSession, tables: str, extra_checks: Sequence[DataFrame | str] = ()) -> int:
-    """Run every check, show them, and return the exit status: 0 if all pass, else 1."""
-    results = reconcile_store_against_feed(spark, tables, extra_checks).cache()
+    """Run every check, show them, and return the exit status: 0 if all pass, else 1.
+
+    The flagged feed is computed once and kept (memory, then disk) for the four
+    checks that read the log; lost blocks are recomputed from the lineage.
+    """
+    flagged = flagged_feed(spark, tables).persist(StorageLevel.MEMORY_AND_DISK)
+    results = C.run_checks(spark, [*store_checks(spark, tables, flagged), *extra_checks]).cache()
     results.show(truncate=False)
     status = 0 if C.all_passed(results) else 1
     results.unpersist()
+    flagged.unpersist()
     return status
 
 
