@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -61,3 +61,41 @@ def read_raw_csv(
     schema = StructType([StructField(c, StringType(), True) for c in columns])
     df = spark.read.options(**_READ_OPTIONS).schema(schema).csv(path)
     return df.withColumns({c: as_read(F.col(c), tokens) for c in columns})
+
+
+def read_raw_csv_numbered(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    tokens: tuple[str, ...] = MISSING_TOKENS,
+    start: int = 2,
+    multi_line: bool = False,
+) -> DataFrame:
+    """Read headed CSV text files as `read_raw_csv` does, numbering each record by its
+    position in its file: `row_number` = start + records before it in the same file.
+
+    Files are read in splits. Every record is tagged with its file, its split's
+    start offset and a monotonically increasing id, which is consecutive within a
+    split. The tagged scan is checkpointed so that counting and numbering see the
+    same ids. Per-split counts (a small aggregate) give each split's running
+    offset within its file. Blank lines are skipped, so numbers stay dense.
+    With `multi_line`, quoted line breaks are kept and each file is one split.
+    """
+    schema = StructType([StructField(c, StringType(), True) for c in columns])
+    options = dict(_READ_OPTIONS, multiLine="true" if multi_line else "false")
+    raw = spark.read.options(**options).schema(schema).csv(path)
+    tagged = raw.select(
+        *columns,
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_id"),
+    ).checkpoint()
+    splits = tagged.groupBy("_file", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_file", "_split", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    numbered = tagged.join(offsets, ["_file", "_split"]).select(
+        (F.lit(start) + F.col("_off") + F.col("_id") - F.col("_first")).alias("row_number"),
+        F.col("_file").alias("source_file"),
+        *[as_read(F.col(c), tokens).alias(c) for c in columns],
+    )
+    return numbered

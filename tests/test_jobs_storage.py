@@ -124,3 +124,34 @@ def test_inventory_counts_every_file(spark):
     assert {r["batch_date"] for r in inventory} == {DAY}
     feed_inventory = landing.batch_inventory(raw_rows(spark)).collect()
     assert [(r["batch_date"], r["record_count"]) for r in feed_inventory] == [(DAY, len(AWKWARD) + 3)]
+
+
+def test_csv_records_are_numbered_by_position_across_splits(spark):
+    from ledgerlint.sources.csv_files import read_raw_csv_numbered
+    from ledgerlint.sources.storage import shared_dir
+
+    shared_dir(spark)
+    folder = new_work_dir(spark, "test-csv-lines")
+    import os
+
+    os.makedirs(folder, exist_ok=True)
+    expected = {}
+    for f in range(3):
+        lines = ["order_id,amount"]
+        for i in range(4000 + 500 * f):
+            lines.append(f"ORD{f:02d}{i:08d},{'NA' if i % 7 == 0 else i}")
+            if i % 1000 == 999:
+                lines.append("")
+        with open(os.path.join(folder, f"orders_{f}.csv"), "w", encoding="utf-8") as handle:
+            handle.write("\n".join(lines) + "\n")
+        expected[f] = 4000 + 500 * f
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        numbered = read_raw_csv_numbered(spark, folder, ["order_id", "amount"]).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    for f, n in expected.items():
+        mine = sorted((r["row_number"], r["order_id"], r["amount"]) for r in numbered if r["source_file"].endswith(f"orders_{f}.csv"))
+        assert [r[0] for r in mine] == list(range(2, n + 2))
+        assert [r[1] for r in mine] == [f"ORD{f:02d}{i:08d}" for i in range(n)]
+        assert [r[2] for r in mine] == [None if i % 7 == 0 else str(i) for i in range(n)]
