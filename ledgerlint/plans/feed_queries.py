@@ -9,7 +9,6 @@ nine row-level ones are a single filtered scan and only R05 shuffles.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlint.operators import validation as V
 from ledgerlint.plans.presets import ORDER_FIELDS, order_rules, rule_by_id
@@ -108,6 +107,3 @@ def rule_invalid_status(spark: SparkSession, tables: str) -> DataFrame:
     """Records whose status is not one of the allowed values (R10)."""
     return _single_rule(spark, tables, "R10")
 
-
-def failed_any(rules=None) -> "F.Column":
-    return V.any_failed(rules or order_rules())

@@ -5,8 +5,6 @@ from __future__ import annotations
 import math
 import random
 
-from pyspark.sql import functions as F
-
 from ledgerlint.operators.components import connected_components
 from ledgerlint.operators.duplicates import duplicate_clusters, near_duplicate_pairs
 from ledgerlint.operators.quantiles import exact_group_quantile, robust_outliers

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlint.operators import validation as V
 from ledgerlint.plans.feed_queries import VALID_ORDER_COLUMNS
 from ledgerlint.plans.presets import ORDER_FIELDS, order_rules
-from ledgerlint.sources.feed import FEED_COLUMNS, FEED_SCHEMA
+from ledgerlint.sources.feed import FEED_SCHEMA
 from ledgerlint.sources.storage import new_work_dir
 from ledgerlint.streaming import monitors
 from ledgerlint.streaming import validate_stream as vs
