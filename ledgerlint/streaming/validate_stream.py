@@ -4,7 +4,7 @@ Each micro-batch is validated in `foreachBatch`. Row rules need only the batch.
 The keep-first duplicate rule needs every record seen so far, in any arrival
 order: the job keeps, per well-formed ID, the earliest record seen (its row
 number, fields and whether it failed another rule) as state deltas written per
-micro-batch. A record that arrives after an earlier copy fails R05 at once; an
+micro-batch and folded into a snapshot every few micro-batches. A record that arrives after an earlier copy fails R05 at once; an
 earlier copy arriving late displaces the stored first record, which then gets
 its R05 log row and, if it had been valid, a retraction of its valid row.
 
@@ -47,8 +47,9 @@ def feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
 class FeedStreamValidator:
     """foreachBatch handler that validates micro-batches and keeps keep-first state."""
 
-    def __init__(self, output_root: str, rules: Sequence[Rule] | None = None):
+    def __init__(self, output_root: str, rules: Sequence[Rule] | None = None, compact_every: int = 50):
         self.root = output_root.rstrip("/")
+        self.compact_every = compact_every
         self.rules = list(rules or order_rules())
         keep_first = [r for r in self.rules if isinstance(r, KeepFirstRule)]
         if len(keep_first) != 1:
@@ -60,25 +61,62 @@ class FeedStreamValidator:
         base = f"{self.root}/{output}"
         return base if batch_id is None else f"{base}/batch_id={batch_id}"
 
-    def _prior_firsts(self, spark: SparkSession, batch_id: int, keys: DataFrame) -> DataFrame:
-        """The earliest record per key over the state deltas of earlier micro-batches."""
-        schema = (
-            "key STRING, first_row BIGINT, other_failed BOOLEAN, batch_date DATE, "
-            + ", ".join(f"{c} STRING" for c in ORDER_FIELDS)
-            + ", batch_id BIGINT"
-        )
+    STATE_SCHEMA = (
+        "key STRING, first_row BIGINT, other_failed BOOLEAN, batch_date DATE, "
+        + ", ".join(f"{c} STRING" for c in ORDER_FIELDS)
+    )
+
+    def _read_state(self, spark: SparkSession, output: str, column: str) -> DataFrame:
         try:
-            deltas = spark.read.schema(schema).parquet(self.path("state")).where(F.col("batch_id") < batch_id)
+            return spark.read.schema(f"{self.STATE_SCHEMA}, {column} BIGINT").parquet(self.path(output))
         except AnalysisException:
-            deltas = spark.createDataFrame([], schema)
-        deltas = deltas.join(keys, "key", "left_semi")
+            return spark.createDataFrame([], f"{self.STATE_SCHEMA}, {column} BIGINT")
+
+    def _latest_snapshot(self, spark: SparkSession, batch_id: int) -> int | None:
+        """The newest compacted snapshot usable by micro-batch `batch_id` (listed, not read)."""
+        base = self.path("snapshot")
+        try:
+            listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(base)
+        except AnalysisException:
+            return None
+        latest = listing.where(F.col("upto") <= batch_id).agg(F.max("upto").alias("s")).first()["s"]
+        return None if latest is None else int(latest)
+
+    def _state_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """State rows covering micro-batches before `batch_id`: the newest snapshot plus later deltas."""
+        snapshot = self._latest_snapshot(spark, batch_id)
+        deltas = self._read_state(spark, "state", "batch_id").where(F.col("batch_id") < batch_id)
+        if snapshot is None:
+            return deltas.drop("batch_id")
+        base = self._read_state(spark, "snapshot", "upto").where(F.col("upto") == snapshot).drop("upto")
+        return base.unionByName(deltas.where(F.col("batch_id") >= snapshot).drop("batch_id"))
+
+    @staticmethod
+    def _earliest(state: DataFrame) -> DataFrame:
         payload = F.struct(*[F.col(c) for c in ("other_failed", "batch_date", *ORDER_FIELDS)])
-        return deltas.groupBy("key").agg(
+        return state.groupBy("key").agg(
             F.min("first_row").alias("prior_row"), F.min_by(payload, F.col("first_row")).alias("prior")
         )
 
+    def _prior_firsts(self, spark: SparkSession, batch_id: int, keys: DataFrame) -> DataFrame:
+        """The earliest stored record of every key of this micro-batch."""
+        return self._earliest(self._state_before(spark, batch_id).join(keys, "key", "left_semi"))
+
+    def _compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Fold every delta before `batch_id` into one snapshot keyed by `batch_id`."""
+        folded = self._earliest(self._state_before(spark, batch_id)).select(
+            "key",
+            F.col("prior_row").alias("first_row"),
+            F.col("prior.other_failed").alias("other_failed"),
+            F.col("prior.batch_date").alias("batch_date"),
+            *[F.col(f"prior.{c}").alias(c) for c in ORDER_FIELDS],
+        )
+        folded.write.mode("overwrite").parquet(f"{self.path('snapshot')}/upto={batch_id}")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self._compact(spark, batch_id)
         u = self.unique
         flagged = V.flag_rows(batch, self.row_rules).withColumn("_eligible", F.coalesce(u.eligible, F.lit(False)))
         other_failed = V.any_failed(self.row_rules)
@@ -136,10 +174,19 @@ class FeedStreamValidator:
 
 
 def start_validation(
-    stream: DataFrame, output_root: str, checkpoint_dir: str, rules: Sequence[Rule] | None = None, available_now: bool = True
+    stream: DataFrame,
+    output_root: str,
+    checkpoint_dir: str,
+    rules: Sequence[Rule] | None = None,
+    available_now: bool = True,
+    compact_every: int = 50,
 ) -> StreamingQuery:
-    """Start validating `stream` into the sinks under `output_root`."""
-    handler = FeedStreamValidator(output_root, rules)
+    """Start validating `stream` into the sinks under `output_root`.
+
+    Every `compact_every` micro-batches the keep-first state deltas are folded
+    into a snapshot, so a micro-batch reads one snapshot and a few deltas.
+    """
+    handler = FeedStreamValidator(output_root, rules, compact_every)
     writer = stream.writeStream.foreachBatch(handler.process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

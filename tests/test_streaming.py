@@ -34,11 +34,11 @@ def test_stream_matches_batch_across_a_restart(spark):
         day_rows(spark, d3, [(2, "ORD0000000001", "9"), (14, None, "NA"), (15, "ORD0000000004", "x")]),
     ]
     parts[0].write.parquet(f"{src}/date={d1}")
-    q = vs.start_validation(vs.feed_stream(spark, src, 1), out, f"{out}/_checkpoint")
+    q = vs.start_validation(vs.feed_stream(spark, src, 1), out, f"{out}/_checkpoint", compact_every=2)
     q.awaitTermination()
     parts[1].write.parquet(f"{src}/date={d2}")
     parts[2].write.parquet(f"{src}/date={d3}")
-    q = vs.start_validation(vs.feed_stream(spark, src, 1), out, f"{out}/_checkpoint")
+    q = vs.start_validation(vs.feed_stream(spark, src, 1), out, f"{out}/_checkpoint", compact_every=2)
     q.awaitTermination()
 
     from ledgerlint.sources.feed import apply_missing_tokens
