@@ -31,7 +31,7 @@ from ledgerlint.plans.report_queries import REPORT_RUN_TIME
 from ledgerlint.sources import landing
 from ledgerlint.sources.csv_files import read_typed_csv, write_csv
 from ledgerlint.sources.feed import FEED_COLUMNS, apply_missing_tokens, table_path
-from ledgerlint.sources.storage import new_work_dir, read_table, replace_table
+from ledgerlint.sources.storage import new_work_dir, read_table, replace_table, replace_tables
 
 # Day landed by the landing query when none is given.
 DEFAULT_LANDING_DAY = dt.date(2026, 5, 7)
@@ -168,11 +168,15 @@ def import_run_history(history: DataFrame, store_root: str, token: str = "import
 
 def replace_quality_tables(spark: SparkSession, records: DataFrame, stored: StoredValidation, store_root: str) -> None:
     """Replace orders_raw, orders_clean, failed_records and validation_summary."""
-    root = store_root.rstrip("/")
-    replace_table(records.select(*RAW_TABLE_COLUMNS), f"{root}/orders_raw")
-    replace_table(read_table(spark, stored.valid_path), f"{root}/orders_clean")
-    replace_table(read_table(spark, stored.log_path), f"{root}/failed_records")
-    replace_table(read_table(spark, stored.summary_path), f"{root}/validation_summary")
+    replace_tables(
+        {
+            "orders_raw": records.select(*RAW_TABLE_COLUMNS),
+            "orders_clean": read_table(spark, stored.valid_path),
+            "failed_records": read_table(spark, stored.log_path),
+            "validation_summary": read_table(spark, stored.summary_path),
+        },
+        store_root,
+    )
 
 
 def load_quality_tables_job(

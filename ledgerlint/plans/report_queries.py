@@ -360,3 +360,20 @@ SELECT * FROM (VALUES
 ) AS t(rule_id, rule_name, dimension, failed_count)
 """
 
+
+
+def violations_by_source_file(spark: SparkSession, tables: str) -> DataFrame:
+    """Records and failing records per landed file, to pinpoint a bad delivery."""
+    by_file = P.failures_by(flagged_feed(spark, tables), order_rules(), "source_file")
+    return by_file.select("source_file", "total_rows", "failed_rows", "failed_share")
+
+
+VIOLATIONS_BY_SOURCE_FILE_SQL = (
+    FLAGGED_FEED_SQL
+    + """
+SELECT source_file, CAST(count(*) AS BIGINT) AS total_rows,
+       CAST(count(*) FILTER (WHERE failed) AS BIGINT) AS failed_rows,
+       count(*) FILTER (WHERE failed) / count(*) AS failed_share
+FROM flagged_any GROUP BY source_file
+"""
+)

@@ -44,11 +44,17 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Read a headed CSV with an explicit schema; empty text fields become null."""
+def read_typed_csv(
+    spark: SparkSession, path: str, schema: str | StructType, rename: dict[str, str] | None = None
+) -> DataFrame:
+    """Read a headed CSV with an explicit schema; empty text fields become null.
+
+    `rename` maps column names of the file to the names wanted.
+    """
     df = spark.read.options(**_READ_OPTIONS).schema(schema).csv(path)
     text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-    return df.withColumns({c: F.when(F.col(c) != F.lit(""), F.col(c)) for c in text})
+    df = df.withColumns({c: F.when(F.col(c) != F.lit(""), F.col(c)) for c in text})
+    return df.withColumnsRenamed(rename) if rename else df
 
 
 def read_raw_csv(

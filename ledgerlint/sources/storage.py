@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,5 +38,14 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(path)
 
 
+def replace_tables(tables: Mapping[str, DataFrame], target: str, fmt: str = "parquet") -> dict[str, str]:
+    """Replace each named table under `target`; returns the paths written."""
+    paths = {}
+    for name, df in tables.items():
+        paths[name] = f"{target.rstrip('/')}/{name}"
+        replace_table(df, paths[name], fmt)
+    return paths
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path)
