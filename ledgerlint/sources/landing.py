@@ -79,7 +79,7 @@ def landed_inventory(spark: SparkSession, root: str) -> DataFrame:
     """One row per landed file: path, landing day and record count.
 
     The file of each record comes from the scan's own metadata, so counting is a
-    grouped aggregate over the files rather than a listing loop on the driver.
+    grouped aggregate over the files rather than a listing loop on the Spark driver.
     """
     landed = read_landed(spark, root)
     return landed.groupBy(F.col("_metadata.file_path").alias("file_path"), F.col("date").alias("batch_date")).agg(

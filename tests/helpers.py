@@ -1,4 +1,4 @@
-"""Builders for small feeds made up in the tests."""
+"""Builders for small feeds made up in the tests (records damaged on purpose are invented too)."""
 
 from __future__ import annotations
 

@@ -16,6 +16,7 @@ from .helpers import make_feed
 
 @pytest.fixture(scope="module")
 def outputs(spark):
+    # Made-up records: two clean, four damaged on purpose.
     raw = make_feed(
         spark,
         {"order_id": "ORD0000000001"},

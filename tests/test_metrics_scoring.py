@@ -34,6 +34,7 @@ def test_scorecard_counts_by_dimension(spark):
 
 
 def test_trend_and_history_laws(spark):
+    # A made-up run history with a repeated row and records that break the laws.
     runs = spark.createDataFrame(
         [
             (dt.datetime(2026, 1, 2, 2), dt.date(2026, 1, 1), 100, 90, 10, 90.0),

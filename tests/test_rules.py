@@ -1,4 +1,7 @@
-"""The reference's unit cases and the edge cases of the order rules."""
+"""Unit cases of the order rules, one defect at a time, and their edge cases.
+
+Every record here is made up for the tests, most of them damaged on purpose.
+"""
 
 from ledgerlint.operators import validation as V
 from ledgerlint.plans.feed_queries import VALID_ORDER_COLUMNS
