@@ -63,3 +63,13 @@ def false_alarms(key: DataFrame, log: DataFrame, exclude: Sequence[str] = ("DUPL
     """Reported (record, rule) pairs that were not planted."""
     planted = key_pairs(key, exclude).withColumnRenamed("defect_type", "rule_name")
     return found_pairs(log, exclude).join(planted, ["row_number", "rule_name"], "left_anti")
+
+
+def mismatch_counts(key: DataFrame, log: DataFrame, exclude: Sequence[str] = ("DUPLICATE_ORDER_ID",)) -> DataFrame:
+    """One row: missed_defects and false_alarms, the sizes of the two differences."""
+    from ledgerlint.operators.combine import one_row
+
+    return one_row(
+        missed_defects(key, log, exclude).agg(F.count(F.lit(1)).alias("missed_defects")),
+        false_alarms(key, log, exclude).agg(F.count(F.lit(1)).alias("false_alarms")),
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from ledgerlint.plans.feed_sql import FLAGGED_FEED_SQL
 from ledgerlint.plans.presets import FEED_TEXT_FIELDS, ORDER_FIELDS, VALID_STATUSES, order_rules
 from ledgerlint.sources.feed import table_path
 
+LOG = logging.getLogger("ledgerlint")
+
 # Run time stamped on a run record when the caller gives none: the day after
 # the cutoff, so that reruns over the same tables give identical outputs.
 REPORT_RUN_TIME = dt.datetime(2026, 9, 2, tzinfo=dt.timezone.utc)
@@ -64,9 +67,18 @@ def _log(spark: SparkSession, tables: str) -> DataFrame:
     return V.violations(flagged_feed(spark, tables), order_rules(), ORDER_FIELDS)
 
 
-def score_against_defect_key(spark: SparkSession, tables: str) -> DataFrame:
-    """Expected against found violations per rule, with an overall verdict."""
-    return S.score_rules(spark, _table(spark, tables, "defect_key"), _log(spark, tables), order_rules())
+def score_against_defect_key(spark: SparkSession, tables: str, report: bool = True) -> DataFrame:
+    """Expected against found violations per rule, with an overall verdict.
+
+    With `report`, the numbers of missed defects and false alarms (duplicates
+    excluded) are counted and logged too; they do not change the verdict.
+    """
+    key = _table(spark, tables, "defect_key")
+    log = _log(spark, tables)
+    if report:
+        counts = S.mismatch_counts(key, log).first()
+        LOG.info("missed defects: %d, false alarms: %d", counts["missed_defects"], counts["false_alarms"])
+    return S.score_rules(spark, key, log, order_rules())
 
 
 def missed_defects(spark: SparkSession, tables: str) -> DataFrame:

@@ -63,3 +63,10 @@ def test_scoring_counts_and_pairs(spark):
     assert all(r["all_match"] is False for r in scored.values())
     assert [tuple(r) for r in S.missed_defects(key, log).collect()] == [(4, "NULL_AMOUNT")]
     assert [tuple(r) for r in S.false_alarms(key, log).collect()] == [(4, "INVALID_STATUS")]
+
+
+def test_mismatch_counts(spark):
+    df = make_feed(spark, {}, {"order_id": "ORD0000000009", "status": "shipped"})
+    log = V.violations(V.flag_rows(df, order_rules()), order_rules(), ORDER_FIELDS)
+    key = spark.createDataFrame([(2, "NULL_AMOUNT"), (2, "NULL_AMOUNT")], "row_number long, defect_type string")
+    assert tuple(S.mismatch_counts(key, log).first()) == (1, 1)
