@@ -100,8 +100,13 @@ def store_checks(spark: SparkSession, tables: str, flagged: DataFrame | None = N
 def reconcile_store_against_feed(
     spark: SparkSession, tables: str, extra_checks: Sequence[DataFrame | str] = ()
 ) -> DataFrame:
-    """All nine checks of the store against the feed, plus any user-written checks."""
-    return C.run_checks(spark, [*store_checks(spark, tables), *extra_checks])
+    """All nine checks of the store against the feed, plus any user-written checks.
+
+    The four checks that read the log share one flagged-feed plan, so identical
+    shuffles are computed once.
+    """
+    flagged = flagged_feed(spark, tables)
+    return C.run_checks(spark, [*store_checks(spark, tables, flagged), *extra_checks])
 
 
 def reconcile_store_job(spark: SparkSession, tables: str, extra_checks: Sequence[DataFrame | str] = ()) -> int:

@@ -19,6 +19,7 @@ from ledgerlint.plans.feed_queries import feed, flagged_feed
 from ledgerlint.plans.feed_sql import FLAGGED_FEED_SQL
 from ledgerlint.plans.presets import FEED_TEXT_FIELDS, ORDER_FIELDS, VALID_STATUSES, order_rules
 from ledgerlint.sources.feed import table_path
+from ledgerlint.sources.storage import shared_dir
 
 LOG = logging.getLogger("ledgerlint")
 
@@ -76,6 +77,9 @@ def score_against_defect_key(spark: SparkSession, tables: str, report: bool = Tr
     key = _table(spark, tables, "defect_key")
     log = _log(spark, tables)
     if report:
+        shared_dir(spark)
+        # The log feeds both the report and the score; it is written once to the checkpoint folder.
+        log = log.select("row_number", "rule_name").checkpoint()
         counts = S.mismatch_counts(key, log).first()
         LOG.info("missed defects: %d, false alarms: %d", counts["missed_defects"], counts["false_alarms"])
     return S.score_rules(spark, key, log, order_rules())
