@@ -18,51 +18,48 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlint.operators.joins import lookup_join
 from ledgerlint.operators.rules import KeepFirstRule, Rule, RowRule
 
 
+def _scoped_key(rule: KeepFirstRule) -> Column:
+    """The key compared by a keep-first rule, as text; with a scope, an exact JSON encoding."""
+    if not rule.scope:
+        return F.col(rule.key)
+    return F.to_json(F.struct(*[F.col(c) for c in (*rule.scope, rule.key)]))
+
+
 def first_occurrences(population: DataFrame, rule: KeepFirstRule) -> DataFrame:
     """Keys carried by two or more eligible records, with the smallest order value.
 
-    Columns: key, first_order.
+    Columns: key, first_order, copies. Combined map-side, so a hot key costs one
+    partial row per task before the shuffle.
     """
     return (
         population.where(rule.eligible)
-        .groupBy(*[F.col(c).alias(f"scope{i}") for i, c in enumerate(rule.scope)], F.col(rule.key).alias("key"))
+        .groupBy(_scoped_key(rule).alias("key"))
         .agg(F.min(rule.order_by).alias("first_order"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
-        .drop("copies")
     )
 
 
-def _keep_first_lookup(population: DataFrame, rule: KeepFirstRule, tag: str) -> tuple[DataFrame, Column, Column]:
-    """The lookup frame of one keep-first rule, the probe-side key columns and the verdict."""
-    scope = [(c, f"_s{tag}_{i}") for i, c in enumerate(rule.scope)]
-    firsts = first_occurrences(population, rule).select(
-        *[F.col(f"scope{i}").alias(alias) for i, (_, alias) in enumerate(scope)],
-        F.col("key").alias(f"_k{tag}"),
-        F.lit(True).alias(f"_e{tag}"),
-        F.col("first_order").alias(f"_f{tag}"),
+def _keep_first_flag(df: DataFrame, rule: KeepFirstRule, population: DataFrame, tag: str) -> DataFrame:
+    """Add the rule's flag by looking up each eligible record's first order value.
+
+    Ineligible records can never match; they get a per-record filler key, so
+    they spread over the shuffle instead of all hashing to the partition of
+    null, and hot keys are broadcast (see `joins.lookup_join`).
+    """
+    eligible = F.coalesce(rule.eligible, F.lit(False))
+    probe_key = F.when(eligible, _scoped_key(rule)).otherwise(
+        F.concat(F.lit("\u0001"), F.col(rule.order_by).cast("string"))
     )
-    condition = (F.col(f"_j{tag}") == F.col(f"_k{tag}")) & (F.col(f"_p{tag}") == F.col(f"_e{tag}"))
-    for column, alias in scope:
-        condition = condition & F.col(column).eqNullSafe(F.col(alias))
+    lookup = first_occurrences(population, rule).withColumnRenamed("first_order", f"_first{tag}")
+    joined = lookup_join(df, lookup, probe_key, "key", "copies", F.col(rule.order_by))
     fails = F.coalesce(
-        F.col(f"_p{tag}") & F.col(f"_f{tag}").isNotNull() & (F.col(rule.order_by) > F.col(f"_f{tag}")),
-        F.lit(False),
+        eligible & F.col(f"_first{tag}").isNotNull() & (F.col(rule.order_by) > F.col(f"_first{tag}")), F.lit(False)
     )
-    return firsts, condition, fails
-
-
-def _probe_columns(rule: KeepFirstRule, tag: str) -> list[Column]:
-    # Ineligible records can never match; give each its own join key so they
-    # spread over the shuffle instead of all hashing to the partition of null.
-    return [
-        F.when(rule.eligible, F.col(rule.key))
-        .otherwise(F.concat(F.lit("\u0000"), F.col(rule.order_by).cast("string")))
-        .alias(f"_j{tag}"),
-        F.coalesce(rule.eligible, F.lit(False)).alias(f"_p{tag}"),
-    ]
+    return joined.withColumn(rule.flag_column, fails).drop(f"_first{tag}")
 
 
 def flag_rows(df: DataFrame, rules: Sequence[Rule], population: DataFrame | None = None) -> DataFrame:
@@ -75,16 +72,11 @@ def flag_rows(df: DataFrame, rules: Sequence[Rule], population: DataFrame | None
     all row rules, one lookup join per keep-first rule and a final projection.
     """
     population = df if population is None else population
-    keep_first = [(str(i), r) for i, r in enumerate(r for r in rules if isinstance(r, KeepFirstRule))]
     row_flags = [F.coalesce(r.fails, F.lit(False)).alias(r.flag_column) for r in rules if isinstance(r, RowRule)]
-    out = df.select("*", *row_flags, *[c for tag, r in keep_first for c in _probe_columns(r, tag)])
-    verdicts = {}
-    for tag, rule in keep_first:
-        firsts, condition, fails = _keep_first_lookup(population, rule, tag)
-        out = out.join(firsts, condition, "left")
-        verdicts[rule.flag_column] = fails
-    flags = [verdicts.get(r.flag_column, F.col(r.flag_column)).alias(r.flag_column) for r in rules]
-    return out.select(*[F.col(c) for c in df.columns], *flags)
+    out = df.select("*", *row_flags)
+    for i, rule in enumerate(r for r in rules if isinstance(r, KeepFirstRule)):
+        out = _keep_first_flag(out, rule, population, str(i))
+    return out.select(*[F.col(c) for c in df.columns], *[F.col(r.flag_column) for r in rules])
 
 
 def any_failed(rules: Sequence[Rule]) -> Column:
