@@ -15,32 +15,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlint.operators.joins import lookup_join
+
 
 def connected_components(memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, component) for every node in a group of two or more, component = smallest node.
 
-    `memberships` has columns node (orderable, non-null) and group (non-null).
+    `memberships` has columns node (integral, non-null) and group (any type, non-null).
+    Lookups of per-group and per-label figures go through `lookup_join`, so a
+    group or a component holding a third of the nodes never lands in one task.
     """
-    members = memberships.select("node", "group").where(F.col("node").isNotNull() & F.col("group").isNotNull())
+    members = memberships.select("node", F.to_json(F.struct(F.col("group").alias("g"))).alias("group")).where(
+        F.col("node").isNotNull() & F.col("group").isNotNull()
+    )
     members = members.distinct()
-    shared = members.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("group")
-    members = members.join(shared, "group", "left_semi").checkpoint()
+    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
+    members = members.join(sizes.select("group"), "group", "left_semi").checkpoint()
     labels = members.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
         labelled = members.join(labels, "node")
-        group_min = labelled.groupBy("group").agg(F.min("label").alias("group_label"))
+        group_min = labelled.groupBy("group").agg(
+            F.min("label").alias("group_label"), F.count(F.lit(1)).alias("size")
+        )
         proposed = (
-            members.join(group_min, "group")
+            lookup_join(members, group_min, F.col("group"), "group", "size", F.col("node"))
             .groupBy("node")
             .agg(F.min("group_label").alias("proposed"))
             .join(labels, "node")
             .select("node", F.least("proposed", "label").alias("label"), F.col("label").alias("old"))
         )
-        jumped = proposed.alias("p").join(
-            proposed.select(F.col("node").alias("target"), F.col("label").alias("target_label")),
-            F.col("p.label") == F.col("target"),
-            "left",
+        # Pointer jumping: move each node on to its label's own label.
+        pointing = proposed.groupBy("label").agg(F.count(F.lit(1)).alias("pointing"))
+        targets = proposed.select(F.col("node").alias("target"), F.col("label").alias("target_label")).join(
+            pointing, F.col("target") == F.col("label"), "left"
+        )
+        targets = targets.select(
+            F.col("target").cast("string").alias("target"), "target_label", F.coalesce("pointing", F.lit(0)).alias("pointing")
         )
+        jumped = lookup_join(proposed, targets, F.col("label").cast("string"), "target", "pointing", F.col("node"))
         updated = jumped.select(
             "node",
             F.least(F.col("label"), F.coalesce("target_label", "label")).alias("label"),

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlint.functions.parsing import as_date, as_number, full_match
 from ledgerlint.operators.components import connected_components
+from ledgerlint.operators.joins import lookup_join
 
 
 def duplicate_groups(df: DataFrame, key: str, pattern: str, compare: Sequence[str], order: str = "row_number") -> DataFrame:
@@ -36,24 +36,23 @@ def duplicate_groups(df: DataFrame, key: str, pattern: str, compare: Sequence[st
     )
 
 
-def _null_safe_equal(left: DataFrame, right: DataFrame, columns: Sequence[str], prefix: str) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[f"{prefix}{c}"]) for c in columns])
-
-
 def repeated_content(df: DataFrame, compare: Sequence[str], order: str = "row_number") -> DataFrame:
     """Rows equal in every `compare` column to a row with a smaller `order` value.
 
     Columns: order, batch_date, original_<order> (smallest order with that content).
     The first row of each content is found with a map-side-combined aggregate
-    over contents seen at least twice, then joined back with null-safe equality.
+    over contents seen at least twice, then looked up by the content's exact
+    text encoding; the most repeated contents are broadcast.
     """
+    # The content as one exact text key: field names are kept and null fields
+    # are left out, so null, empty text and the text 'null' all differ.
+    content = F.to_json(F.struct(*[F.col(c) for c in compare]))
     firsts = (
-        df.groupBy(*compare)
+        df.groupBy(content.alias("_content"))
         .agg(F.min(order).alias("_first"), F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
-        .select(*[F.col(c).alias(f"_c_{c}") for c in compare], "_first")
     )
-    joined = df.join(firsts, _null_safe_equal(df, firsts, compare, "_c_"), "inner")
+    joined = lookup_join(df, firsts, content, "_content", "_n", F.col(order))
     return joined.where(F.col(order) > F.col("_first")).select(
         order, "batch_date", F.col("_first").alias(f"original_{order}")
     )
@@ -101,6 +100,7 @@ def duplicate_clusters(df: DataFrame, id_pattern: str, id_column: str = "order_i
     def key(kind: str, *parts: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), *[p.alias(f"k{i}") for i, p in enumerate(parts)])
 
+
     by_id = df.where(full_match(F.col(id_column), id_pattern)).select(
         F.col("row_number").alias("node"), key("I", F.col(id_column), F.lit(""), F.lit("")).alias("group")
     )

@@ -13,42 +13,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlint.operators.joins import lookup_join
+from ledgerlint.sources.storage import shared_dir
+
 SKETCH_ACCURACY = 10_000
 
 
 def exact_group_quantile(
-    df: DataFrame, group: str, value: str, p: float, output: str = "quantile", accuracy: int = SKETCH_ACCURACY
+    df: DataFrame,
+    group: str,
+    value: str,
+    p: float,
+    output: str = "quantile",
+    accuracy: int = SKETCH_ACCURACY,
+    row_key: str | None = None,
 ) -> DataFrame:
     """(group, k, output): k values and their exact ceil(p*k)-th smallest per group.
 
-    Null values are ignored; groups without values are absent.
+    Null values are ignored; groups without values are absent. `group` is a text
+    column; `row_key`, when given, tells rows apart so a hot group's rows spread
+    over tasks when they meet the per-group figures.
     """
-    values = df.select(group, value).where(F.col(value).isNotNull())
+    spread = F.xxhash64(F.col(value), F.col(row_key)) if row_key else F.xxhash64(F.col(value))
+    values = df.select(group, value, spread.alias("_spread")).where(F.col(value).isNotNull())
     margin = 2.0 / accuracy
     lo_p, hi_p = max(0.0, p - margin), min(1.0, p + margin)
     stats = values.groupBy(group).agg(
         F.count(F.lit(1)).alias("_k"),
         F.percentile_approx(value, [lo_p, hi_p], accuracy).alias("_b"),
     )
+    shared_dir(df.sparkSession)
+    # Per-group figures are small (one row per group) and used several times:
+    # they are written once to the checkpoint folder.
     stats = stats.select(
         group,
         "_k",
         F.greatest(F.ceil(F.col("_k") * F.lit(p)), F.lit(1)).cast("long").alias("_t"),
         F.col("_b")[0].alias("_lo"),
         F.col("_b")[1].alias("_hi"),
-    )
-    with_bracket = values.join(stats, group)
+    ).checkpoint()
+    with_bracket = lookup_join(values, stats, F.col(group), group, "_k", F.col("_spread"))
     below = with_bracket.groupBy(group).agg(
         F.count_if(F.col(value) < F.col("_lo")).alias("_below"),
         F.count_if(F.col(value) <= F.col("_hi")).alias("_upto"),
     )
-    bracket = stats.join(below, group).withColumn(
-        "_ok", (F.col("_below") < F.col("_t")) & (F.col("_t") <= F.col("_upto"))
+    bracket = (
+        stats.join(below, group)
+        .withColumn("_ok", (F.col("_below") < F.col("_t")) & (F.col("_t") <= F.col("_upto")))
+        .checkpoint()
     )
     # Candidate values are counted per distinct value first, so ties (a hot
     # group repeating one amount) collapse map-side before any ranking.
     candidates = (
-        values.join(bracket.select(group, "_ok", "_lo", "_hi"), group)
+        lookup_join(values, bracket.select(group, "_k", "_ok", "_lo", "_hi"), F.col(group), group, "_k", F.col("_spread"))
         .where(~F.col("_ok") | ((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi"))))
         .groupBy(group, value)
         .agg(F.count(F.lit(1)).alias("_c"))
@@ -71,13 +88,20 @@ def robust_outliers(
 
     Adds median_value and mad columns; groups whose mad is 0 flag nothing.
     """
-    medians = exact_group_quantile(df, group, value, 0.5, "median_value").where(F.col("k") >= min_count)
-    deviations = df.join(medians.select(group, "median_value"), group).withColumn(
-        "_dev", F.abs(F.col(value) - F.col("median_value"))
+    key = "row_number" if "row_number" in df.columns else None
+    spread = F.xxhash64(F.col(value), F.col(key)) if key else F.xxhash64(F.col(value))
+    medians = (
+        exact_group_quantile(df, group, value, 0.5, "median_value", row_key=key).where(F.col("k") >= min_count).checkpoint()
+    )
+    deviations = (
+        lookup_join(df, medians.select(group, "k", "median_value"), F.col(group), group, "k", spread)
+        .where(F.col("median_value").isNotNull())
+        .withColumn("_dev", F.abs(F.col(value) - F.col("median_value")))
+        .checkpoint()
     )
-    mads = exact_group_quantile(deviations, group, "_dev", 0.5, "mad")
+    mads = exact_group_quantile(deviations, group, "_dev", 0.5, "mad", row_key=key).checkpoint()
     return (
-        deviations.join(mads.select(group, "mad"), group)
+        lookup_join(deviations, mads.select(group, "k", "mad"), F.col(group), group, "k", spread)
         .where((F.col("mad") > 0) & (F.col("_dev") > F.lit(threshold) * F.col("mad")))
         .drop("_dev")
     )

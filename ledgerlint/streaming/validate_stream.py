@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlint.operators import validation as V
+from ledgerlint.operators.joins import lookup_join
 from ledgerlint.operators.rules import KeepFirstRule, Rule, RowRule
 from ledgerlint.plans.presets import ORDER_FIELDS, order_rules
 from ledgerlint.sources.feed import FEED_COLUMNS, FEED_SCHEMA, apply_missing_tokens
@@ -125,7 +126,9 @@ class FeedStreamValidator:
         eligible = flagged.where("_eligible")
         payload = F.struct(*[F.col(c) for c in ("_other_failed", "batch_date", *ORDER_FIELDS)])
         batch_firsts = eligible.groupBy(F.col(u.key).alias("key")).agg(
-            F.min(u.order_by).alias("batch_row"), F.min_by(payload, F.col(u.order_by)).alias("first")
+            F.min(u.order_by).alias("batch_row"),
+            F.min_by(payload, F.col(u.order_by)).alias("first"),
+            F.count(F.lit(1)).alias("batch_copies"),
         )
         prior = self._prior_firsts(spark, batch_id, batch_firsts.select("key"))
         merged = batch_firsts.join(prior, "key", "left").persist()
@@ -134,8 +137,12 @@ class FeedStreamValidator:
         first_rows = merged.select(
             F.col("key").alias("_key"),
             F.least(F.col("batch_row"), F.coalesce(F.col("prior_row"), F.col("batch_row"))).alias("_first_row"),
+            "batch_copies",
         )
-        judged = flagged.join(first_rows, (flagged[u.key] == first_rows["_key"]) & flagged["_eligible"], "left")
+        probe_key = F.when(F.col("_eligible"), F.col(u.key)).otherwise(
+            F.concat(F.lit("\u0001"), F.col(u.order_by).cast("string"))
+        )
+        judged = lookup_join(flagged, first_rows, probe_key, "_key", "batch_copies", F.col(u.order_by))
         judged = judged.withColumn(
             u.flag_column, F.coalesce(F.col("_eligible") & (F.col(u.order_by) > F.col("_first_row")), F.lit(False))
         )
