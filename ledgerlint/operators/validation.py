@@ -4,9 +4,10 @@
 all row rules share one scan and one whole-stage-codegen stage. The only rule
 shape that compares records (`KeepFirstRule`) is evaluated as a pre-aggregated
 lookup: the smallest order value of every key carried by two or more eligible
-records is computed with a map-side-combined aggregate and joined back. That
-lookup holds one row per duplicated key, so adaptive execution can broadcast
-it when it is small and split a hot key's partition when it is not.
+records is computed with a map-side-combined aggregate and joined back. The
+heaviest keys of that lookup are broadcast and the rest joined as Spark
+chooses (`joins.lookup_join`), so a key on a third of the rows never lands in
+one task.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from ledgerlint.operators.rules import KeepFirstRule, Rule, RowRule
 def _scoped_key(rule: KeepFirstRule) -> Column:
     """The key compared by a keep-first rule, as text; with a scope, an exact JSON encoding."""
     if not rule.scope:
-        return F.col(rule.key)
+        return F.col(rule.key).cast("string")
     return F.to_json(F.struct(*[F.col(c) for c in (*rule.scope, rule.key)]))
 
 
