@@ -145,7 +145,7 @@ class FeedStreamValidator:
         judged = lookup_join(flagged, first_rows, probe_key, "_key", "batch_copies", F.col(u.order_by))
         judged = judged.withColumn(
             u.flag_column, F.coalesce(F.col("_eligible") & (F.col(u.order_by) > F.col("_first_row")), F.lit(False))
-        )
+        ).persist()
         log = V.violations(judged, self.rules, ("batch_date", *ORDER_FIELDS))
 
         # Stored first records displaced by an earlier copy in this batch.
@@ -159,7 +159,7 @@ class FeedStreamValidator:
             *[F.col(f"prior.{c}").alias(c) for c in ORDER_FIELDS],
         )
         retractions = displaced.where(~F.col("prior.other_failed")).select(F.col("prior_row").alias("row_number"))
-        all_log = log.unionByName(displaced_log)
+        all_log = log.unionByName(displaced_log).persist()
         counts = all_log.groupBy("batch_date", "rule_id", "rule_name").agg(F.count(F.lit(1)).alias("failed_count"))
         valid = judged.where(~V.any_failed(self.rules)).select(*VALID_COLUMNS)
         improved = merged.where(F.col("prior_row").isNull() | (F.col("batch_row") < F.col("prior_row"))).select(
@@ -176,6 +176,8 @@ class FeedStreamValidator:
         counts.write.mode("overwrite").parquet(self.path("counts", batch_id))
         # State goes last: a replay of this batch reads only earlier deltas.
         improved.write.mode("overwrite").parquet(self.path("state", batch_id))
+        all_log.unpersist()
+        judged.unpersist()
         merged.unpersist()
         flagged.unpersist()
 
