@@ -19,7 +19,12 @@ def _as_read(col: str) -> str:
     return f"CASE WHEN {col} IN ({_TOKENS}) THEN NULL ELSE {col} END AS {col}"
 
 
-def flagged_feed_sql(source: str = "order_feed", duplicates_within_batch: bool = False) -> str:
+def flagged_feed_sql(
+    source: str = "order_feed",
+    duplicates_within_batch: bool = False,
+    id_pattern: str = "ORD[0-9]{10}",
+    as_of: str = "2026-09-01",
+) -> str:
     """WITH-clause prefix: the feed as read, parsed values, the ten flags and the split.
 
     `source` is a table name or a parenthesised SELECT; with
@@ -40,7 +45,9 @@ WITH feed AS (
 ),
 parsed AS (
   SELECT *,
-    coalesce(regexp_full_match(order_id, 'ORD[0-9]{10}'), false) AS id_ok,
+    coalesce(regexp_full_match(order_id, '"""
+        + id_pattern
+        + """'), false) AS id_ok,
     CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
          THEN try_strptime(order_date, '%Y-%m-%d')::DATE END AS date_value,
     CASE WHEN regexp_full_match(amount, '"""
@@ -79,7 +86,9 @@ flagged AS (
     (p.order_id IS NOT NULL AND NOT p.id_ok) AS r04_invalid_order_id,
     coalesce(p.id_ok AND p.row_number > f.first_row, false) AS r05_duplicate_order_id,
     (p.order_date IS NOT NULL AND p.date_value IS NULL) AS r06_invalid_date,
-    coalesce(p.date_value > DATE '2026-09-01', false) AS r07_future_date,
+    coalesce(p.date_value > DATE '"""
+        + as_of
+        + """', false) AS r07_future_date,
     coalesce(p.amount_value <= 0, false) AS r08_negative_amount,
     (p.amount IS NOT NULL AND p.amount_value IS NULL) AS r09_amount_not_numeric,
     (p.status IS NULL OR p.status NOT IN ('Pending', 'Shipped', 'Delivered', 'Cancelled')) AS r10_invalid_status
