@@ -2,7 +2,9 @@
 
 Null is written as an empty field and text with a delimiter, quote, tab or line
 break is quoted with inner quotes doubled; every field is quoted so that the
-rule holds whatever the text. Nothing is trimmed on either side. Reading a file
+rule holds whatever the text. Empty text and null both read back as null, so
+CSV is not lossless for tables that keep the two apart; the landing area
+therefore stores raw batches as Parquet. Nothing is trimmed on either side. Reading a file
 that may hold line breaks inside quotes needs `multiLine`, which reads each
 file in one task, so large exchanges should be written as many files.
 """
@@ -78,7 +80,8 @@ def read_raw_csv_numbered(
     multi_line: bool = False,
 ) -> DataFrame:
     """Read headed CSV text files as `read_raw_csv` does, numbering each record by its
-    position in its file: `row_number` = start + records before it in the same file.
+    position in its file: `row_number` = start + records before it in the same file,
+    and `file_path` = the file it came from.
 
     Files are read in splits. Every record is tagged with its file, its split's
     start offset and a monotonically increasing id, which is consecutive within a
@@ -101,7 +104,7 @@ def read_raw_csv_numbered(
     offsets = splits.select("_file", "_split", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
     numbered = tagged.join(offsets, ["_file", "_split"]).select(
         (F.lit(start) + F.col("_off") + F.col("_id") - F.col("_first")).alias("row_number"),
-        F.col("_file").alias("source_file"),
+        F.col("_file").alias("file_path"),
         *[as_read(F.col(c), tokens).alias(c) for c in columns],
     )
     return numbered

@@ -149,7 +149,7 @@ def test_csv_records_are_numbered_by_position_across_splits(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     for f, n in expected.items():
-        mine = sorted((r["row_number"], r["order_id"], r["amount"]) for r in numbered if r["source_file"].endswith(f"orders_{f}.csv"))
+        mine = sorted((r["row_number"], r["order_id"], r["amount"]) for r in numbered if r["file_path"].endswith(f"orders_{f}.csv"))
         assert [r[0] for r in mine] == list(range(2, n + 2))
         assert [r[1] for r in mine] == [f"ORD{f:02d}{i:08d}" for i in range(n)]
         assert [r[2] for r in mine] == [None if i % 7 == 0 else str(i) for i in range(n)]
