@@ -87,6 +87,21 @@ def landed_inventory(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def landed_file_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """One row per landed data file: file_path, batch_date, size_bytes and record_count.
+
+    Sizes come from the file listing and record counts from a grouped scan, so
+    an emptied day (a schema-only file) is listed with 0 records.
+    """
+    files = landed_files(spark, root).select(
+        F.col("path").alias("file_path"), F.col("date").alias("batch_date"), F.col("length").alias("size_bytes")
+    )
+    counts = landed_inventory(spark, root).select("file_path", "record_count")
+    return files.join(counts, "file_path", "left").select(
+        "file_path", "batch_date", "size_bytes", F.coalesce("record_count", F.lit(0)).alias("record_count")
+    )
+
+
 def batch_inventory(feed: DataFrame) -> DataFrame:
     """One row per distinct source object named by the feed, with its day and record count.
 
