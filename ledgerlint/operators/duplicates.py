@@ -113,3 +113,57 @@ def duplicate_clusters(df: DataFrame, id_pattern: str, id_column: str = "order_i
     return components.join(sizes, "component").select(
         F.col("node").alias("row_number"), F.col("component").alias("cluster_id"), "cluster_size"
     )
+
+
+def duplicate_group_members(df: DataFrame, key: str, pattern: str, order: str = "row_number") -> DataFrame:
+    """Long form of `duplicate_groups`: one row per record of a well-formed key carried by
+    two or more records, with its position in the group and the group's size.
+
+    Positions are numbered per fixed-width bucket of the order column and group
+    sizes are looked up with hot keys broadcast, so a hot key's records never
+    meet in one task and nothing is collected into an array.
+    """
+    from ledgerlint.operators.joins import lookup_join
+    from ledgerlint.operators.numbering import number_within
+
+    well_formed = df.where(full_match(F.col(key), pattern)).select(key, order)
+    sizes = (
+        well_formed.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("group_size"))
+        .where(F.col("group_size") > 1)
+        .withColumn("_weight", F.col("group_size"))
+    )
+    members = lookup_join(well_formed, sizes, F.col(key), key, "_weight", F.col(order)).where(
+        F.col("group_size").isNotNull()
+    )
+    return number_within(members, key, order, start=1, output="position").select(key, order, "position", "group_size")
+
+
+def near_duplicate_groups(df: DataFrame, id_column: str = "order_id") -> DataFrame:
+    """Group-level form of `near_duplicate_pairs`: one row per (customer, date, amount)
+    group holding records with two or more different IDs.
+
+    Columns: customer_id, order_date (parsed), amount_value, records, distinct_ids,
+    first_row_number. One aggregate, whatever the size of a group.
+    """
+    eligible = df.select(
+        "row_number",
+        id_column,
+        "customer_id",
+        as_date(F.col("order_date")).alias("order_date"),
+        as_number(F.col("amount")).alias("amount_value"),
+    ).where(
+        F.col(id_column).isNotNull()
+        & F.col("customer_id").isNotNull()
+        & F.col("order_date").isNotNull()
+        & F.col("amount_value").isNotNull()
+    )
+    return (
+        eligible.groupBy("customer_id", "order_date", "amount_value")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_distinct(id_column).alias("distinct_ids"),
+            F.min("row_number").alias("first_row_number"),
+        )
+        .where(F.col("distinct_ids") > 1)
+    )
