@@ -18,18 +18,30 @@ def fired(spark, *overrides):
     return {r["rule_name"] for r in run(make_feed(spark, *overrides)).log.collect()}
 
 
-def test_tc01_clean_record_passes(spark):
-    assert fired(spark, {}) == set()
+def fired_each(spark, *cases):
+    """Rules fired per case, all cases validated together in one feed.
 
+    Each case gets its own order ID unless it sets one, so the cases cannot
+    interact through the duplicate rule.
+    """
+    overrides = [{"order_id": f"ORD{9000000000 + i:010d}", **case} for i, case in enumerate(cases)]
+    names = {i: set() for i in range(len(cases))}
+    for r in run(make_feed(spark, *overrides)).log.collect():
+        names[r["row_number"] - 2].add(r["rule_name"])
+    return [names[i] for i in range(len(cases))]
 
-def test_tc02_to_tc04_nulls(spark):
-    assert fired(spark, {"order_date": None}) == {"NULL_ORDER_DATE"}
-    assert fired(spark, {"customer_id": None}) == {"NULL_CUSTOMER_ID"}
-    assert fired(spark, {"amount": None}) == {"NULL_AMOUNT"}
 
+def test_tc01_clean_record_passes(spark):
+    assert fired(spark, {}) == set()
 
-def test_tc05_invalid_order_id(spark):
-    assert fired(spark, {"order_id": "ORD-XYZ"}) == {"INVALID_ORDER_ID"}
+
+def test_tc02_to_tc05_nulls_and_id(spark):
+    assert fired_each(spark, {"order_date": None}, {"customer_id": None}, {"amount": None}, {"order_id": "ORD-XYZ"}) == [
+        {"NULL_ORDER_DATE"},
+        {"NULL_CUSTOMER_ID"},
+        {"NULL_AMOUNT"},
+        {"INVALID_ORDER_ID"},
+    ]
 
 
 def test_tc06_second_copy_is_the_duplicate(spark):
@@ -37,21 +49,18 @@ def test_tc06_second_copy_is_the_duplicate(spark):
     assert [(r["rule_name"], r["row_number"]) for r in log] == [("DUPLICATE_ORDER_ID", 3)]
 
 
-def test_tc07_to_tc10_dates(spark):
-    assert fired(spark, {"order_date": "not_a_date"}) == {"INVALID_DATE"}
-    assert fired(spark, {"order_date": "2026-13-45"}) == {"INVALID_DATE"}
-    assert fired(spark, {"order_date": "2026-12-25"}) == {"FUTURE_DATE"}
-    assert fired(spark, {"order_date": "2026-09-01"}) == set()
-
-
-def test_tc11_to_tc13_amounts(spark):
-    assert fired(spark, {"amount": "-50.00"}) == {"NEGATIVE_AMOUNT"}
-    assert fired(spark, {"amount": "0"}) == {"NEGATIVE_AMOUNT"}
-    assert fired(spark, {"amount": "abc"}) == {"AMOUNT_NOT_NUMERIC"}
-
-
-def test_tc14_invalid_status(spark):
-    assert fired(spark, {"status": "Returnd"}) == {"INVALID_STATUS"}
+def test_tc07_to_tc14_dates_amounts_status(spark):
+    cases = [
+        ({"order_date": "not_a_date"}, {"INVALID_DATE"}),
+        ({"order_date": "2026-13-45"}, {"INVALID_DATE"}),
+        ({"order_date": "2026-12-25"}, {"FUTURE_DATE"}),
+        ({"order_date": "2026-09-01"}, set()),
+        ({"amount": "-50.00"}, {"NEGATIVE_AMOUNT"}),
+        ({"amount": "0"}, {"NEGATIVE_AMOUNT"}),
+        ({"amount": "abc"}, {"AMOUNT_NOT_NUMERIC"}),
+        ({"status": "Returnd"}, {"INVALID_STATUS"}),
+    ]
+    assert fired_each(spark, *[c for c, _ in cases]) == [e for _, e in cases]
 
 
 def test_tc15_counts_add_up_with_a_two_defect_row(spark):
@@ -70,17 +79,17 @@ def test_tc15_counts_add_up_with_a_two_defect_row(spark):
     assert V.assert_conserved(df, result.valid, result.log) == {"total_records": 5, "valid_records": 2, "failed_records": 3}
 
 
-def test_missing_tokens_are_missing_but_space_is_a_value(spark):
-    assert fired(spark, {"amount": "NA"}) == {"NULL_AMOUNT"}
-    assert fired(spark, {"amount": ""}) == {"NULL_AMOUNT"}
-    assert fired(spark, {"customer_id": " "}) == set()
-    assert fired(spark, {"amount": "NaN "}) == {"AMOUNT_NOT_NUMERIC"}
-
-
-def test_status_is_byte_exact_and_null_fails(spark):
-    assert fired(spark, {"status": None}) == {"INVALID_STATUS"}
-    assert fired(spark, {"status": "shipped"}) == {"INVALID_STATUS"}
-    assert fired(spark, {"status": "Cancelled\t"}) == {"INVALID_STATUS"}
+def test_missing_tokens_and_byte_exact_status(spark):
+    cases = [
+        ({"amount": "NA"}, {"NULL_AMOUNT"}),
+        ({"amount": ""}, {"NULL_AMOUNT"}),
+        ({"customer_id": " "}, set()),
+        ({"amount": "NaN "}, {"AMOUNT_NOT_NUMERIC"}),
+        ({"status": None}, {"INVALID_STATUS"}),
+        ({"status": "shipped"}, {"INVALID_STATUS"}),
+        ({"status": "Cancelled\t"}, {"INVALID_STATUS"}),
+    ]
+    assert fired_each(spark, *[c for c, _ in cases]) == [e for _, e in cases]
 
 
 def test_null_order_id_passes_every_rule(spark):
@@ -106,25 +115,14 @@ def test_earlier_row_number_wins_whatever_the_input_order(spark):
     assert sorted(r["row_number"] for r in log) == [7, 10]
 
 
-def test_id_shape_edge_cases(spark):
-    assert fired(spark, {"order_id": "ORD0000000001\n"}) == {"INVALID_ORDER_ID"}
-    assert fired(spark, {"order_id": "ORD00000000012"}) == {"INVALID_ORDER_ID"}
-    assert fired(spark, {"order_id": "ord0000000001"}) == {"INVALID_ORDER_ID"}
-
-
-def test_lenient_and_far_dates(spark):
-    assert fired(spark, {"order_date": "2026-3-1"}) == set()
-    for bad in ("2026-02-30", "2026", "2026-03-01T10:00"):
-        assert fired(spark, {"order_date": bad}) == {"INVALID_DATE"}
-    for future in ("2026-09-02", "9999-12-31"):
-        assert fired(spark, {"order_date": future}) == {"FUTURE_DATE"}
-
-
-def test_amount_edge_cases(spark):
-    for ok in ("0.001", "1e3", "+5", ".5"):
-        assert fired(spark, {"amount": ok}) == set(), ok
-    for bad in ("1d", "0x1p3", "1,000", "12abc", "inf"):
-        assert fired(spark, {"amount": bad}) == {"AMOUNT_NOT_NUMERIC"}, bad
+def test_id_date_and_amount_edge_cases(spark):
+    cases = [({"order_id": v}, {"INVALID_ORDER_ID"}) for v in ("ORD0000000001\n", "ORD00000000012", "ord0000000001")]
+    cases += [({"order_date": "2026-3-1"}, set())]
+    cases += [({"order_date": v}, {"INVALID_DATE"}) for v in ("2026-02-30", "2026", "2026-03-01T10:00")]
+    cases += [({"order_date": v}, {"FUTURE_DATE"}) for v in ("2026-09-02", "9999-12-31")]
+    cases += [({"amount": v}, set()) for v in ("0.001", "1e3", "+5", ".5")]
+    cases += [({"amount": v}, {"AMOUNT_NOT_NUMERIC"}) for v in ("1d", "0x1p3", "1,000", "12abc", "inf")]
+    assert fired_each(spark, *[c for c, _ in cases]) == [e for _, e in cases]
 
 
 def test_empty_input_lists_every_rule_with_zero(spark):
