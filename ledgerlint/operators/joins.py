@@ -39,10 +39,10 @@ def lookup_join(
         .limit(hot_keys)
         .select(F.col(lookup_key).alias("_hot_key"), *[F.col(c).alias(f"_hot_{c}") for c in payload])
     )
-    keyed = probe.select("*", probe_key.alias("_probe_key"), spread_by.cast("string").alias("_spread"))
+    keyed = probe.select("*", probe_key.alias("_probe_key"), spread_by.cast("string").alias("_lookup_spread"))
     step = keyed.join(F.broadcast(hot), F.col("_probe_key") == F.col("_hot_key"), "left")
     is_hot = F.col("_hot_key").isNotNull()
-    cold_key = F.when(is_hot, F.concat(F.lit("\u0000"), F.col("_spread"))).otherwise(F.col("_probe_key"))
+    cold_key = F.when(is_hot, F.concat(F.lit("\u0000"), F.col("_lookup_spread"))).otherwise(F.col("_probe_key"))
     cold = lookup.select(F.col(lookup_key).alias("_cold_lookup"), *[F.col(c).alias(f"_cold_{c}") for c in payload])
     joined = step.join(cold, (cold_key == F.col("_cold_lookup")) & ~is_hot, "left")
     return joined.select(
