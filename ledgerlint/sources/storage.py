@@ -1,15 +1,13 @@
 """Where jobs keep their outputs, and how tables are written and read back.
 
 Jobs write under a folder every executor can reach. By default that is the
-folder the cluster names in `spark.checkpoint.dir`, read from the session; in
-local mode (one machine) a fresh folder is made and set as the checkpoint
-folder when none is configured. Writes go through Spark's commit protocol, so a
-lost executor only causes its tasks to be retried.
+folder the cluster names in `spark.checkpoint.dir`, read from the session, or
+else a folder under the session's warehouse. Writes go through Spark's commit
+protocol, so a lost executor only causes its tasks to be retried.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Mapping
 
@@ -17,15 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for job outputs and checkpoints."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared folder for job outputs and checkpoints.
+
+    It is the folder in `spark.checkpoint.dir`. Where that is unset, a folder
+    under the session's warehouse is set as the checkpoint folder.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(configured)
         return configured.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        local = tempfile.mkdtemp(prefix="ledgerlint-")
-        spark.sparkContext.setCheckpointDir(local)
-        return local
-    raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return context.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
