@@ -1,13 +1,13 @@
-"""Connected components of records linked through shared group keys.
+"""Connected components of nodes that are linked in pairs or share group keys.
 
-Links are given as memberships (node, group): two nodes are linked when they
-share a group. The graph is never expanded into node pairs; each round works
-on memberships only. Every node starts labelled with itself; a round gives each
-group the smallest label of its members, moves every node to the smallest
-label among its groups, then jumps each node to its label's own label. Labels
-only decrease and stay inside a component, so at the fixed point every node
-carries the smallest node of its component. Each round is cut from the lineage
-with a reliable checkpoint, so a lost executor never replays earlier rounds.
+Each round moves every node to the neighbour (or itself) that comes first in a
+random order drawn for the round, and merges nodes that meet. The links left
+between merged nodes shrink by a constant factor on average, whatever the shape
+or numbering of the graph, so a chain of n links takes about log n rounds. The
+rounds end when no link is left. Groups are never expanded into pairs: each
+member is linked to the smallest member only. Each round is cut from the
+lineage with a reliable checkpoint, so a lost executor never replays earlier
+rounds.
 """
 
 from __future__ import annotations
@@ -15,53 +15,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlint.operators.joins import lookup_join
+from ledgerlint.sources.storage import shared_dir
 
 
-def connected_components(memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, component) for every node in a group of two or more, component = smallest node.
+def _look_up(rows: DataFrame, key: str, lookup: DataFrame, value: str) -> DataFrame:
+    """`rows` with `key` replaced by `value` of the lookup row (node, value), where there is one.
 
-    `memberships` has columns node (integral, non-null) and group (any type, non-null).
-    Lookups of per-group and per-label figures go through `lookup_join`, so a
-    group or a component holding a third of the nodes never lands in one task.
+    The lookup's key is computed anew, so both sides of the join are shuffled
+    for it. Adaptive execution can then split the rows of a very common key.
     """
-    members = memberships.select("node", F.to_json(F.struct(F.col("group").alias("g"))).alias("group")).where(
-        F.col("node").isNotNull() & F.col("group").isNotNull()
-    )
-    members = members.distinct()
-    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
-    members = members.join(sizes.select("group"), "group", "left_semi").checkpoint()
-    labels = members.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        labelled = members.join(labels, "node")
-        group_min = labelled.groupBy("group").agg(
-            F.min("label").alias("group_label"), F.count(F.lit(1)).alias("size")
-        )
-        proposed = (
-            lookup_join(members, group_min, F.col("group"), "group", "size", F.col("node"))
-            .groupBy("node")
-            .agg(F.min("group_label").alias("proposed"))
-            .join(labels, "node")
-            .select("node", F.least("proposed", "label").alias("label"), F.col("label").alias("old"))
-        )
-        # Pointer jumping: move each node on to its label's own label.
-        pointing = proposed.groupBy("label").agg(F.count(F.lit(1)).alias("pointing"))
-        targets = proposed.select(F.col("node").alias("target"), F.col("label").alias("target_label")).join(
-            pointing, F.col("target") == F.col("label"), "left"
-        )
-        targets = targets.select(
-            F.col("target").cast("string").alias("target"), "target_label", F.coalesce("pointing", F.lit(0)).alias("pointing")
+    fresh = lookup.select(F.expr("node + 0").alias("_node"), F.col(value).alias("_value"))
+    moved = rows.join(fresh, F.col(key) == F.col("_node"), "left")
+    return moved.select(*[F.coalesce("_value", c).alias(c) if c == key else F.col(c) for c in rows.columns])
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of `links`, component = smallest node reachable.
+
+    `links` has integral columns a and b. Rows with a null are ignored; a row
+    with a = b adds the node without a link. An empty table gives no rows.
+    """
+    shared_dir(links.sparkSession)
+    links = links.select(F.col("a").cast("long").alias("a"), F.col("b").cast("long").alias("b")).where("a is not null and b is not null").distinct().checkpoint()
+    labels = links.select(F.col("a").alias("node")).union(links.select("b")).distinct().withColumn("label", F.col("node"))
+    left, turn = links.where("a != b"), 0
+    while not left.isEmpty():
+        turn += 1
+        rank = lambda node, turn=turn: F.struct(F.xxhash64(node, F.lit(turn)).alias("place"), node.alias("node"))
+        both = left.union(left.select("b", "a"))
+        nearest = (
+            both.groupBy(F.col("a").alias("node"))
+            .agg(F.min(rank(F.col("b"))).alias("first"))
+            .select("node", F.least("first", rank(F.col("node")))["node"].alias("target"))
+            .checkpoint()
         )
-        jumped = lookup_join(proposed, targets, F.col("label").cast("string"), "target", "pointing", F.col("node"))
-        updated = jumped.select(
-            "node",
-            F.least(F.col("label"), F.coalesce("target_label", "label")).alias("label"),
-            "old",
-        ).checkpoint()
-        changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+        labels = _look_up(labels, "label", nearest, "target").checkpoint()
+        left = _look_up(_look_up(left, "a", nearest, "target"), "b", nearest, "target").where("a != b").distinct().checkpoint()
+    smallest = labels.groupBy("label").agg(F.min("node").alias("component")).withColumnRenamed("label", "node")
+    return _look_up(labels, "label", smallest, "component").withColumnRenamed("label", "component")
+
+
+def connected_components(memberships: DataFrame) -> DataFrame:
+    """(node, component) for every node in a group of two or more, component = smallest node.
+
+    `memberships` has columns node (integral) and group (any type); rows with a
+    null in either are ignored.
+    """
+    members = memberships.where("node is not null and group is not null").select("node", F.to_json(F.struct("group")).alias("group"))
+    smallest = members.groupBy("group").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
+    fresh = smallest.select(F.concat("group", F.lit("")).alias("_group"), F.col("first").alias("b"))
+    return linked_components(members.join(fresh, F.col("group") == F.col("_group")).select(F.col("node").alias("a"), "b"))
