@@ -1,7 +1,8 @@
 """Score texts for toxicity with logistic regression, learned by FTRL-proximal updates.
 
-Features are hashed single words, word pairs and pairs with one word between
-them, each counted once per text. FTRL-proximal keeps a learning rate per
+Features are hashed single words, word beginnings (which many insults in one
+language share), word pairs and pairs with one word between them, each counted
+once per text. FTRL-proximal keeps a learning rate per
 feature and sets the weights of uninformative ones to exactly zero, so the
 model is a short list that every task can hold.
 """
@@ -26,10 +27,19 @@ SAMPLE_PER_CLASS = 4000
 THRESHOLD = 0.7
 
 
+def word_beginnings(words: Words) -> np.ndarray:
+    """Hash of the first four bytes of each word."""
+    data = np.append(words.data, np.zeros(4, np.uint8)).astype(np.uint64)
+    code = np.ones(len(words.starts), np.uint64)
+    for k in range(4):
+        code = code << np.uint64(8) | np.where(words.starts + k < words.ends, data[words.starts + k], np.uint64(0))
+    return mix(code)
+
+
 def feature_numbers(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Feature of every word, word pair and skip pair, and the text it is in; repeats are kept."""
+    """Features of every word, word pair and skip pair, and the text each is in; repeats are kept."""
     text = np.repeat(np.arange(len(words.first) - 1, dtype=np.int32), np.diff(words.first))
-    found, owners = [words.hashes], [text]
+    found, owners = [words.hashes, word_beginnings(words)], [text, text]
     for gap in (1, 2):
         same = text[gap:] == text[:-gap]
         found.append(mix(words.hashes[:-gap] * np.uint64(2 * gap + 1) + words.hashes[gap:])[same])
@@ -40,7 +50,7 @@ def feature_numbers(words: Words) -> tuple[np.ndarray, np.ndarray]:
 class FtrlProximal:
     """Per-feature FTRL-proximal state; the last coordinate is the intercept, which has no penalty."""
 
-    def __init__(self, rate: float = 0.2, smoothing: float = 1.0, l1: float = 1.5, l2: float = 0.5) -> None:
+    def __init__(self, rate: float = 1.0, smoothing: float = 1.0, l1: float = 3.0, l2: float = 0.5) -> None:
         self.rate, self.smoothing, self.l2 = rate, smoothing, l2
         self.l1 = np.full(FEATURES + 1, l1, np.float32)
         self.l1[-1] = 0
@@ -79,7 +89,7 @@ def _fit(batches: Iterator[pa.RecordBatch], passes: int) -> Iterator[pa.RecordBa
     yield pa.RecordBatch.from_arrays([pa.array(kept, pa.int32()), pa.array(weights[kept], pa.float64())], ["feature", "weight"])
 
 
-def fit_weights(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", per_class: int = SAMPLE_PER_CLASS, passes: int = 3) -> dict[int, float]:
+def fit_weights(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", per_class: int = SAMPLE_PER_CLASS, passes: int = 5) -> dict[int, float]:
     """Non-zero weights by feature, learned from at most `per_class` texts with label 1 and as many with label 0.
 
     The intercept is shifted to the share of label 1 among all labels, so that
