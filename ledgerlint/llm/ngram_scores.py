@@ -15,7 +15,6 @@ in memory-mapped files without a name, which vanish with the task.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,7 +33,7 @@ BLOCK_BYTES = 6_000_000
 #: Bits of the keys under which blocks and shards exchange words and longer n-grams.
 WORD_BITS, NGRAM_BITS = 62, 40
 #: Share of a context's probability that goes to the shorter context: OPEN * count ** -FADE.
-OPEN, FADE = 0.9, 0.15
+OPEN, FADE = 0.95, 0.05
 #: Steps per unit of log10 in stored probabilities.
 STEPS = 4000
 END = np.uint64(0x5851F42D4C957F2D)
@@ -83,29 +82,46 @@ def _mapped(array: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Level:
-    """N-grams of one length, sorted by context and word; `pointers` gives the first successor of each context.
+    """N-grams of one length, sorted by context and word.
 
-    `suffixes` has the place, one level up, of each n-gram without its first word.
+    `pointers` gives the first successor of each context; `scores` and
+    `backoffs` are codes of log10 values.
     """
 
     pointers: EliasFano
     words: np.ndarray
-    suffixes: np.ndarray
     scores: np.ndarray
     backoffs: np.ndarray
 
-    def find(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Place of each word among its context's successors, or -1. A context of -1 has none."""
-        first = self.pointers.values().astype(np.int64)
-        low, end = first[contexts], first[contexts + 1]
-        high = end.copy()
-        for _ in range(int((end - low).max(initial=0)).bit_length()):
-            middle = (low + high) >> 1
-            smaller = (middle < high) & (self.words[np.minimum(middle, len(self.words) - 1)] < words)
-            low, high = np.where(smaller, middle + 1, low), np.where(smaller, high, middle)
-        found = (contexts >= 0) & (low < end)
-        found[found] = self.words[low[found]] == words[found]
-        return np.where(found, low, -1)
+    def find(self, contexts: np.ndarray, words: np.ndarray, vocabulary: int) -> np.ndarray:
+        """Place of each word among its context's successors, or -1. A context of -1 has none.
+
+        Counted from its context's share of the vocabulary, each successor is
+        larger than the one before, so one search serves all contexts.
+        """
+        if not len(self.words):
+            return np.full(len(words), -1)
+        successors = np.repeat(np.arange(self.pointers.size - 1) * vocabulary, np.diff(self.pointers.values().astype(np.int64))) + self.words
+        wanted = contexts * vocabulary + words
+        place = np.minimum(np.searchsorted(successors, wanted), len(successors) - 1)
+        return np.where(successors[place] == wanted, place, -1)
+
+
+@dataclass
+class Grams:
+    """Distinct n-grams of one length in a block, sorted by context (a place in the list one shorter) and word.
+
+    `counts` are those in learning texts, `keys` name the n-grams to other
+    blocks, `numbers` has the n-gram that ends at each token (-1: none) and
+    `sample` a token at which each n-gram ends.
+    """
+
+    contexts: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray
+    keys: np.ndarray
+    numbers: np.ndarray
+    sample: np.ndarray
 
 
 def _codes(logs: np.ndarray) -> np.ndarray:
@@ -133,25 +149,26 @@ class Tokens:
         rank[order] = np.arange(len(order))
         self.words = rank[numbers]
 
-    def ngrams(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each length: context and last word of the distinct n-grams (sorted), their counts in learning texts, and their keys."""
-        size = len(self.vocabulary)
-        counts = np.bincount(self.words[self.learned], minlength=size)
-        keys, nodes = self.vocabulary, self.words
-        yield np.zeros(size, np.int64), np.arange(size), counts, keys
+    def ngrams(self) -> list[Grams]:
+        """The distinct n-grams of every length."""
+        size, hashes, numbers = len(self.vocabulary), self.vocabulary, self.words
+        sample = np.zeros(size, np.int64)
+        sample[numbers] = np.arange(len(numbers))
+        out = [Grams(np.zeros(size, np.int64), np.arange(size), np.bincount(numbers[self.learned], minlength=size), hashes, numbers, sample)]
         for length in range(2, ORDER + 1):
-            inside = np.flatnonzero(self.place >= length - 1)
-            codes = (nodes[inside - 1] * size + self.words[inside]) * 2 + self.learned[inside]
-            ordered = np.sort(codes)
-            starts = np.flatnonzero(np.append(True, np.diff(ordered >> 1) != 0)) if len(ordered) else np.zeros(0, np.int64)
-            learned = np.append(0, np.cumsum(ordered & 1))
-            distinct, ends = ordered[starts] >> 1, np.append(starts[1:], len(ordered))
-            contexts, words = np.divmod(distinct, size)
-            keys = mix(keys[contexts] * np.uint64(0x9E3779B97F4A7C15) + self.vocabulary[words])
-            yield contexts, words, learned[ends] - learned[starts], keys >> np.uint64(64 - NGRAM_BITS)
-            if length < ORDER:
-                nodes = np.full(len(self.words), -1)
-                nodes[inside] = np.searchsorted(distinct, codes >> 1)
+            ends = np.flatnonzero(self.place >= length - 1)
+            codes = numbers[ends - 1] * size + self.words[ends]
+            order = np.argsort(codes)
+            codes, learned = codes[order], np.append(0, np.cumsum(self.learned[ends[order]]))
+            new = np.append(True, codes[1:] != codes[:-1])[: len(codes)]
+            starts = np.flatnonzero(new)
+            contexts, words = np.divmod(codes[starts], size)
+            hashes = mix(hashes[contexts] * np.uint64(0x9E3779B97F4A7C15) + self.vocabulary[words])
+            numbers = np.full(len(self.words), -1)
+            numbers[ends[order]] = np.cumsum(new) - 1
+            counts = learned[np.append(starts[1:], len(codes))[: len(starts)]] - learned[starts]
+            out.append(Grams(contexts, words, counts, hashes >> np.uint64(64 - NGRAM_BITS), numbers, ends[order[starts]]))
+        return out
 
 
 def _bits(length: int) -> int:
@@ -161,9 +178,9 @@ def _bits(length: int) -> int:
 def _listed(key: tuple, table: pa.Table, shards: int) -> pa.Table:
     """A block's distinct keys and counts, one row per shard and length; a shard covers a range of keys."""
     rows = []
-    for length, (_, _, counts, keys) in enumerate(Tokens(table["text"], ~table["held_out"].to_numpy()).ngrams(), 1):
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order].astype("<u4")
+    for length, grams in enumerate(Tokens(table["text"], ~table["held_out"].to_numpy()).ngrams(), 1):
+        order = np.argsort(grams.keys)
+        keys, counts = grams.keys[order], grams.counts[order].astype("<u4")
         step = -(-(1 << _bits(length)) // shards)
         cuts = np.searchsorted(keys, np.arange(shards + 1, dtype=np.uint64) * np.uint64(step))
         for shard in range(shards):
@@ -194,47 +211,50 @@ def _totals(table: pa.Table) -> pa.Table:
     return pa.table(out, _TOTALS)
 
 
-def build_trie(tokens: Tokens, totals: list[np.ndarray], n_tokens: int, n_types: int) -> list[Level]:
-    """Levels of the n-grams of a block that occur in learning texts, and of all its words.
+def build_trie(ngrams: list[Grams], totals: list[np.ndarray], n_tokens: int, n_types: int) -> list[Level]:
+    """Levels of all words of a block, and of its longer n-grams that occur in learning texts.
 
+    `totals` are counts over all blocks, in the order of the n-grams' keys.
     Words have the probability (count + 0.5) / (tokens + 0.5 * (types + 1)). A
-    longer n-gram mixes its share of its context with the probability after the
-    shorter context.
+    longer n-gram mixes its share of its context's count with the probability
+    after the shorter context.
     """
     levels: list[Level] = []
-    nodes = weights = before = np.zeros(0)
-    for length, ((contexts, words, _, keys), total) in enumerate(zip(tokens.ngrams(), totals, strict=True), 1):
-        counts = np.empty(len(keys), np.int64)
-        counts[np.argsort(keys)] = total
+    for length, (grams, total) in enumerate(zip(ngrams, totals, strict=True), 1):
+        counts = np.empty(len(total), np.int64)
+        counts[np.argsort(grams.keys)] = total
         if length == 1:
-            chances, kept, n_contexts = (counts + 0.5) / (n_tokens + 0.5 * (n_types + 1)), np.ones(len(keys), bool), 1
-            place = shorter = contexts
+            kept, n_contexts, place = np.arange(len(counts)), 1, grams.contexts
+            chances = (counts + 0.5) / (n_tokens + 0.5 * (n_types + 1))
         else:
-            place, n_contexts = nodes[contexts], len(before)
-            kept = (counts > 0) & (place >= 0)
-            contexts, words, counts, place = contexts[kept], words[kept], counts[kept], place[kept]
-            shorter = words if length == 2 else levels[-1].find(levels[-1].suffixes[place], words)
-            share = OPEN * np.maximum(before[place], 1) ** -FADE
-            chances = (1 - share) * counts / np.maximum(before[place], counts) + share * weights[shorter]
-        pointers = EliasFano(np.searchsorted(place, np.arange(n_contexts + 1)), len(words) + 1)
-        backoff = np.log10(OPEN * np.maximum(counts, 1.0) ** -FADE) * (counts > 0)
-        nodes = np.full(len(keys), -1)
-        nodes[kept] = np.arange(len(words))
+            n_contexts = len(before)
+            place = nodes[grams.contexts]
+            kept = np.flatnonzero((counts > 0) & (place >= 0))
+            place, counts, above = place[kept], counts[kept], before[place[kept]]
+            share = OPEN * np.maximum(above, 1) ** -FADE
+            shorter = nodes[ngrams[length - 2].numbers[grams.sample[kept]]]
+            chances = (1 - share) * counts / np.maximum(above, counts) + share * weights[shorter]
+        backoffs = np.log10(OPEN * np.maximum(counts, 1.0) ** -FADE) * (counts > 0)
+        pointers = EliasFano(np.searchsorted(place, np.arange(n_contexts + 1)), len(kept) + 1)
+        levels.append(Level(pointers, _mapped(grams.words[kept].astype(np.uint32)), _mapped(_codes(np.log10(chances))), _mapped(_codes(backoffs))))
+        nodes = np.full(len(total), -1)
+        nodes[kept] = np.arange(len(kept))
         weights, before = chances, counts
-        levels.append(Level(pointers, *map(_mapped, (words.astype(np.uint32), shorter, _codes(np.log10(chances)), _codes(backoff)))))
     return levels
 
 
-def text_scores(tokens: Tokens, levels: list[Level]) -> np.ndarray:
-    """log10 probability of each text: each word after the longest known context, with the back-off weights of longer ones."""
-    history, score = tokens.words, levels[0].scores[tokens.words].astype(np.int64)
-    for length, level in enumerate(levels[1:], 2):
-        context = np.append(-1, history[:-1])
-        context[tokens.place < length - 1] = -1
-        longer = level.find(context, tokens.words)
-        score = np.where(longer >= 0, 0, score + np.where(context >= 0, levels[length - 2].backoffs[context], 0))
-        score[longer >= 0] = level.scores[longer[longer >= 0]]
-        history = longer
+def text_scores(tokens: Tokens, ngrams: list[Grams], levels: list[Level]) -> np.ndarray:
+    """log10 probability of each text: each word after its longest known context, with the back-off weights of longer ones."""
+    vocabulary, nodes = len(tokens.vocabulary), np.arange(len(tokens.vocabulary))
+    score = levels[0].scores[tokens.words].astype(np.int64)
+    for shorter, longer, grams in zip(levels, levels[1:], ngrams[1:], strict=False):
+        contexts = nodes[grams.contexts]
+        nodes = longer.find(contexts, grams.words, vocabulary)
+        backoff = np.where(contexts >= 0, shorter.backoffs[contexts], 0).astype(np.int64)
+        known = longer.scores[nodes].astype(np.int64) if len(longer.scores) else nodes
+        at = np.flatnonzero(grams.numbers >= 0)
+        number = grams.numbers[at]
+        score[at] = np.where(nodes[number] >= 0, known[number], score[at] + backoff[number])
     return np.bincount(tokens.text, -score / STEPS, len(tokens.sizes))
 
 
@@ -244,10 +264,10 @@ def _scored(docs: pa.Table, answers: pa.Table) -> pa.Table:
     length = answers["length"].to_numpy()
     totals = [np.concatenate([np.frombuffer(raw.as_py(), "<i8") for raw in answers["totals"].filter(pa.array(length == n))]) for n in range(1, ORDER + 1)]
     n_tokens, n_types = (int(answers[name].to_numpy()[length == 1].sum()) for name in ("tokens", "types"))
-    counts = totals[0][tokens.words]
+    ngrams, counts = tokens.ngrams(), totals[0][tokens.words]
     base = np.bincount(tokens.text, np.log10((counts + 0.5) / (n_tokens + 0.5 * (n_types + 1))), docs.num_rows)
     known = np.bincount(tokens.text, counts > 0, docs.num_rows).astype(np.int64)
-    scores = text_scores(tokens, build_trie(tokens, totals, n_tokens, n_types))
+    scores = text_scores(tokens, ngrams, build_trie(ngrams, totals, n_tokens, n_types))
     columns = [docs["id"], docs["held_out"], tokens.sizes, known, np.full(docs.num_rows, n_tokens), base, scores]
     return pa.table(dict(zip(("id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"), columns, strict=True)))
 

@@ -17,9 +17,6 @@ import pyarrow.compute as pc
 #: Bytes handled at a time; a longer text is handled whole.
 CHUNK_BYTES = 1 << 21
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-
 #: Words end at ASCII white space only.
 SPACED = np.ones(256, bool)
 SPACED[[9, 10, 11, 12, 13, 32]] = False
@@ -85,10 +82,10 @@ def chunks(offsets: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int,
 
 def find_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = SPACED) -> Words:
     """Split texts into words and hash them. `in_word` says for each lower-cased byte whether words contain it."""
-    data = _LOWER[data]
+    data = np.frombuffer(data.tobytes().lower(), np.uint8)
     n = len(data)
     word = np.zeros(n + 2, bool)
-    word[1:-1] = in_word[data]
+    word[1:-1] = np.take(in_word, data)
     begins, stops = word[1:] & ~word[:-1], word[:-1] & ~word[1:]
     edges = np.unique(offsets[(offsets > 0) & (offsets < n)])
     joined = edges[word[edges] & word[edges + 1]]
