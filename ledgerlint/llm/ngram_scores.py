@@ -70,6 +70,18 @@ class EliasFano:
         return out
 
 
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Counts in a byte each; those from 255 on follow in full."""
+    return np.int64(len(counts)).tobytes() + np.minimum(counts, 255).astype(np.uint8).tobytes() + counts[counts >= 255].astype("<i8").tobytes()
+
+
+def unpack_counts(raw: bytes) -> np.ndarray:
+    size = int(np.frombuffer(raw, "<i8", 1)[0])
+    counts = np.frombuffer(raw, np.uint8, size, 8).astype(np.int64)
+    counts[counts == 255] = np.frombuffer(raw[8 + size :], "<i8")
+    return counts
+
+
 def _mapped(array: np.ndarray) -> np.ndarray:
     """The array in a memory-mapped file that has no name."""
     if not array.size:
@@ -180,13 +192,13 @@ def _listed(key: tuple, table: pa.Table, shards: int) -> pa.Table:
     rows = []
     for length, grams in enumerate(Tokens(table["text"], ~table["held_out"].to_numpy()).ngrams(), 1):
         order = np.argsort(grams.keys)
-        keys, counts = grams.keys[order], grams.counts[order].astype("<u4")
+        keys, counts = grams.keys[order], grams.counts[order]
         step = -(-(1 << _bits(length)) // shards)
         cuts = np.searchsorted(keys, np.arange(shards + 1, dtype=np.uint64) * np.uint64(step))
         for shard in range(shards):
             part = slice(cuts[shard], cuts[shard + 1])
             packed = EliasFano(keys[part] - np.uint64(shard * step), step)
-            rows.append((shard, key[0].as_py(), length, packed.to_bytes(), counts[part].tobytes()))
+            rows.append((shard, key[0].as_py(), length, packed.to_bytes(), pack_counts(counts[part])))
     return pa.table(dict(zip(("shard", "block", "length", "keys", "counts"), map(list, zip(*rows, strict=True)), strict=True)), _LISTED)
 
 
@@ -200,12 +212,12 @@ def _totals(table: pa.Table) -> pa.Table:
     for length in range(1, ORDER + 1):
         rows = table.filter(pa.array(table["length"].to_numpy() == length))
         keys = [EliasFano.from_bytes(raw.as_py()).values() for raw in rows["keys"]]
-        counts = np.concatenate([np.frombuffer(raw.as_py(), "<u4") for raw in rows["counts"]]) if keys else np.zeros(0)
+        counts = np.concatenate([unpack_counts(raw.as_py()) for raw in rows["counts"]]) if keys else np.zeros(0)
         numbers, distinct = pd.factorize(np.concatenate([*keys, np.zeros(0, np.uint64)]))
-        sums = np.bincount(numbers, counts, len(distinct)).astype("<i8")
+        sums = np.bincount(numbers, counts, len(distinct)).astype(np.int64)
         answers = np.split(sums[numbers], np.cumsum([len(k) for k in keys])[:-1])
         for block, answer in zip(rows["block"].to_pylist(), answers, strict=True):
-            row = (block, table["shard"][0].as_py(), length, answer.tobytes(), int(sums.sum()), int((sums > 0).sum()))
+            row = (block, table["shard"][0].as_py(), length, pack_counts(answer), int(sums.sum()), int((sums > 0).sum()))
             for name, value in zip(_TOTALS.names, row, strict=True):
                 out[name].append(value)
     return pa.table(out, _TOTALS)
@@ -262,7 +274,7 @@ def _scored(docs: pa.Table, answers: pa.Table) -> pa.Table:
     tokens = Tokens(docs["text"], ~docs["held_out"].to_numpy())
     answers = answers.sort_by("shard")
     length = answers["length"].to_numpy()
-    totals = [np.concatenate([np.frombuffer(raw.as_py(), "<i8") for raw in answers["totals"].filter(pa.array(length == n))]) for n in range(1, ORDER + 1)]
+    totals = [np.concatenate([unpack_counts(raw.as_py()) for raw in answers["totals"].filter(pa.array(length == n))]) for n in range(1, ORDER + 1)]
     n_tokens, n_types = (int(answers[name].to_numpy()[length == 1].sum()) for name in ("tokens", "types"))
     ngrams, counts = tokens.ngrams(), totals[0][tokens.words]
     base = np.bincount(tokens.text, np.log10((counts + 0.5) / (n_tokens + 0.5 * (n_types + 1))), docs.num_rows)
