@@ -7,9 +7,9 @@ chooses its own `need`: a longer prefix brings more matches to count, but
 fewer pairs that reach the count and have to be compared in full.
 
 Copies with equal sets are one class from the start. A first round compares
-each class only with its most promising neighbour in each list of matches. A
-second round looks at classes that are still in different groups, so a large
-group of near copies never spells out all its pairs, and no link is missed.
+each class only with its likeliest original. A second round looks at classes
+that are still in different groups, so a large group of near copies never
+spells out all its pairs, and no link is missed.
 """
 
 from __future__ import annotations
@@ -18,11 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlint.llm.words import SPACED, chunks, find_words, shingle_hashes, utf8
-from ledgerlint.operators.components import linked_components
+from ledgerlint.operators.components import linked_components, look_up
 from ledgerlint.sources.storage import shared_dir
 
 #: Largest number of shared shingles that a document may ask for.
@@ -73,12 +73,19 @@ def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(tokens), pa.array(counts)], ["token", "n"])
 
 
+def _overlap(sizes: Column, percent: int) -> Column:
+    """Shingles that two sets of the given total size must share."""
+    return F.ceil(sizes * percent / (100 + percent)).cast("int")
+
+
 def _matches(classes: DataFrame, common: DataFrame, limit: int, percent: int) -> DataFrame:
-    """Prefix shingles that at least two classes share: token, id, n and need.
+    """Prefix shingles that at least two classes share: token, id, n, need and the shingle's place in the class's order.
 
     The order of shingles is: those below `limit` by how many classes have
     them, then the others by value, then common ones. Shingles that only one
-    class has take up places in its prefix but are not returned.
+    class has take up places in its prefix but are not returned. Nor are rows
+    that come too late in their class's order for any partner as large as the
+    smallest class with that shingle.
     """
     shared = F.col("tokens")
     parts = classes.crossJoin(F.broadcast(common.agg(F.collect_set("token").alias("common")))).select(
@@ -97,11 +104,15 @@ def _matches(classes: DataFrame, common: DataFrame, limit: int, percent: int) ->
     shortest = F.ceil(F.col("n") * percent / 100).cast("int")
     costs = []
     for need in range(1, MOST_NEEDED + 1):
-        inside = F.col("place") <= F.col("n") - shortest + need
+        inside = F.col("place") <= F.col("n") - _overlap(F.col("n") * 2, percent) + need
         matches = F.sum(F.when(inside, F.col("classes") - 1).otherwise(0)).over(own)
         costs.append(F.when(shortest >= need, F.struct((matches * (1 + COMPARISON / need)).alias("cost"), F.lit(need).alias("need"))))
     chosen = ranked.withColumn("need", F.least(*costs)["need"])
-    return chosen.where(F.col("place") <= F.col("n") - shortest + F.col("need")).select("token", "id", "n", "need")
+    kept = chosen.where(F.col("place") <= F.col("n") - shortest + F.col("need")).select("token", "id", "n", "need", "place")
+    smallest = F.min("n").over(Window.partitionBy("token"))
+    in_time = kept.withColumn("in_time", F.col("place") <= F.col("n") - _overlap(F.col("n") + smallest, percent) + F.col("need")).where("in_time")
+    several = F.count("*").over(Window.partitionBy("token")) > 1
+    return in_time.withColumn("in_time", several).where("in_time").drop("in_time")
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -116,7 +127,7 @@ def _compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
         return pa.array(out, pa.bool_())
 
     one, other = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(one, "a").join(other, "b").where(similar("text_a", "text_b")).select("a", "b")
+    return pairs.join(one, "a").join(other, "b").where(similar("text_a", "text_b")).select(pairs.columns)
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -142,27 +153,30 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     matches = _matches(classes, common, limit, percent).checkpoint()
     compared = texts.join(matches.select("id").distinct(), "id").checkpoint()
 
-    near = Window.partitionBy("token").orderBy("n", "id")
-    neighbours = matches.select(F.col("id").alias("a"), F.lag("id").over(near).alias("b")).where("b is not null").groupBy("a", "b").count()
+    # The class in whose order a shingle comes first has few shingles of its own: most likely the others are copies of it.
+    first = Window.partitionBy("token").orderBy("place", "id")
+    neighbours = matches.select(F.col("id").alias("a"), F.first("id").over(first).alias("b")).where("a != b").groupBy("a", "b").count()
     best = neighbours.groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b")
-    links = _compared(best, compared, width, percent).checkpoint()
-    groups = linked_components(links).withColumnRenamed("node", "id")
+    groups = linked_components(_compared(best, compared, width, percent)).withColumnRenamed("node", "id")
 
-    placed = matches.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
+    placed = matches.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
     same = Window.partitionBy("token")
-    open_matches = placed.where("need > 0").withColumn("several", F.min("group").over(same) != F.max("group").over(same)).where("several").select("token", "id", "n", "need", "group").checkpoint()
-    one = open_matches.select(*[F.col(c).alias(f"{c}_a") for c in open_matches.columns])
-    other = open_matches.select(*[F.col(c).alias(f"{c}_b") for c in open_matches.columns])
-    sizes_fit = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
+    undecided = placed.withColumn("several", F.min("group").over(same) != F.max("group").over(same)).where("several").drop("several").checkpoint()
+    one = undecided.select(*[F.col(c).alias(f"{c}_a") for c in undecided.columns])
+    other = undecided.select(*[F.col(c).alias(f"{c}_b") for c in undecided.columns])
+    need, overlap = F.least("need_a", "need_b"), _overlap(F.col("n_a") + F.col("n_b"), percent)
+    in_prefixes = (F.col("place_a") <= F.col("n_a") - overlap + need) & (F.col("place_b") <= F.col("n_b") - overlap + need)
     pairs = (
-        one.join(other, (F.col("token_a") == F.col("token_b")) & (F.col("id_a") < F.col("id_b")) & (F.col("group_a") != F.col("group_b")) & sizes_fit)
-        .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
-        .agg(F.count("*").alias("found"), F.min(F.least("need_a", "need_b")).alias("need"))
+        one.join(other, (F.col("token_a") == F.col("token_b")) & (F.col("id_a") < F.col("id_b")) & (F.col("group_a") != F.col("group_b")) & in_prefixes)
+        .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "group_a", "group_b")
+        .agg(F.count("*").alias("found"), F.min(need).alias("need"))
         .where("found >= need")
-        .select("a", "b")
+        .select("a", "b", "group_a", "group_b")
     )
-    groups = linked_components(links.union(_compared(pairs, compared, width, percent))).select(F.expr("node + 0").alias("class"), "component")
-    components = labelled.select("id", "class").join(groups, "class", "left").select("id", F.coalesce("component", "class").alias("component_id"))
+    joined = linked_components(_compared(pairs, compared, width, percent).select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
+    components = labelled.select("id", F.col("class").alias("component_id"))
+    components = look_up(components, "component_id", groups.withColumnRenamed("id", "node"), "component")
+    components = look_up(components, "component_id", joined, "component")
     return (
         summary.select("id", "n")
         .join(components.where("id != component_id"), "id", "left")
