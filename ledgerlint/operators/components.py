@@ -1,10 +1,10 @@
 """Connected components of nodes that are linked in pairs or share group keys.
 
 Each round moves every node to the neighbour (or itself) that comes first in a
-random order drawn for the round, and merges nodes that meet. The links left
-between merged nodes shrink by a constant factor on average, whatever the shape
-or numbering of the graph, so a chain of n links takes about log n rounds. The
-rounds end when no link is left. Groups are never expanded into pairs: each
+random order, and merges nodes that meet. The links left between merged nodes
+shrink by a constant factor on average, whatever the numbering of the graph: a
+chain of n links takes about log n rounds, a star two. The rounds end when no
+link is left. Groups are never expanded into pairs: each
 member is linked to the smallest member only. Each round is cut from the
 lineage with a reliable checkpoint, so a lost executor never replays earlier
 rounds.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlint.sources.storage import shared_dir
 
 
-def _look_up(rows: DataFrame, key: str, lookup: DataFrame, value: str) -> DataFrame:
+def look_up(rows: DataFrame, key: str, lookup: DataFrame, value: str) -> DataFrame:
     """`rows` with `key` replaced by `value` of the lookup row (node, value), where there is one.
 
     The lookup's key is computed anew, so both sides of the join are shuffled
@@ -38,10 +38,9 @@ def linked_components(links: DataFrame) -> DataFrame:
     shared_dir(links.sparkSession)
     links = links.select(F.col("a").cast("long").alias("a"), F.col("b").cast("long").alias("b")).where("a is not null and b is not null").distinct().checkpoint()
     labels = links.select(F.col("a").alias("node")).union(links.select("b")).distinct().withColumn("label", F.col("node"))
-    left, turn = links.where("a != b"), 0
+    rank = lambda node: F.struct(F.xxhash64(node).alias("place"), node.alias("node"))
+    left = links.where("a != b")
     while not left.isEmpty():
-        turn += 1
-        rank = lambda node, turn=turn: F.struct(F.xxhash64(node, F.lit(turn)).alias("place"), node.alias("node"))
         both = left.union(left.select("b", "a"))
         nearest = (
             both.groupBy(F.col("a").alias("node"))
@@ -49,10 +48,10 @@ def linked_components(links: DataFrame) -> DataFrame:
             .select("node", F.least("first", rank(F.col("node")))["node"].alias("target"))
             .checkpoint()
         )
-        labels = _look_up(labels, "label", nearest, "target").checkpoint()
-        left = _look_up(_look_up(left, "a", nearest, "target"), "b", nearest, "target").where("a != b").distinct().checkpoint()
+        labels = look_up(labels, "label", nearest, "target").checkpoint()
+        left = look_up(look_up(left, "a", nearest, "target"), "b", nearest, "target").where("a != b").distinct().checkpoint()
     smallest = labels.groupBy("label").agg(F.min("node").alias("component")).withColumnRenamed("label", "node")
-    return _look_up(labels, "label", smallest, "component").withColumnRenamed("label", "component")
+    return look_up(labels, "label", smallest, "component").withColumnRenamed("label", "component")
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
