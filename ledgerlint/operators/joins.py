@@ -4,8 +4,8 @@ A lookup built by aggregating the same table on the join key keeps that
 aggregate's partitioning, so the join adds no shuffle of its own and adaptive
 execution has no exchange under the join to split: a key carried by a third of
 the rows would land in one task. `lookup_join` removes the hot keys from that
-path. The `hot_keys` heaviest keys of the lookup (a top-k, so the broadcast
-size has a fixed bound) are joined by broadcast, which moves no probe rows;
+path. Keys with at least one `HOT_SHARE`-th of all probe rows (so at most
+`HOT_SHARE` of them) are joined by broadcast, which moves no probe rows;
 the probe rows of those keys then take a per-row filler key for the remaining
 join, so they spread evenly, and a guard keeps them from matching anything
 there. Every other key joins as usual, broadcast or shuffled as Spark decides.
@@ -16,7 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEYS = 64
+from ledgerlint.sources.storage import shared_dir
+
+HOT_SHARE = 1000
 
 
 def lookup_join(
@@ -26,17 +28,19 @@ def lookup_join(
     lookup_key: str,
     weight: str,
     spread_by: Column,
-    hot_keys: int = HOT_KEYS,
+    hot_share: int = HOT_SHARE,
 ) -> DataFrame:
     """Left-join `probe` to `lookup` (one row per string key), adding the lookup's other columns.
 
-    `weight` is a lookup column ranking keys by how many probe rows carry them;
+    The lookup is computed once and checkpointed. `weight` is a lookup column ranking keys by how many probe rows carry them;
     `spread_by` is a probe expression that differs between rows (a row key).
     """
+    shared_dir(probe.sparkSession)
+    lookup = lookup.checkpoint()
+    total = lookup.agg(F.sum(weight).alias("_total"))
     payload = [c for c in lookup.columns if c not in (lookup_key, weight)]
     hot = (
-        lookup.orderBy(F.desc(weight))
-        .limit(hot_keys)
+        lookup.join(F.broadcast(total), F.col(weight) * hot_share >= F.col("_total"))
         .select(F.col(lookup_key).alias("_hot_key"), *[F.col(c).alias(f"_hot_{c}") for c in payload])
     )
     keyed = probe.select("*", probe_key.alias("_probe_key"), spread_by.cast("string").alias("_lookup_spread"))

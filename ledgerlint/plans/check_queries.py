@@ -136,33 +136,6 @@ FROM (SELECT count(*) AS n FROM offenders)
     )
 
 
-CHECK_RECORD_COUNTS_SQL = (
-    FLAGGED_FEED_SQL
-    + """
-, sides AS (
-  SELECT (SELECT count(*) FROM order_feed) AS e,
-         (SELECT count(*) FROM order_store) + (SELECT count(DISTINCT row_number) FROM log) AS a
-)
-SELECT 'record_count_reconciliation' AS check_name, CAST(e AS DOUBLE) AS expected, CAST(a AS DOUBLE) AS actual,
-       CASE WHEN e = a THEN 'PASS' ELSE 'FAIL' END AS result
-FROM sides
-"""
-)
-
-CHECK_AMOUNT_TOTALS_SQL = (
-    FLAGGED_FEED_SQL
-    + """
-, sides AS (
-  SELECT round((SELECT coalesce(sum(amount_decimal), 0) FROM parsed), 2) AS e,
-         round((SELECT coalesce(sum(amount), 0) FROM order_store)
-               + (SELECT coalesce(sum(amount_decimal), 0) FROM flagged_any WHERE failed), 2) AS a
-)
-SELECT 'amount_total_reconciliation' AS check_name, CAST(e AS DOUBLE) AS expected, CAST(a AS DOUBLE) AS actual,
-       CASE WHEN abs(e - a) < 0.01 THEN 'PASS' ELSE 'FAIL' END AS result
-FROM sides
-"""
-)
-
 CHECK_SUMMARY_MATCHES_LOG_SQL = _offender_sql(
     "failed_by_rule_matches_summary",
     """
@@ -201,18 +174,3 @@ CHECK_LOG_ROWS_IN_RAW_SQL = _offender_sql(
     "failed_rows_exist_in_raw",
     "SELECT 1 FROM log l WHERE NOT EXISTS (SELECT 1 FROM order_feed o WHERE o.row_number = l.row_number)",
 )
-
-RECONCILE_STORE_AGAINST_FEED_SQL = "\nUNION ALL\n".join(
-    f"SELECT * FROM ({q})"
-    for q in (
-        CHECK_RECORD_COUNTS_SQL,
-        CHECK_AMOUNT_TOTALS_SQL,
-        CHECK_SUMMARY_MATCHES_LOG_SQL,
-        CHECK_UNIQUE_STORE_IDS_SQL,
-        CHECK_STORE_NOT_NULL_SQL,
-        CHECK_STORE_POSITIVE_AMOUNTS_SQL,
-        CHECK_STORE_NOT_FUTURE_SQL,
-        CHECK_STORE_STATUSES_SQL,
-        CHECK_LOG_ROWS_IN_RAW_SQL,
-    )
-)

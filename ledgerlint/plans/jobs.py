@@ -415,67 +415,6 @@ SELECT row_number, source_file,
 FROM order_feed
 """
 
-_CLEAN_CHECK = """
-SELECT '{name}' AS check_name, CAST(0 AS DOUBLE) AS expected, CAST(n AS DOUBLE) AS actual,
-       CASE WHEN n = 0 THEN 'PASS' ELSE 'FAIL' END AS result
-FROM (SELECT count(*) AS n FROM ({offenders}))
-"""
-
-RECONCILE_QUALITY_TABLES_SQL = (
-    FLAGGED_FEED_SQL
-    + """
-, sides AS (
-  SELECT (SELECT count(*) FROM flagged_any) AS e,
-         (SELECT count(*) FROM valid) + (SELECT count(DISTINCT row_number) FROM log) AS a,
-         round((SELECT coalesce(sum(amount_decimal), 0) FROM flagged_any), 2) AS te,
-         round((SELECT coalesce(sum(amount_decimal), 0) FROM valid)
-               + (SELECT coalesce(sum(amount_decimal), 0) FROM flagged_any WHERE failed), 2) AS ta
-)
-SELECT 'record_count_reconciliation' AS check_name, CAST(e AS DOUBLE) AS expected, CAST(a AS DOUBLE) AS actual,
-       CASE WHEN e = a THEN 'PASS' ELSE 'FAIL' END AS result FROM sides
-UNION ALL
-SELECT 'amount_total_reconciliation', CAST(te AS DOUBLE), CAST(ta AS DOUBLE),
-       CASE WHEN abs(te - ta) < 0.01 THEN 'PASS' ELSE 'FAIL' END FROM sides
-UNION ALL"""
-    + _CLEAN_CHECK.format(
-        name="failed_by_rule_matches_summary",
-        offenders="SELECT 1 FROM rules r LEFT JOIN (SELECT rule_id, count(*) c FROM log GROUP BY ALL) f USING (rule_id) "
-        "LEFT JOIN (SELECT rule_id, count(*) s FROM hits GROUP BY ALL) h USING (rule_id) "
-        "WHERE coalesce(h.s, 0) <> coalesce(f.c, 0)",
-    )
-    + "UNION ALL"
-    + _CLEAN_CHECK.format(
-        name="no_duplicate_ids_in_clean",
-        offenders="SELECT order_id FROM valid GROUP BY order_id HAVING count(*) > 1",
-    )
-    + "UNION ALL"
-    + _CLEAN_CHECK.format(
-        name="no_nulls_in_clean",
-        offenders="SELECT 1 FROM valid WHERE order_id IS NULL OR customer_id IS NULL OR order_date IS NULL "
-        "OR amount IS NULL OR status IS NULL",
-    )
-    + "UNION ALL"
-    + _CLEAN_CHECK.format(
-        name="no_non_positive_amounts_in_clean",
-        offenders="SELECT 1 FROM valid WHERE amount IS NOT NULL AND coalesce(amount_value, 0) <= 0",
-    )
-    + "UNION ALL"
-    + _CLEAN_CHECK.format(
-        name="no_future_dates_in_clean",
-        offenders="SELECT 1 FROM valid WHERE date_value > DATE '2026-09-01'",
-    )
-    + "UNION ALL"
-    + _CLEAN_CHECK.format(
-        name="only_valid_statuses_in_clean",
-        offenders="SELECT 1 FROM valid WHERE status NOT IN ('Pending', 'Shipped', 'Delivered', 'Cancelled')",
-    )
-    + "UNION ALL"
-    + _CLEAN_CHECK.format(
-        name="failed_rows_exist_in_raw",
-        offenders="SELECT 1 FROM log l WHERE NOT EXISTS (SELECT 1 FROM feed f WHERE f.row_number = l.row_number)",
-    )
-)
-
 UPSERT_CLEAN_ORDERS_SQL = (
     flagged_feed_sql(duplicates_within_batch=True)
     + """

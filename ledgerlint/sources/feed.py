@@ -47,22 +47,7 @@ def apply_missing_tokens(
     return df.withColumns({c: as_read_sql(c, tokens) for c in columns if c in df.columns})
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores.
-
-    A large table arrives in far more splits than there are cores and is left
-    alone; a file with one or two row groups would otherwise run every
-    per-row rule in one or two tasks.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_feed(
-    spark: SparkSession, path: str, tokens: tuple[str, ...] = MISSING_TOKENS, spread: bool = True
-) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
     """The feed at `path` (Parquet) with the text fields as read.
 
     The text fields are cast to STRING so the all-text schema holds even if a
@@ -70,4 +55,4 @@ def read_feed(
     """
     df = spark.read.parquet(path)
     df = df.select(*[c for c in FEED_COLUMNS if c in df.columns])
-    return apply_missing_tokens(spread_small_scan(df) if spread else df, tokens=tokens)
+    return apply_missing_tokens(df, tokens=tokens)

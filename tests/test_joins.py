@@ -15,14 +15,14 @@ KEYS = ["hot-a", "hot-b", "c1", "c2", "c3", "missing", "\u0000x", None]
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
     keys=st.lists(st.sampled_from(KEYS), min_size=0, max_size=60),
-    hot_keys=st.integers(min_value=0, max_value=3),
+    hot_share=st.sampled_from([1, 2, 1000]),
 )
-def test_lookup_join_equals_left_join(spark, keys, hot_keys):
+def test_lookup_join_equals_left_join(spark, keys, hot_share):
     probe = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "id long, k string")
     lookup = spark.createDataFrame(
         [("hot-a", 100, "A"), ("hot-b", 90, "B"), ("c1", 1, "one"), ("c2", 2, None), ("\u0000x", 1, "weird")],
         "key string, weight long, payload string",
     )
-    got = lookup_join(probe, lookup, F.col("k"), "key", "weight", F.col("id"), hot_keys=hot_keys)
+    got = lookup_join(probe, lookup, F.col("k"), "key", "weight", F.col("id"), hot_share=hot_share)
     expected = probe.join(lookup.drop("weight"), probe["k"] == lookup["key"], "left").select("id", "k", "payload")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
