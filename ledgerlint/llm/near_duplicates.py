@@ -7,14 +7,18 @@ chooses its own `need`: a longer prefix brings more matches to count, but
 fewer pairs that reach the count and have to be compared in full.
 
 Copies with equal sets are one class from the start. A first round compares
-each class only with its likeliest original. A second round looks at classes
-that are still in different groups, so a large group of near copies never
-spells out all its pairs, and no link is missed.
+each class only with its likeliest original. A second one does so again for
+classes still in different groups, with small bitmaps that tell how far sets
+are apart. The last round looks at all pairs of classes that are then still in
+different groups, so no link is missed, and a large group of near copies does
+not spell out all its pairs. Bitmaps rule out pairs that are not alike enough.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,8 @@ from ledgerlint.sources.storage import shared_dir
 MOST_NEEDED = 4
 #: Cost of comparing two documents in full, in matches to be counted.
 COMPARISON = 50
+#: Bits of the bitmap that bounds from below how much two sets differ.
+BITMAP_BITS = 1024
 #: Counters of the summary that finds shingles common to a large share of the documents.
 COUNTERS = 1 << 14
 
@@ -42,10 +48,16 @@ def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield np.unique(shingle_hashes(words.hashes[words.first[k] : words.first[k + 1]], width) >> np.uint64(1)).astype(np.int64)
 
 
+def _bitmap(found: np.ndarray) -> np.ndarray:
+    """Bit i says whether an odd number of shingles fall on i. Two bitmaps differ in at most as many bits as their sets in shingles."""
+    odd = np.bincount(found & (BITMAP_BITS - 1), minlength=BITMAP_BITS).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64)
+
+
 def _summary(batches: Iterator[pa.RecordBatch], width: int, percent: int, limit: int) -> Iterator[pa.RecordBatch]:
-    """Per document: set size, a 128-bit key of the set, and its shingles below `limit`, or as many of the smallest as any prefix takes."""
+    """Per document: set size, a 128-bit key of the set, its bitmap, and its shingles below `limit`, or as many of the smallest as any prefix takes."""
     for batch in batches:
-        sizes, first, second, low, ends = [], [], [], [], [0]
+        sizes, first, second, bitmaps, low, ends = [], [], [], [], [], [0]
         for found in _sets(batch.column("text"), width):
             size = len(found)
             prefix = size + percent * size // -100 + MOST_NEEDED
@@ -53,10 +65,13 @@ def _summary(batches: Iterator[pa.RecordBatch], width: int, percent: int, limit:
             sizes.append(size)
             first.append(int(np.bitwise_xor.reduce(found)) if size else 0)
             second.append(int((found * found + (found >> 7)).sum()) if size else 0)
+            bitmaps.append(_bitmap(found))
             low.append(kept)
             ends.append(ends[-1] + len(kept))
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*low, np.zeros(0, np.int64)])))
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes, pa.int32()), pa.array(first, pa.int64()), pa.array(second, pa.int64()), lists], ["id", "n", "key1", "key2", "low"])
+        bits = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * (BITMAP_BITS // 64), pa.int32()), pa.array(np.concatenate([*bitmaps, np.zeros(0, np.int64)])))
+        columns = [batch.column("id"), pa.array(sizes, pa.int32()), pa.array(first, pa.int64()), pa.array(second, pa.int64()), bits, lists]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "n", "key1", "key2", "bits", "low"])
 
 
 def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,6 +145,50 @@ def _compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     return pairs.join(one, "a").join(other, "b").where(similar("text_a", "text_b")).select(pairs.columns)
 
 
+def _between_groups(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between groups, from the similar ones among pairs of classes."""
+    return _compared(pairs, texts, width, percent).select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
+
+
+def _differing(one: Column, other: Column) -> Column:
+    """Bits in which two bitmaps differ."""
+    return reduce(add, [F.bit_count(one[i].bitwiseXOR(other[i])) for i in range(BITMAP_BITS // 64)])
+
+
+def _central_partners(matches: DataFrame, percent: int) -> DataFrame:
+    """For each class the closest of a few likely originals in other groups: a, b, group_a, group_b.
+
+    Edited copies of one text differ from each other by the edits of both.
+    So the class closest to any one copy is most likely the original.
+    """
+    same = Window.partitionBy("token")
+    me = F.struct("id", "group", "n", "bits")
+    some = matches.withColumn("any", F.first(me).over(same.orderBy("place", "id")))
+    distance = F.when(F.col("id") != F.col("any.id"), F.struct(_differing(F.col("bits"), F.col("any.bits")).alias("bits_apart"), me.alias("class")))
+    originals = some.withColumn("original", F.min(distance).over(same)["class"])
+    pairs = originals.select("id", "group", "n", "bits", F.explode(F.array("any", "original")).alias("other")).where(F.col("group") != F.col("other.group"))
+    apart = pairs.select("id", "group", "n", "other", _differing(F.col("bits"), F.col("other.bits")).alias("apart"))
+    close = apart.where(F.col("apart") <= F.col("n") + F.col("other.n") - 2 * _overlap(F.col("n") + F.col("other.n"), percent))
+    best = close.groupBy(F.col("id").alias("a"), F.col("group").alias("group_a")).agg(F.min(F.struct("apart", "other.id", "other.group")).alias("best"))
+    return best.select("a", F.col("best.id").alias("b"), "group_a", F.col("best.group").alias("group_b"))
+
+
+def _remaining_pairs(matches: DataFrame, percent: int) -> DataFrame:
+    """All pairs of classes of different groups that share enough prefix shingles: a, b, group_a, group_b."""
+    one = matches.select(*[F.col(c).alias(f"{c}_a") for c in matches.columns])
+    other = matches.select(*[F.col(c).alias(f"{c}_b") for c in matches.columns])
+    need, overlap = F.least("need_a", "need_b"), _overlap(F.col("n_a") + F.col("n_b"), percent)
+    in_prefixes = (F.col("place_a") <= F.col("n_a") - overlap + need) & (F.col("place_b") <= F.col("n_b") - overlap + need)
+    alike = _differing(F.col("bits_a"), F.col("bits_b")) <= F.col("n_a") + F.col("n_b") - 2 * overlap
+    return (
+        one.join(other, (F.col("token_a") == F.col("token_b")) & (F.col("id_a") < F.col("id_b")) & (F.col("group_a") != F.col("group_b")) & in_prefixes & alike)
+        .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "group_a", "group_b")
+        .agg(F.count("*").alias("found"), F.min(need).alias("need"))
+        .where("found >= need")
+        .select("a", "b", "group_a", "group_b")
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: id, `n_shingles` and `component_id`, the smallest id reachable over links.
 
@@ -142,7 +201,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     shared_dir(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     limit = int(min(1.0, 2.0 * (1 - percent / 100)) * (2**63 - 1))
-    summary = texts.mapInArrow(lambda batches: _summary(batches, width, percent, limit), "id long, n int, key1 long, key2 long, low array<long>").checkpoint()
+    summary = texts.mapInArrow(lambda batches: _summary(batches, width, percent, limit), "id long, n int, key1 long, key2 long, bits array<long>, low array<long>").checkpoint()
     full = summary.where("n > 0 and id is not null")
     keys = full.groupBy("n", "key1", "key2").agg(F.min("id").alias("class"), F.count("*").alias("copies"))
     repeated = keys.where("copies > 1").select(F.expr("n + 0").alias("n"), F.expr("key1 ^ 0").alias("key1"), F.expr("key2 ^ 0").alias("key2"), "class")
@@ -161,21 +220,14 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     placed = matches.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
     same = Window.partitionBy("token")
-    undecided = placed.withColumn("several", F.min("group").over(same) != F.max("group").over(same)).where("several").drop("several").checkpoint()
-    one = undecided.select(*[F.col(c).alias(f"{c}_a") for c in undecided.columns])
-    other = undecided.select(*[F.col(c).alias(f"{c}_b") for c in undecided.columns])
-    need, overlap = F.least("need_a", "need_b"), _overlap(F.col("n_a") + F.col("n_b"), percent)
-    in_prefixes = (F.col("place_a") <= F.col("n_a") - overlap + need) & (F.col("place_b") <= F.col("n_b") - overlap + need)
-    pairs = (
-        one.join(other, (F.col("token_a") == F.col("token_b")) & (F.col("id_a") < F.col("id_b")) & (F.col("group_a") != F.col("group_b")) & in_prefixes)
-        .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "group_a", "group_b")
-        .agg(F.count("*").alias("found"), F.min(need).alias("need"))
-        .where("found >= need")
-        .select("a", "b", "group_a", "group_b")
-    )
-    joined = linked_components(_compared(pairs, compared, width, percent).select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
+    undecided = placed.withColumn("several", F.min("group").over(same) != F.max("group").over(same)).where("several").drop("several").join(summary.select("id", "bits"), "id").checkpoint()
+    central = linked_components(_between_groups(_central_partners(undecided, percent), compared, width, percent))
+    undecided = look_up(undecided, "group", central, "component")
+    undecided = undecided.withColumn("several", F.min("group").over(same) != F.max("group").over(same)).where("several").drop("several").checkpoint()
+    joined = linked_components(_between_groups(_remaining_pairs(undecided, percent), compared, width, percent))
     components = labelled.select("id", F.col("class").alias("component_id"))
     components = look_up(components, "component_id", groups.withColumnRenamed("id", "node"), "component")
+    components = look_up(components, "component_id", central, "component")
     components = look_up(components, "component_id", joined, "component")
     return (
         summary.select("id", "n")
