@@ -32,15 +32,11 @@ DEFECTS_PER_2000 = {
     "INVALID_STATUS": 15,
 }
 
-# Bad values planted for the token-style defects.
-BAD_DATES = ("2026-13-45", "not_a_date", "31/02/2026")
-BAD_ORDER_IDS = ("ORD-XYZ", "12345", "ORDER7")
-BAD_STATUSES = ("Unknown", "Returnd", "???")
-
 DEFAULT_SEED = 42
 
 
 def order_defect_recipes(seed: int, as_of: dt.date = AS_OF_DATE) -> dict:
+    """Column and damaged value per defect type. Most values are a record's own, damaged as in transfer or typing."""
     key = F.col("row_number")
     future = F.date_add(F.lit(as_of + dt.timedelta(days=91)), G.seeded_between(seed, key, "future", 0, 90))
     negative = F.format_string("%.2f", -G.seeded_between(seed, key, "negative", 1000, 50_000) / F.lit(100.0))
@@ -48,13 +44,13 @@ def order_defect_recipes(seed: int, as_of: dt.date = AS_OF_DATE) -> dict:
         "NULL_ORDER_DATE": ("order_date", F.lit(None).cast("string")),
         "NULL_CUSTOMER_ID": ("customer_id", F.lit(None).cast("string")),
         "NULL_AMOUNT": ("amount", F.lit(None).cast("string")),
-        "INVALID_ORDER_ID": ("order_id", G.seeded_pick(seed, key, "id", BAD_ORDER_IDS)),
+        "INVALID_ORDER_ID": ("order_id", F.expr("left(order_id, length(order_id) - 1)")),
         "DUPLICATE_ORDER_ID": ("order_id", F.col("donor_order_id")),
-        "INVALID_DATE": ("order_date", G.seeded_pick(seed, key, "date", BAD_DATES)),
+        "INVALID_DATE": ("order_date", F.concat(F.left("order_date", F.lit(4)), F.lit("-02-30"))),
         "FUTURE_DATE": ("order_date", F.date_format(future, "yyyy-MM-dd")),
         "NEGATIVE_AMOUNT": ("amount", negative),
-        "AMOUNT_NOT_NUMERIC": ("amount", F.lit("abc")),
-        "INVALID_STATUS": ("status", G.seeded_pick(seed, key, "status", BAD_STATUSES)),
+        "AMOUNT_NOT_NUMERIC": ("amount", F.concat("amount", F.lit(" EUR"))),
+        "INVALID_STATUS": ("status", F.lower("status")),
     }
 
 

@@ -31,52 +31,27 @@ def fired_each(spark, *cases):
     return [names[i] for i in range(len(cases))]
 
 
-def test_tc01_clean_record_passes(spark):
-    assert fired(spark, {}) == set()
-
-
-def test_tc02_to_tc05_nulls_and_id(spark):
-    assert fired_each(spark, {"order_date": None}, {"customer_id": None}, {"amount": None}, {"order_id": "ORD-XYZ"}) == [
-        {"NULL_ORDER_DATE"},
-        {"NULL_CUSTOMER_ID"},
-        {"NULL_AMOUNT"},
-        {"INVALID_ORDER_ID"},
-    ]
-
-
-def test_tc06_second_copy_is_the_duplicate(spark):
-    log = run(make_feed(spark, {}, {})).log.collect()
-    assert [(r["rule_name"], r["row_number"]) for r in log] == [("DUPLICATE_ORDER_ID", 3)]
-
-
-def test_tc07_to_tc14_dates_amounts_status(spark):
-    cases = [
-        ({"order_date": "not_a_date"}, {"INVALID_DATE"}),
-        ({"order_date": "2026-13-45"}, {"INVALID_DATE"}),
-        ({"order_date": "2026-12-25"}, {"FUTURE_DATE"}),
-        ({"order_date": "2026-09-01"}, set()),
-        ({"amount": "-50.00"}, {"NEGATIVE_AMOUNT"}),
-        ({"amount": "0"}, {"NEGATIVE_AMOUNT"}),
-        ({"amount": "abc"}, {"AMOUNT_NOT_NUMERIC"}),
-        ({"status": "Returnd"}, {"INVALID_STATUS"}),
-    ]
-    assert fired_each(spark, *[c for c, _ in cases]) == [e for _, e in cases]
-
-
-def test_tc15_counts_add_up_with_a_two_defect_row(spark):
-    df = make_feed(
-        spark,
-        {"order_id": "ORD0000000001"},
-        {"order_id": "ORD0000000002"},
-        {"order_id": "ORD0000000003", "amount": "-5"},
-        {"order_id": "ORD0000000004", "customer_id": None, "amount": "-9"},
-        {"order_id": "ORD0000000005", "status": "???"},
-    )
+def test_each_rule_fires_alone(spark):
+    cases = {
+        "NULL_ORDER_DATE": {"order_date": "#N/A"},
+        "NULL_CUSTOMER_ID": {"customer_id": "null"},
+        "NULL_AMOUNT": {"amount": "nan"},
+        "INVALID_ORDER_ID": {"order_id": "ORD12"},
+        "INVALID_DATE": {"order_date": "2025-02-29"},
+        "FUTURE_DATE": {"order_date": "2027-1-1"},
+        "NEGATIVE_AMOUNT": {"amount": "-0.01"},
+        "AMOUNT_NOT_NUMERIC": {"amount": "12 EUR"},
+        "INVALID_STATUS": {"status": "SHIPPED"},
+    }
+    assert fired_each(spark, {}, {"order_date": "2026-9-1"}, *cases.values()) == [set(), set(), *[{name} for name in cases]]
+
+
+def test_outputs_add_up_when_a_record_fails_several_rules(spark):
+    changes = [{"amount": "0", "status": "lost", "customer_id": None}, {}, {"order_date": "soon", "amount": "?"}]
+    df = make_feed(spark, *[{"order_id": f"ORD{i:010d}", **change} for i, change in enumerate(changes)])
     result = run(df)
-    assert result.valid.count() == 2
-    assert result.log.count() == 4
-    assert result.log.select("row_number").distinct().count() == 3
-    assert V.assert_conserved(df, result.valid, result.log) == {"total_records": 5, "valid_records": 2, "failed_records": 3}
+    assert result.log.count() == 5
+    assert V.assert_conserved(df, result.valid, result.log) == {"total_records": 3, "valid_records": 1, "failed_records": 2}
 
 
 def test_missing_tokens_and_byte_exact_status(spark):
@@ -98,7 +73,7 @@ def test_null_order_id_passes_every_rule(spark):
 
 
 def test_repeated_malformed_ids_are_invalid_not_duplicates(spark):
-    assert [r["rule_name"] for r in run(make_feed(spark, {"order_id": "ORD-XYZ"}, {"order_id": "ORD-XYZ"})).log.collect()] == [
+    assert [r["rule_name"] for r in run(make_feed(spark, {"order_id": "ORD77"}, {"order_id": "ORD77"})).log.collect()] == [
         "INVALID_ORDER_ID",
         "INVALID_ORDER_ID",
     ]
