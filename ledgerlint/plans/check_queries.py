@@ -114,8 +114,15 @@ def reconcile_store_job(spark: SparkSession, tables: str, extra_checks: Sequence
 
     The flagged feed is computed once and kept (memory, then disk) for the four
     checks that read the log; lost blocks are recomputed from the lineage.
+    Checks given as SQL text read order_feed, order_store, violation_log and
+    rule_summary as views.
     """
     flagged = flagged_feed(spark, tables).persist(StorageLevel.MEMORY_AND_DISK)
+    if extra_checks:
+        feed(spark, tables).createOrReplaceTempView("order_feed")
+        order_store(spark, tables).createOrReplaceTempView("order_store")
+        _log(spark, tables, flagged).createOrReplaceTempView("violation_log")
+        V.rule_summary(flagged, order_rules()).createOrReplaceTempView("rule_summary")
     results = C.run_checks(spark, [*store_checks(spark, tables, flagged), *extra_checks]).cache()
     results.show(truncate=False)
     status = 0 if C.all_passed(results) else 1

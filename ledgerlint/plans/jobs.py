@@ -4,13 +4,14 @@ the quality store, run the daily flow, export the log and merge clean orders.
 Every job writes through Spark and is safe to rerun: each output is replaced as
 a whole (a table, a day's folder or a run's folder), so a restart after a stop
 at any step repeats the finished steps with identical results. The run history
-gains one folder per run, keyed by the run's time and batch, so a restarted run
-replaces its own record instead of adding a second one.
+gains one folder per completed run. A run has an ID of its own; restarting it
+with the same ID replaces its record instead of adding a second one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -63,11 +64,12 @@ def validate_and_store(
     rules: Sequence[Rule] | None = None,
     population: DataFrame | None = None,
     names: tuple[str, str, str] = ("orders_valid", "failed_records", "validation_summary"),
+    valid_columns: Sequence[str] = VALID_ORDER_COLUMNS,
 ) -> StoredValidation:
     """Validate records (fields as read), write valid rows, log and summary, then
     check that total = valid + distinct failed records on what was written."""
     rules = list(rules or order_rules())
-    result = V.validate(records, rules, ORDER_FIELDS, VALID_ORDER_COLUMNS, population=population)
+    result = V.validate(records, rules, ORDER_FIELDS, valid_columns, population=population)
     valid_path, log_path, summary_path = (f"{out_root.rstrip('/')}/{n}" for n in names)
     replace_table(result.valid, valid_path)
     replace_table(result.log, log_path)
@@ -129,10 +131,10 @@ def list_landed_batches(spark: SparkSession, tables: str) -> DataFrame:
     return landing.batch_inventory(spark.read.parquet(table_path(tables, "order_feed")))
 
 
-def run_token(run_timestamp: dt.datetime, day: dt.date | None = None) -> str:
-    """Folder name of one run's history record: its UTC time and, if any, its batch day."""
+def run_token(run_timestamp: dt.datetime, day: dt.date | None = None, run_id: str | None = None) -> str:
+    """Folder name of one run's history record: its UTC time, its batch day if any, and its ID (a new one if not given)."""
     stamp = run_timestamp.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
-    return stamp if day is None else f"{stamp}_{day.isoformat()}"
+    return "_".join([stamp, *([day.isoformat()] if day else []), run_id or uuid.uuid4().hex[:12]])
 
 
 def append_run(run_row: DataFrame, store_root: str, token: str) -> str:
@@ -185,17 +187,20 @@ def load_quality_tables_job(
     store_root: str,
     run_timestamp: dt.datetime,
     batch_day: dt.date | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Validate records, replace the four quality tables, then append the run record.
 
-    The run record is written last, after the four tables. Returns the row count
+    The run record is written last, after the four tables. To restart a run that
+    may have finished, pass the `run_id` it had. Returns the row count
     of each table after the load.
     """
     root = store_root.rstrip("/")
-    stored = validate_and_store(spark, records, f"{root}/staging/{run_token(run_timestamp, batch_day)}")
+    token = run_token(run_timestamp, batch_day, run_id)
+    stored = validate_and_store(spark, records, f"{root}/staging/{token}")
     replace_quality_tables(spark, records, stored, root)
     counts = spark.createDataFrame([stored.counts]).select("total_records", "valid_records", "failed_records")
-    append_run(M.run_record(counts, run_timestamp, batch_day), root, run_token(run_timestamp, batch_day))
+    append_run(M.run_record(counts, run_timestamp, batch_day), root, token)
     tables = {name: read_table(spark, f"{root}/{name}") for name in QUALITY_TABLES}
     tables["validation_runs"] = read_runs(spark, root)
     return M.table_counts(tables)
@@ -223,9 +228,16 @@ def quality_store_checks(spark: SparkSession, store_root: str, as_of: dt.date =
     ]
 
 
-def reconcile_quality_store(spark: SparkSession, store_root: str) -> DataFrame:
-    """All nine checks over the stored quality tables, every row returned."""
-    return C.run_checks(spark, quality_store_checks(spark, store_root))
+def reconcile_quality_store(spark: SparkSession, store_root: str, extra_checks: Sequence[DataFrame | str] = ()) -> DataFrame:
+    """All nine checks over the stored quality tables, then the extra ones, every row returned.
+
+    Checks given as SQL text read the tables as views: orders_raw, orders_clean,
+    failed_records and validation_summary.
+    """
+    if extra_checks:
+        for name in QUALITY_TABLES:
+            read_table(spark, f"{store_root.rstrip('/')}/{name}").createOrReplaceTempView(name)
+    return C.run_checks(spark, [*quality_store_checks(spark, store_root), *extra_checks])
 
 
 def reconcile_quality_tables(spark: SparkSession, tables: str) -> DataFrame:
@@ -235,9 +247,9 @@ def reconcile_quality_tables(spark: SparkSession, tables: str) -> DataFrame:
     return reconcile_quality_store(spark, store)
 
 
-def reconcile_job(spark: SparkSession, store_root: str) -> int:
+def reconcile_job(spark: SparkSession, store_root: str, extra_checks: Sequence[DataFrame | str] = ()) -> int:
     """Exit status of reconciling a quality store: 0 when every check passes, else 1."""
-    results = reconcile_quality_store(spark, store_root).cache()
+    results = reconcile_quality_store(spark, store_root, extra_checks).cache()
     results.show(truncate=False)
     status = 0 if C.all_passed(results) else 1
     results.unpersist()
@@ -250,19 +262,20 @@ def daily_quality_run_job(
     root: str,
     day: dt.date,
     run_timestamp: dt.datetime,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Land day D, validate it alone, publish, replace the quality tables, record the
     run and reconcile; returns one row with the run's counts and the check verdict.
 
     `root` holds landing/, store/ (the quality tables and run history) and the
     published results. Every step replaces its own output, so the job can be
-    restarted from the top after a stop at any step.
+    restarted from the top after a stop at any step, with the same `run_id`.
     """
     base = root.rstrip("/")
     landing.land_batch(raw_feed.where(F.col("batch_date") == F.lit(day)), f"{base}/landing", day)
     landed = apply_missing_tokens(landing.read_landed(spark, f"{base}/landing", day).select(*FEED_COLUMNS))
     store = f"{base}/store"
-    token = run_token(run_timestamp, day)
+    token = run_token(run_timestamp, day, run_id)
     stored = validate_and_store(spark, landed, f"{store}/staging/{token}")
     outputs = {
         "failed_records": read_table(spark, stored.log_path),
@@ -285,8 +298,8 @@ def daily_quality_run_job(
 
 
 def export_violations(spark: SparkSession, log: DataFrame, path: str) -> DataFrame:
-    """Write the violation log as headed CSV (replacing older output) and read it back typed."""
-    write_csv(log, path)
+    """Write the violation log as headed CSV in record and rule order (replacing older output) and read it back typed."""
+    write_csv(log.orderBy("row_number", "rule_id"), path)
     return read_typed_csv(spark, path, VIOLATION_LOG_SCHEMA)
 
 
@@ -308,10 +321,14 @@ def batch_valid_rows(records: DataFrame, rules: Sequence[Rule] | None = None) ->
     return records.transform(lambda df: V.flag_rows(df, scoped)).where(~V.any_failed(scoped))
 
 
-def latest_by_key(rows: DataFrame, key: str = "order_id", version: str = "batch_date") -> DataFrame:
-    """One row per key: the row with the greatest `version` (a merge of batches in date order)."""
-    payload = [c for c in rows.columns if c not in (key, version)]
-    winner = F.max_by(F.struct(*[F.col(c) for c in payload], F.col(version)), F.col(version))
+def latest_by_key(rows: DataFrame, key: str = "order_id", version: str = "batch_date", merge: str | None = None) -> DataFrame:
+    """One row per key: the row with the greatest `version` (a merge of batches in date order).
+
+    Of rows with the same version, the one with the greatest `merge` wins, if that column is named.
+    """
+    payload = [c for c in rows.columns if c not in (key, version, merge)]
+    order = F.struct(version, merge) if merge else F.col(version)
+    winner = F.max_by(F.struct(*[F.col(c) for c in payload], F.col(version)), order)
     return rows.groupBy(key).agg(winner.alias("w")).select(key, "w.*")
 
 
@@ -328,9 +345,10 @@ def merge_clean_batches(
     into the keyed target, newer batches replacing older rows.
 
     The target is kept as snapshots: merging writes snapshot n+1 from snapshot n
-    and the new batches, then records the merged days. Merging a day again
-    yields the same rows (a row only replaces one from the same or an older
-    day), so reruns in any order and restarts leave the target unchanged.
+    and the new batches, then adds a record of the merged days. Nothing written
+    earlier is changed, so after a stop at any step the last complete snapshot
+    still counts. A row only replaces one from the same or an older day. So
+    merging a day again changes nothing, unless its rows have been corrected.
     """
     root = target_root.rstrip("/")
     manifest_path = f"{root}/merged_days"
@@ -346,13 +364,13 @@ def merge_clean_batches(
         return read_table(spark, f"{root}/snapshot={current}") if current else spark.createDataFrame([], records.schema)
     batch = records.where(F.col("batch_date").isin(pending))
     fresh = batch_valid_rows(batch).where(F.col("order_id").isNotNull()).select(*CLEAN_ORDER_COLUMNS)
-    rows = fresh if not current else read_table(spark, f"{root}/snapshot={current}").unionByName(fresh)
-    merged_rows = latest_by_key(rows).select(*CLEAN_ORDER_COLUMNS)
+    rows = fresh.withColumn("merge", F.lit(1))
+    if current:
+        rows = rows.unionByName(read_table(spark, f"{root}/snapshot={current}").withColumn("merge", F.lit(0)))
+    merged_rows = latest_by_key(rows, merge="merge").select(*CLEAN_ORDER_COLUMNS)
     replace_table(merged_rows, f"{root}/snapshot={current + 1}")
-    days_done = sorted(done | set(pending))
-    manifest = spark.createDataFrame([(d, current + 1) for d in days_done], "batch_date DATE, snapshot INT")
-    replace_table(manifest, f"{manifest_path}_next")
-    replace_table(read_table(spark, f"{manifest_path}_next"), manifest_path)
+    manifest = spark.createDataFrame([(d, current + 1) for d in pending], "batch_date DATE, snapshot INT")
+    replace_table(manifest.coalesce(1), f"{manifest_path}/merge={current + 1}")
     return read_table(spark, f"{root}/snapshot={current + 1}")
 
 

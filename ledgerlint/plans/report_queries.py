@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +20,6 @@ from ledgerlint.plans.presets import FEED_TEXT_FIELDS, ORDER_FIELDS, VALID_STATU
 from ledgerlint.sources.feed import table_path
 from ledgerlint.sources.storage import shared_dir
 
-LOG = logging.getLogger("ledgerlint")
-
 # Run time stamped on a run record when the caller gives none: the day after
 # the cutoff, so that reruns over the same tables give identical outputs.
 REPORT_RUN_TIME = dt.datetime(2026, 9, 2, tzinfo=dt.timezone.utc)
@@ -72,7 +69,7 @@ def score_against_defect_key(spark: SparkSession, tables: str, report: bool = Tr
     """Expected against found violations per rule, with an overall verdict.
 
     With `report`, the numbers of missed defects and false alarms (duplicates
-    excluded) are counted and logged too; they do not change the verdict.
+    excluded) are counted and printed too; they do not change the verdict.
     """
     key = _table(spark, tables, "defect_key")
     log = _log(spark, tables)
@@ -81,7 +78,7 @@ def score_against_defect_key(spark: SparkSession, tables: str, report: bool = Tr
         # The log feeds both the report and the score; it is written once to the checkpoint folder.
         log = log.select("row_number", "rule_name").checkpoint()
         counts = S.mismatch_counts(key, log).first()
-        LOG.info("missed defects: %d, false alarms: %d", counts["missed_defects"], counts["false_alarms"])
+        print(f"missed defects: {counts['missed_defects']}, false alarms: {counts['false_alarms']}")
     return S.score_rules(spark, key, log, order_rules())
 
 

@@ -7,6 +7,10 @@ CSV is not lossless for tables that keep the two apart; the landing area
 therefore stores raw batches as Parquet. Nothing is trimmed on either side. Reading a file
 that may hold line breaks inside quotes needs `multiLine`, which reads each
 file in one task, so large exchanges should be written as many files.
+
+Fields are matched by the names in the header, whatever their order. A record
+with fewer fields than the header ends in nulls; one with more fails the read.
+All files read together must have the same header.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerlint.functions.tokens import MISSING_TOKENS, as_read
+from ledgerlint.sources.storage import shared_dir
 
 _WRITE_OPTIONS = {
     "header": "true",
@@ -37,7 +42,7 @@ _READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "mode": "FAILFAST",
+    "mode": "PERMISSIVE",
 }
 
 
@@ -46,6 +51,20 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
+def _read_by_header(spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = True) -> DataFrame:
+    """Every field as text under its name in the header: `columns` first, then the others."""
+    options = dict(_READ_OPTIONS, multiLine="true" if multi_line else "false")
+    header = spark.read.options(**options).csv(path).columns or list(columns)
+    missing = [c for c in columns if c not in header]
+    if missing:
+        raise ValueError(f"the header of {path} has no column {', '.join(missing)}")
+    schema = StructType([StructField(c, StringType()) for c in [*header, "_beyond_header"]])
+    df = spark.read.options(**options).schema(schema).csv(path)
+    too_long = F.raise_error(F.lit("a CSV record has more fields than the header"))
+    ordered = [*columns, *[c for c in header if c not in columns]]
+    return df.select(*[F.when(F.col("_beyond_header").isNull(), F.col(f"`{c}`")).otherwise(too_long).alias(c) for c in ordered], "_metadata")
+
+
 def read_typed_csv(
     spark: SparkSession, path: str, schema: str | StructType, rename: dict[str, str] | None = None
 ) -> DataFrame:
@@ -53,9 +72,9 @@ def read_typed_csv(
 
     `rename` maps column names of the file to the names wanted.
     """
-    df = spark.read.options(**_READ_OPTIONS).schema(schema).csv(path)
-    text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-    df = df.withColumns({c: F.when(F.col(c) != F.lit(""), F.col(c)) for c in text})
+    fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    df = _read_by_header(spark, path, [f.name for f in fields])
+    df = df.select(*[F.when(F.col(f.name) != F.lit(""), F.col(f.name)).cast(f.dataType).alias(f.name) for f in fields])
     return df.withColumnsRenamed(rename) if rename else df
 
 
@@ -65,10 +84,12 @@ def read_raw_csv(
     columns: Sequence[str],
     tokens: tuple[str, ...] = MISSING_TOKENS,
 ) -> DataFrame:
-    """Read a headed CSV with every field as text and missing-value tokens as null."""
-    schema = StructType([StructField(c, StringType(), True) for c in columns])
-    df = spark.read.options(**_READ_OPTIONS).schema(schema).csv(path)
-    return df.withColumns({c: as_read(F.col(c), tokens) for c in columns})
+    """Read a headed CSV with every field as text and missing-value tokens as null.
+
+    `columns` must be in the header; further columns of the file follow them.
+    """
+    df = _read_by_header(spark, path, columns).drop("_metadata")
+    return df.select(*[as_read(F.col(f"`{c}`"), tokens).alias(c) for c in df.columns])
 
 
 def read_raw_csv_numbered(
@@ -90,11 +111,11 @@ def read_raw_csv_numbered(
     offset within its file. Blank lines are skipped, so numbers stay dense.
     With `multi_line`, quoted line breaks are kept and each file is one split.
     """
-    schema = StructType([StructField(c, StringType(), True) for c in columns])
-    options = dict(_READ_OPTIONS, multiLine="true" if multi_line else "false")
-    raw = spark.read.options(**options).schema(schema).csv(path)
+    shared_dir(spark)
+    raw = _read_by_header(spark, path, columns, multi_line)
+    kept = [c for c in raw.columns if c not in ("_metadata", "row_number", "file_path")]
     tagged = raw.select(
-        *columns,
+        *[F.col(f"`{c}`") for c in kept],
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_id"),
@@ -105,6 +126,6 @@ def read_raw_csv_numbered(
     numbered = tagged.join(offsets, ["_file", "_split"]).select(
         (F.lit(start) + F.col("_off") + F.col("_id") - F.col("_first")).alias("row_number"),
         F.col("_file").alias("file_path"),
-        *[as_read(F.col(c), tokens).alias(c) for c in columns],
+        *[as_read(F.col(f"`{c}`"), tokens).alias(c) for c in kept],
     )
     return numbered

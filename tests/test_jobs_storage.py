@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from ledgerlint.operators import validation as V
 from ledgerlint.plans import jobs
 from ledgerlint.plans.presets import ORDER_FIELDS, order_rules
@@ -73,20 +76,22 @@ def test_quality_store_load_rerun_and_reconcile(spark):
     counts = {r["table_name"]: r["row_count"] for r in jobs.load_quality_tables_job(spark, records, store, RUN).collect()}
     assert counts == {"orders_raw": 4, "orders_clean": 2, "failed_records": 2, "validation_summary": 10, "validation_runs": 1}
     again = {r["table_name"]: r["row_count"] for r in jobs.load_quality_tables_job(spark, records, store, RUN).collect()}
-    assert again["validation_runs"] == 1
+    assert again["validation_runs"] == 2
     later = {r["table_name"]: r["row_count"] for r in jobs.load_quality_tables_job(spark, records, store, RUN + dt.timedelta(days=1)).collect()}
-    assert later["validation_runs"] == 2
+    assert later["validation_runs"] == 3
     checks = {r["check_name"]: r["result"] for r in jobs.reconcile_quality_store(spark, store).collect()}
     assert checks.pop("no_nulls_in_clean") == "FAIL"
     assert set(checks.values()) == {"PASS"} and len(checks) == 8
+    own = "SELECT 'four_raw' AS check_name, 4 AS expected, count(*) AS actual, if(count(*) = 4, 'PASS', 'FAIL') AS result FROM orders_raw"
+    assert jobs.reconcile_quality_store(spark, store, [own]).where("check_name = 'four_raw'").first()["result"] == "PASS"
     assert jobs.reconcile_job(spark, store) == 1
 
 
 def test_daily_run_restart_keeps_one_record_per_run(spark):
     root = new_work_dir(spark, "test-daily")
     raw = raw_rows(spark)
-    first = jobs.daily_quality_run_job(spark, raw, root, DAY, RUN).first()
-    again = jobs.daily_quality_run_job(spark, raw, root, DAY, RUN).first()
+    first = jobs.daily_quality_run_job(spark, raw, root, DAY, RUN, "a").first()
+    again = jobs.daily_quality_run_job(spark, raw, root, DAY, RUN, "a").first()
     assert first == again
     assert (first["total_records"], first["valid_records"], first["failed_records"]) == (10, 10, 0)
     assert first["checks_passed"] is True and first["data_quality_pct"] == 100.0
@@ -110,6 +115,9 @@ def test_merging_batches_is_idempotent_and_resumable(spark):
     assert final == {"ORD0000000001": ("Delivered", 4), "ORD0000000002": ("Shipped", 3)}
     rerun = {r["order_id"]: (r["status"], r["row_number"]) for r in jobs.merge_clean_batches(spark, records, target, [early]).collect()}
     assert rerun == final
+    corrected = records.withColumn("status", F.when(F.col("row_number") == 3, "Pending").otherwise(F.col("status")))
+    mended = {r["order_id"]: r["status"] for r in jobs.merge_clean_batches(spark, corrected, target, [early]).collect()}
+    assert mended == {"ORD0000000001": "Delivered", "ORD0000000002": "Pending"}
     one_pass = jobs.latest_by_key(jobs.batch_valid_rows(records).where("order_id IS NOT NULL").select(*jobs.CLEAN_ORDER_COLUMNS))
     assert {r["order_id"]: (r["status"], r["row_number"]) for r in one_pass.collect()} == final
 
@@ -124,6 +132,24 @@ def test_inventory_counts_every_file(spark):
     assert [(r["batch_date"], r["record_count"]) for r in feed_inventory] == [(DAY, len(AWKWARD) + 3)]
 
 
+def test_csv_fields_are_matched_by_name(spark):
+    from ledgerlint.sources.csv_files import read_raw_csv
+
+    def written(*lines):
+        path = new_work_dir(spark, "test-csv-header")
+        spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(path)
+        return path
+
+    path = written("customer_id,extra,order_id", "c1,x,o1", "c2", "NA,,o3")
+    back = read_raw_csv(spark, path, ["order_id", "customer_id"])
+    assert back.columns == ["order_id", "customer_id", "extra"]
+    assert [tuple(r) for r in back.collect()] == [("o1", "c1", "x"), (None, "c2", None), ("o3", None, None)]
+    with pytest.raises(ValueError, match="amount"):
+        read_raw_csv(spark, path, ["amount"])
+    with pytest.raises(Exception, match="more fields"):
+        read_raw_csv(spark, written("a,b", "1,2,3"), ["a"]).select("a").collect()
+
+
 def test_csv_records_are_numbered_by_position_across_splits(spark):
     from ledgerlint.sources.csv_files import read_raw_csv_numbered
     from ledgerlint.sources.storage import shared_dir
