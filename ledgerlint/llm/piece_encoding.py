@@ -9,7 +9,8 @@ exactly that. For a model of merge ranks it is the split with the least sum
 of ranks, which may differ from replaying the merges.
 
 No path crosses a word start, as no piece has a space mark after another
-character. So each distinct word is solved once per task and then looked up.
+character. So each distinct word is solved once and then looked up. The new words of
+some texts are composed and solved together, one character further at a time.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +34,13 @@ SPACE = "▁"
 FALLBACK_COST = 10.0
 #: Solved words that a task remembers before it starts afresh.
 REMEMBERED = 200_000
+#: Characters of the new words that are solved together; a longer word is solved alone.
+SOLVED_TOGETHER = 1 << 18
 
 
 @dataclass(frozen=True)
 class PieceModel:
-    """What the transducers are compiled from: rewriting rules, ids and costs of the pieces, ids of the 256 bytes, and the bytes of each id."""
+    """What the transducers are compiled from: rewriting rules for characters other than the space, ids and costs of the pieces, ids of the 256 bytes, and the bytes of each id."""
 
     rewrites: dict[str, str]
     costs: dict[str, tuple[int, float]]
@@ -46,7 +50,7 @@ class PieceModel:
 
 
 def read_model(path: str, rewrites: dict[str, str] | None = None) -> PieceModel:
-    """Pieces of a SentencePiece file with byte fallback. `rewrites` are the normaliser's rules for single characters."""
+    """Pieces of a SentencePiece file with byte fallback. `rewrites` are the normaliser's rules for single characters; spaces become space marks after them."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     costs, bytes_at, spelled = {}, [0] * 256, []
     for number in range(model.get_piece_size()):
@@ -62,23 +66,29 @@ def read_model(path: str, rewrites: dict[str, str] | None = None) -> PieceModel:
     if not all(bytes_at):
         raise ValueError("the model has no byte fallback")
     leading = model.id_to_piece(model.encode("a")[0]).startswith(SPACE)
-    return PieceModel({" ": SPACE, **(rewrites or {})}, costs, bytes_at, spelled, leading)
+    return PieceModel(rewrites or {}, costs, bytes_at, spelled, leading)
 
 
-class Transducer(dict):
-    """The compiled model. As a mapping it gives the ids (int32 bytes) of a normalised word, solved when first asked for."""
+class Transducer:
+    """The compiled model: arcs sorted by state and character, and for each state the piece that ends there with its cost. It remembers the ids (int32 bytes) of normalised words."""
 
     def __init__(self, model: PieceModel) -> None:
-        super().__init__()
         self.model = model
-        self.rewrite = str.maketrans(model.rewrites)
-        self.arcs: dict = {}
+        self.rewritten = re.compile(f"[{re.escape(''.join(model.rewrites))}]") if model.rewrites else None
+        arcs, finals = {}, {}
         for piece, final in model.costs.items():
-            state = self.arcs
+            state = 0
             for character in piece:
-                state = state.setdefault(character, {})
-            state[""] = final
-        self.fallback = max(cost for _, cost in model.costs.values()) + FALLBACK_COST
+                state = arcs.setdefault(state << 21 | ord(character), len(arcs) + 1)
+            finals[state] = final
+        self.arcs = np.array(sorted(arcs), np.int64)
+        self.targets = np.array([arcs[arc] for arc in self.arcs.tolist()])
+        self.pieces, self.costs = np.full(len(arcs) + 1, -1), np.zeros(len(arcs) + 1)
+        ends = list(finals)
+        self.pieces[ends], self.costs[ends] = zip(*finals.values())
+        self.fallback = self.costs[ends].max() + FALLBACK_COST
+        self.bytes_at = np.array(model.bytes_at)
+        self.solved: dict[str, bytes] = {}
         if any(SPACE in piece.lstrip(SPACE) for piece in model.costs):
             self.words = re.compile(r"(?s).+")
         else:
@@ -86,48 +96,95 @@ class Transducer(dict):
             apart = re.escape(alone)
             self.words = re.compile(f"{SPACE}*[^{SPACE}{apart}]+|{SPACE}+" + (f"|[{apart}]" if alone else ""))
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = found = np.array(self.shortest_path(word), np.int32).tobytes()
-        return found
-
-    def shortest_path(self, word: str) -> list[int]:
-        """Ids along the cheapest path; of equal paths, the one found first from the left."""
-        size = len(word)
-        cost, came = [0.0] + [float("inf")] * size, [(0, 0)] * (size + 1)
-        for start in range(size):
-            so_far, state, single = cost[start], self.arcs, False
-            for end in range(start, size):
-                state = state.get(word[end])
-                if state is None:
-                    break
-                final = state.get("")
-                if final:
-                    single = single or end == start
-                    if so_far + final[1] < cost[end + 1]:
-                        cost[end + 1], came[end + 1] = so_far + final[1], (start, final[0])
-            if not single and so_far + self.fallback < cost[start + 1]:
-                cost[start + 1], came[start + 1] = so_far + self.fallback, (start, -1)
-        ids, at = [], size
-        while at:
-            start, number = came[at]
-            ids += [number] if number >= 0 else [self.model.bytes_at[b] for b in reversed(word[start].encode())]
-            at = start
-        return ids[::-1]
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids of a text as int32 bytes; none for a null or empty text."""
-        if not text:
-            return b""
-        text = text.translate(self.rewrite)
-        return b"".join(map(self.__getitem__, self.words.findall(SPACE + text if self.model.leading_space else text)))
-
-
-def decode_ids(ids: list[int], model: PieceModel) -> str:
-    """The text that ids spell, without the space that encoding put in front."""
-    text = b"".join(map(model.spelled.__getitem__, ids))
-    return (text[1:] if model.leading_space and text[:1] == b" " else text).decode("utf-8", "replace")
+    def _lattice(self, characters: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Start, width, piece (-1: bytes) and cost of every arc of some words. `room` is the number of characters from each one to its word's end."""
+        live, state, width, found = np.arange(len(characters)), np.zeros(len(characters), np.int64), 0, []
+        single = np.zeros(len(characters), bool)
+        while len(live):
+            arc = state << 21 | characters[live + width]
+            at = np.minimum(np.searchsorted(self.arcs, arc), len(self.arcs) - 1)
+            known = self.arcs[at] == arc
+            live, state, width = live[known], self.targets[at[known]], width + 1
+            ends = self.pieces[state] >= 0
+            found.append((live[ends], np.full(ends.sum(), width), self.pieces[state[ends]], self.costs[state[ends]]))
+            if width == 1:
+                single[live[ends]] = True
+            longer = room[live] > width
+            live, state = live[longer], state[longer]
+        spelled = np.flatnonzero(~single)
+        found.append((spelled, np.ones_like(spelled), np.full(len(spelled), -1), np.full(len(spelled), self.fallback)))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def shortest_paths(self, words: list[str]) -> list[bytes]:
+        """Ids along the cheapest path through each word (none empty); of equal paths, the one whose last piece starts first."""
+        characters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        sizes = np.array([len(word) for word in words])
+        last = np.cumsum(sizes)
+        word = np.repeat(np.arange(len(words)), sizes)
+        starts, widths, pieces, costs = self._lattice(characters, last[word] - np.arange(len(characters)))
+        # Node i + w lies before character i of word w, so that each word has one node more than characters.
+        place = starts - (last - sizes)[word[starts]]
+        order = np.argsort(place, kind="stable")
+        sources, widths, pieces, costs = (starts + word[starts])[order], widths[order], pieces[order], costs[order]
+        first = last - sizes + np.arange(len(words))
+        nodes = len(characters) + len(words)
+        cost, came, piece = np.full(nodes, np.inf), np.zeros(nodes, np.int64), np.zeros(nodes, np.int64)
+        cost[first] = 0
+        steps = np.append(0, np.cumsum(np.bincount(place)))
+        for lo, hi in zip(steps[:-1].tolist(), steps[1:].tolist()):
+            # Arcs of one step that start in the same word end at different nodes.
+            source, target = sources[lo:hi], sources[lo:hi] + widths[lo:hi]
+            total = cost[source] + costs[lo:hi]
+            better = total < cost[target]
+            target = target[better]
+            cost[target], came[target], piece[target] = total[better], source[better], pieces[lo:hi][better]
+        on_path, is_first = np.zeros(nodes, bool), np.zeros(nodes, bool)
+        is_first[first] = True
+        at = last + np.arange(len(words))
+        while len(at):
+            on_path[at] = True
+            at = came[at]
+            at = at[~is_first[at]]
+        path = np.flatnonzero(on_path)
+        ids, owner = piece[path], np.searchsorted(first, path, "right") - 1
+        spelled = characters[path - owner - 1][ids < 0]
+        long = np.ones(len(ids), np.int64)
+        long[ids < 0] = 1 + (spelled > 0x7F) + (spelled > 0x7FF) + (spelled > 0xFFFF)
+        out = np.repeat(ids, long)
+        out[out < 0] = self.bytes_at[np.frombuffer(spelled.astype(np.uint32).tobytes().decode("utf-32-le").encode(), np.uint8)]
+        ends = np.cumsum(np.bincount(owner, long, len(words)).astype(np.int64)) * 4
+        data = out.astype(np.int32).tobytes()
+        return [data[lo:hi] for lo, hi in zip([0, *ends[:-1].tolist()], ends.tolist())]
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text as int32 bytes; none for a null or empty text."""
+        split = []
+        for text in texts:
+            if text and self.rewritten:
+                text = self.rewritten.sub(lambda found: self.model.rewrites[found[0]], text)
+            text = (text or "").replace(" ", SPACE)
+            split.append(self.words.findall(SPACE + text if text and self.model.leading_space else text))
+        if len(self.solved) >= REMEMBERED:
+            self.solved.clear()
+        new = list(set().union(*split).difference(self.solved))
+        for lo, hi in chunks(np.append(0, np.cumsum([len(word) for word in new])), SOLVED_TOGETHER):
+            self.solved.update(zip(new[lo:hi], self.shortest_paths(new[lo:hi])))
+        return [b"".join(map(self.solved.__getitem__, words)) for words in split]
+
+
+def decode_ids(ids: pa.Array, model: PieceModel, spelled: pa.Array) -> pa.Array:
+    """The text that each list of ids spells, without the space that encoding put in front. `spelled` holds the model's bytes of each id."""
+    ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)))
+    _, starts, data = spelled.take(ids.flatten()).buffers()
+    starts = np.frombuffer(starts, np.int64) if starts and starts.size else np.zeros(1, np.int64)
+    texts = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(starts[ends]), data or pa.py_buffer(b"")])
+    try:
+        texts = texts.cast(pa.string())
+    except pa.ArrowInvalid:  # ids that no text was encoded to
+        texts = pa.array([text.as_py().decode("utf-8", "replace") for text in texts], pa.string())
+    if model.leading_space:
+        texts = pc.if_else(pc.starts_with(texts, " "), pc.utf8_slice_codeunits(texts, 1), texts)
+    return pc.if_else(ids.is_valid(), texts, None)
 
 
 def _encoder(model, text_column: str, schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -138,7 +195,7 @@ def _encoder(model, text_column: str, schema: pa.Schema) -> Callable[[Iterator[p
             sizes = np.append(0, np.cumsum([len(t.as_buffer() or b"") if t.is_valid else 0 for t in texts]))
             for lo, hi in chunks(sizes):
                 part = batch.slice(lo, hi - lo)
-                found = [transducer.encode(t) for t in part.column(text_column).to_pylist()]
+                found = transducer.encode(part.column(text_column).to_pylist())
                 ends = np.append(0, np.cumsum([len(ids) // 4 for ids in found])).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
                 kept = [part.column(name) for name in schema.names[:-1]]
@@ -160,8 +217,10 @@ def decode_pieces(docs: DataFrame, model: PieceModel, ids_column: str = "piece_i
     held = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("string")
-    def decoded(ids: pa.Array) -> pa.Array:
-        return pa.array([row.as_py() if not row.is_valid else decode_ids(row.as_py(), held.value) for row in ids], pa.string())
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        spelled = pa.array(held.value.spelled, pa.large_binary())
+        for ids in batches:
+            yield decode_ids(ids, held.value, spelled)
 
     return docs.withColumn(text_column, decoded(F.col(ids_column)))
 

@@ -166,7 +166,28 @@ def test_pieces_are_the_cheapest_path_and_decode_exactly(odd_docs):
     for word in "the quick hested inonble ñandú x".split():
         best = unigram.nbest_encode_as_ids(word, 2)[0]
         cost = lambda ids: sum(unigram.get_score(k) for k in ids)
-        assert cost(np.frombuffer(transducer.encode(word), np.int32).tolist()) == cost(best)
+        assert cost(np.frombuffer(transducer.encode([word])[0], np.int32).tolist()) == cost(best)
+
+
+def test_paths_of_words_solved_together_equal_a_search_word_by_word():
+    # A made-up model: three letters, some longer pieces, the rest as bytes.
+    pieces = {"▁": 3.0, "a": 2.0, "b": 2.5, "é": 1.0, "▁a": 4.0, "ab": 3.5, "bab": 4.0, "aaaa": 5.0, "c": 9.0, "ca": 2.0}
+    model = piece_encoding.PieceModel({"A": "a"}, {p: (300 + k, cost) for k, (p, cost) in enumerate(pieces.items())}, list(range(256)), [], True)
+    transducer = piece_encoding.Transducer(model)
+
+    def cheapest(text):
+        best = [(0.0, [])]
+        for end in range(1, len(text) + 1):
+            ways = [(best[k][0] + pieces[text[k:end]], best[k][1] + [model.costs[text[k:end]][0]]) for k in range(end) if text[k:end] in pieces]
+            if text[end - 1] not in pieces:
+                ways.append((best[end - 1][0] + max(pieces.values()) + piece_encoding.FALLBACK_COST, best[end - 1][1] + list(text[end - 1].encode())))
+            best.append(min(ways, key=lambda way: way[0]))
+        return best[-1][1]
+
+    rng = np.random.default_rng(5)
+    texts = [None, "", " ", "a" * 3000, *("".join(rng.choice(list("aabbcAé \n😀߿z"), rng.integers(1, 30))) for _ in range(500))]
+    got = [np.frombuffer(ids, np.int32).tolist() for ids in transducer.encode(texts)]
+    assert got == [cheapest("▁" + t.replace("A", "a").replace(" ", "▁")) if t else [] for t in texts]
 
 
 def test_chat_text_round_trip_and_loss_mask(spark):
