@@ -2,9 +2,10 @@
 
 Two sets that overlap enough must share at least `need` shingles among the
 first ones of each, in any common order, if each side looks at `need - 1` more
-than the shortest safe prefix. Here rare shingles come first. Every document
-chooses its own `need`: a longer prefix brings more matches to count, but
-fewer pairs that reach the count and have to be compared in full.
+than the shortest safe prefix. Here rare shingles come first, as far as every
+document lists them. Every document chooses its own `need`: a longer prefix
+brings more matches to count, but fewer pairs that reach the count and have to
+be compared in full.
 
 Copies with equal sets are one class from the start. A first round compares
 each class only with its likeliest original. A second one does so again for
@@ -97,17 +98,17 @@ def _matches(classes: DataFrame, common: DataFrame, limit: int, percent: int) ->
     """Prefix shingles that at least two classes share: token, id, n, need and the shingle's place in the class's order.
 
     The order of shingles is: those below `limit` by how many classes have
-    them, then the others by value, then common ones. Shingles that only one
-    class has take up places in its prefix but are not returned. Nor are rows
-    that come too late in their class's order for any partner as large as the
-    smallest class with that shingle.
+    them, then common ones below `limit`, then all others by value. So the
+    shingles that a summary leaves out are the last ones of its class. Shingles
+    that only one class has take up places in its prefix but are not returned.
+    Nor are rows that come too late in their class's order for any partner as
+    large as the smallest class with that shingle.
     """
-    shared = F.col("tokens")
-    parts = classes.crossJoin(F.broadcast(common.agg(F.collect_set("token").alias("common")))).select(
-        "id", "n", F.array_except("low", "common").alias("tokens"), F.array_intersect("low", "common").alias("last")
+    below = F.filter("low", lambda token: token < limit)
+    parts = classes.crossJoin(F.broadcast(common.where(F.col("token") < limit).agg(F.collect_set("token").alias("common")))).select(
+        "id", "n", F.array_except(below, "common").alias("rare"), F.array_intersect(below, "common").alias("frequent"), F.filter("low", lambda token: token >= limit).alias("others")
     )
-    counted = F.filter(shared, lambda token: token < limit)
-    parts = parts.select("id", "n", F.size(counted).alias("counted"), F.concat(F.array_sort("tokens"), "last").alias("tokens"))
+    parts = parts.select("id", "n", F.size("rare").alias("counted"), F.concat("rare", F.array_sort("frequent"), F.array_sort("others")).alias("tokens"))
     longest = F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + MOST_NEEDED
     rows = parts.select("id", "n", "counted", F.posexplode(F.slice("tokens", 1, F.greatest("counted", longest))).alias("place", "token"))
     rows = rows.withColumn("classes", F.count("*").over(Window.partitionBy("token"))).where("classes > 1")

@@ -41,6 +41,21 @@ def test_a_frequent_text_is_found_by_small_summaries(spark):
     assert exact_dedup.drop_copies(docs, counters=8).count() == 2001
 
 
+def near_groups(rows, width, percent):
+    """Number of shingles and smallest linked id of each text, by comparing all pairs."""
+    sets = {}
+    for number, text in rows:
+        words = spaced(text)
+        sets[number] = {tuple(words[k : k + width]) for k in range(max(1, len(words) - width + 1))} if words else set()
+    group = {number: number for number in sets}
+    for a in sets:
+        for b in range(a):
+            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = {k: new if v == old else v for k, v in group.items()}
+    return {k: (len(sets[k]), group[k]) for k in sets}
+
+
 @pytest.mark.parametrize(("width", "percent"), [(5, 80), (3, 90)])
 def test_near_duplicates_match_brute_force(spark, width, percent):
     random = np.random.default_rng(width)
@@ -52,19 +67,21 @@ def test_near_duplicates_match_brute_force(spark, width, percent):
             copy[random.integers(0, len(words), random.integers(0, 4))] = random.integers(0, 9000)
             rows.append((len(rows), " ".join(f"w{w}" for w in copy)))
     rows += [(len(rows), "one two"), (len(rows) + 1, "ONE two"), (len(rows) + 2, None), (len(rows) + 3, "")]
-    sets = {}
-    for number, text in rows:
-        words = spaced(text)
-        sets[number] = {tuple(words[k : k + width]) for k in range(max(1, len(words) - width + 1))} if words else set()
-    group = {number: number for number in sets}
-    for a in sets:
-        for b in range(a):
-            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-                old, new = max(group[a], group[b]), min(group[a], group[b])
-                group = {k: new if v == old else v for k, v in group.items()}
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicate_groups(docs, width=width, percent=percent).collect()}
-    assert got == {k: (len(sets[k]), group[k]) for k in sets}
+    assert got == near_groups(rows, width, percent)
+
+
+def test_near_duplicates_of_short_texts_with_common_shingles(spark):
+    # Words in the order of their hashes: the common and the added ones come early, each family's own ones late.
+    words = [f"w{k}" for k in range(6000)]
+    words = [words[k] for k in np.argsort(np.concatenate(list(near_duplicates._sets(pa.array(words), 1))))]
+    rows = []
+    for family in range(110):
+        text = " ".join([*words[:4], *words[2000 + 14 * family : 2014 + 14 * family]])
+        rows += [(2 * family, text), (2 * family + 1, " ".join([text, *words[4 + 2 * family : 6 + 2 * family]]))]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), width=1, percent=90).collect()}
+    assert got == near_groups(rows, 1, 90)
 
 
 def test_leaked_passages(spark, odd_docs, no_docs):
