@@ -4,7 +4,7 @@ E-mail addresses, IP addresses, card and phone numbers have known forms. They
 are the seeds. The words that stand before seeds become patterns; a pattern is
 trusted by the share of identifier-like tokens after it that are known. Tokens
 after trusted patterns become known in turn, and the next round scores the
-patterns again. All of it is Spark SQL: texts are read once, and only the
+patterns again, until a round finds no new token. All of it is Spark SQL: texts are read once, and only the
 tokens that contain digits go into the graph of patterns and tokens.
 """
 
@@ -25,9 +25,6 @@ KINDS = ("email", "ip", "card", "phone")
 TOKEN = r"(?<![A-Za-z0-9._%+@-])[A-Za-z._%+@-]*+[0-9][A-Za-z0-9._%+@-]*+"
 DISCOVERED = "identifier"
 
-#: Patterns kept in each round, the best ones first; the broadcast table has at most as many rows.
-PATTERNS = 2000
-ROUNDS = 3
 #: Share of known tokens that makes a pattern, and mean pattern score that makes a token, trusted.
 TRUST = 0.8
 #: Unknown tokens that every pattern is charged with, so that rare patterns are not trusted.
@@ -86,33 +83,32 @@ def _pattern(text: Column, start: Column) -> Column:
     return F.lower(F.regexp_extract(near, r"(\S+)\s*$", 1))
 
 
-def _discover(rows: DataFrame, rounds: int) -> DataFrame:
-    """Tokens of no known form that trusted patterns lead to. `rows`: id, start, end, value, known, pattern."""
+def _discover(rows: DataFrame) -> DataFrame:
+    """Tokens of no known form that trusted patterns lead to. `rows`: id, start, end, value, known, pattern.
+
+    Scores never fall from one round to the next, so found tokens stay found.
+    """
     links = rows.where("pattern != ''").groupBy("pattern", "value").agg(F.count("*").alias("n"), F.max("known").alias("known")).checkpoint()
     scored = links.withColumn("score", F.col("known").cast("double"))
-    found = None
-    for _ in range(rounds):
-        trusted = (
-            scored.groupBy("pattern")
-            .agg((F.sum(F.col("n") * F.col("score")) / (F.sum("n") + PRIOR)).alias("trust"), F.sum("n").alias("uses"))
-            .where(F.col("trust") >= TRUST)
-            .orderBy(F.desc(F.col("trust") * F.log2("uses")), "pattern")
-            .limit(PATTERNS)
-            .select("pattern", "trust")
-        )
+    size, before = 0, -1
+    while size > before:
+        trusted = scored.groupBy("pattern").agg((F.sum(F.col("n") * F.col("score")) / (F.sum("n") + PRIOR)).alias("trust")).where(F.col("trust") >= TRUST)
+        # The key is computed anew, so both sides are shuffled for the join and the rows of a very common pattern can be split.
+        fresh = trusted.select(F.concat("pattern", F.lit("")).alias("_pattern"), "trust")
         found = (
-            links.join(F.broadcast(trusted), "pattern", "left")
+            links.join(fresh, F.col("pattern") == F.col("_pattern"), "left")
             .groupBy("value")
             .agg((F.sum(F.col("n") * F.coalesce("trust", F.lit(0.0))) / F.sum("n")).alias("reached"), F.max("known").alias("seed"))
             .where((F.col("reached") >= TRUST) & (F.col("seed") == 0))
             .select("value", "reached")
             .checkpoint()
         )
+        size, before = found.count(), size
         scored = links.join(found, "value", "left").withColumn("score", F.when(F.col("known") == 1, 1.0).otherwise(F.coalesce("reached", F.lit(0.0))))
     return rows.where("known = 0").join(found.select("value"), "value", "left_semi").select("id", "start", "end", "value")
 
 
-def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", rounds: int = ROUNDS) -> DataFrame:
+def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: its id, `known` spans and `discovered` spans, each (kind, start, end, value).
 
     Null and empty texts have no spans. A discovered span never overlaps a
@@ -133,7 +129,7 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
         .select("id", "span.*")
         .withColumn("known", (F.col("kind") != DISCOVERED).cast("int"))
     )
-    found = _discover(rows, rounds).groupBy("id").agg(F.array_sort(F.collect_set(F.struct("start", "end", "value"))).alias("more"))
+    found = _discover(rows).groupBy("id").agg(F.array_sort(F.collect_set(F.struct("start", "end", "value"))).alias("more"))
     plain = lambda column, kind: F.transform(column, lambda s: F.struct((kind if kind is not None else s["kind"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value")))
     return read.join(found, "id", "left").select(
         F.col("id").alias(id_column),

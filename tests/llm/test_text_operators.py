@@ -167,6 +167,17 @@ def test_personal_data_of_known_form_and_from_context(spark, no_docs):
     assert personal_data.find_personal_data(no_docs).count() == 0
 
 
+def test_identifiers_after_any_number_of_patterns_and_rounds(spark):
+    # Made-up addresses and identifiers. 2,100 words each stand before 14 addresses and one identifier.
+    texts = [f"key{k} user{n}@mail.example.com" for k in range(2100) for n in range(14)] + [f"key{k} zx-{k}-4477" for k in range(2100)]
+    # Each link stands before too few addresses for its identifier to be found before that of the last link is.
+    for k in range(6):
+        texts += [f"link{k} user{n}@mail.example.com" for n in range(118 if k else 200)] + [f"link{k} step-{k}-77"] * 20 + [f"link{k} step-{k - 1}-77"] * (k > 0)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.value for r in personal_data.find_personal_data(docs).select(F.explode("discovered.value").alias("value")).collect()}
+    assert found == {f"zx-{k}-4477" for k in range(2100)} | {f"step-{k}-77" for k in range(6)}
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of public tokenizers")
 def test_pieces_are_the_cheapest_path_and_decode_exactly(odd_docs):
     import sentencepiece
