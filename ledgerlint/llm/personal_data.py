@@ -24,6 +24,8 @@ KINDS = ("email", "ip", "card", "phone")
 #: A token that could be an identifier: no white space, at least one digit.
 TOKEN = r"(?<![A-Za-z0-9._%+@-])[A-Za-z._%+@-]*+[0-9][A-Za-z0-9._%+@-]*+"
 DISCOVERED = "identifier"
+#: Characters that a discovered identifier has at least. Shorter tokens are mostly plain numbers.
+MIN_LENGTH = 6
 
 #: Share of known tokens that makes a pattern, and mean pattern score that makes a token, trusted.
 TRUST = 0.8
@@ -83,10 +85,12 @@ def _pattern(text: Column, start: Column) -> Column:
     return F.lower(F.regexp_extract(near, r"(\S+)\s*$", 1))
 
 
-def _discover(rows: DataFrame) -> DataFrame:
+def _discover(rows: DataFrame, min_length: int) -> DataFrame:
     """Tokens of no known form that trusted patterns lead to. `rows`: id, start, end, value, known, pattern.
 
-    Scores never fall from one round to the next, so found tokens stay found.
+    Tokens of fewer than `min_length` characters are never found, but count
+    against the patterns before them. Scores never fall from one round to
+    the next, so found tokens stay found.
     """
     links = rows.where("pattern != ''").groupBy("pattern", "value").agg(F.count("*").alias("n"), F.max("known").alias("known")).checkpoint()
     scored = links.withColumn("score", F.col("known").cast("double"))
@@ -99,27 +103,27 @@ def _discover(rows: DataFrame) -> DataFrame:
             links.join(fresh, F.col("pattern") == F.col("_pattern"), "left")
             .groupBy("value")
             .agg((F.sum(F.col("n") * F.coalesce("trust", F.lit(0.0))) / F.sum("n")).alias("reached"), F.max("known").alias("seed"))
-            .where((F.col("reached") >= TRUST) & (F.col("seed") == 0))
+            .where((F.col("reached") >= TRUST) & (F.col("seed") == 0) & (F.length("value") >= min_length))
             .select("value", "reached")
             .checkpoint()
         )
         size, before = found.count(), size
         scored = links.join(found, "value", "left").withColumn("score", F.when(F.col("known") == 1, 1.0).otherwise(F.coalesce("reached", F.lit(0.0))))
-    return rows.where("known = 0").join(found.select("value"), "value", "left_semi").select("id", "start", "end", "value")
+    return rows.where((F.col("known") == 0) & (F.length("value") >= min_length)).join(found.select("value"), "value", "left_semi").select("id", "start", "end", "value")
 
 
-def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_length: int = MIN_LENGTH) -> DataFrame:
     """One row per document: its id, `known` spans and `discovered` spans, each (kind, start, end, value).
 
     Null and empty texts have no spans. A discovered span never overlaps a
-    known one. Ids should be unique and not null: rows that share an id share
+    known one and has at least `min_length` characters. Ids should be unique and not null: rows that share an id share
     their discoveries, and a null id has none.
     """
     shared_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_column), F.lit(""))
     read = docs.select(F.col(id_column).alias("id"), text.alias("text"), known_spans(text).alias("known"))
     tokens = F.when(F.col("text").rlike("[0-9]"), find_all(F.col("text"), TOKEN, DISCOVERED)).otherwise(F.array().cast(f"array<{_SPAN}>"))
-    read = read.withColumn("tokens", F.filter(tokens, lambda t: F.length(t["value"]) >= 6))
+    read = read.withColumn("tokens", tokens)
     with_pattern = lambda column: F.transform(F.col(column), lambda s: s.withField("pattern", _pattern(F.col("text"), s["start"])))
     read = read.select("id", with_pattern("known").alias("known"), with_pattern("tokens").alias("tokens")).checkpoint()
     free = F.filter("tokens", lambda t: ~F.exists("known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
@@ -129,7 +133,7 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
         .select("id", "span.*")
         .withColumn("known", (F.col("kind") != DISCOVERED).cast("int"))
     )
-    found = _discover(rows).groupBy("id").agg(F.array_sort(F.collect_set(F.struct("start", "end", "value"))).alias("more"))
+    found = _discover(rows, min_length).groupBy("id").agg(F.array_sort(F.collect_set(F.struct("start", "end", "value"))).alias("more"))
     plain = lambda column, kind: F.transform(column, lambda s: F.struct((kind if kind is not None else s["kind"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value")))
     return read.join(found, "id", "left").select(
         F.col("id").alias(id_column),

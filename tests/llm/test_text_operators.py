@@ -178,6 +178,14 @@ def test_identifiers_after_any_number_of_patterns_and_rounds(spark):
     assert found == {f"zx-{k}-4477" for k in range(2100)} | {f"step-{k}-77" for k in range(6)}
 
 
+def test_short_tokens_count_against_patterns_and_are_found_on_request(spark):
+    # Made-up addresses and identifiers.
+    texts = [f"{word} user{k}@mail.example.com" for k in range(40) for word in ("badge", "about")] + [f"about {k}" for k in range(40)] + ["badge AB123", "badge AB-123-X", "about CD-456-Y"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = lambda **more: {r.value for r in personal_data.find_personal_data(docs, **more).select(F.explode("discovered.value").alias("value")).collect()}
+    assert found() == {"AB-123-X"} and found(min_length=5) == {"AB123", "AB-123-X"}
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of public tokenizers")
 def test_pieces_are_the_cheapest_path_and_decode_exactly(odd_docs):
     import sentencepiece
