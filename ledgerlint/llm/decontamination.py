@@ -17,10 +17,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlint.llm.words import ALPHANUMERIC, Words, chunks, find_words, shingle_hashes, utf8
+from ledgerlint.sources.storage import shared_dir
 
 #: Consecutive item words that count as leaked.
 WIDTH = 10
@@ -180,12 +182,15 @@ def find_leaks(
     texts have no words; an empty item table gives no hits. Items with equal
     ids count as one, a null id counts as ''. Document ids should be unique.
     """
-    rows, kind = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), dict(docs.dtypes)[id_column]
     context = docs.sparkSession.sparkContext
-    found = [
-        rows.mapInArrow(_reader(context.broadcast(block)), f"id {kind}, n_words long, hits array<long>, items array<string>")
-        for block in item_blocks(items, item_id, item_text, width, block_words)
-    ]
+    blocks = [context.broadcast(block) for block in item_blocks(items, item_id, item_text, width, block_words)]
+    return _merged_leaks(docs, blocks, id_column, text_column)
+
+
+def _merged_leaks(docs: DataFrame, blocks: list[Broadcast], id_column: str, text_column: str) -> DataFrame:
+    """The result of `find_leaks` for items in the given blocks."""
+    rows, kind = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), dict(docs.dtypes)[id_column]
+    found = [rows.mapInArrow(_reader(block), f"id {kind}, n_words long, hits array<long>, items array<string>") for block in blocks]
     if len(found) > 1:
         merged = {c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("hits", "items")}
         found = [reduce(DataFrame.unionByName, found).groupBy("id").agg(F.max("n_words").alias("n_words"), *merged.values())]
@@ -218,16 +223,35 @@ def _without(raw: bytes, words: Words, text: int, hit: list[int]) -> str:
     return b"".join([*pieces, raw[at:]]).decode()
 
 
+def _cut(texts: pa.Array, hits: pa.Array) -> pa.Array:
+    """Texts without the words of the given numbers; null where there are none."""
+    out = []
+    for text, hit in zip(texts.to_pylist(), hits.to_pylist(), strict=True):
+        out.append(_without(text.encode(), find_words(*utf8(pa.array([text])), ALPHANUMERIC), 0, hit) if hit else None)
+    return pa.array(out, pa.string())
+
+
 def remove_leaks(
     docs: DataFrame, items: DataFrame, text_column: str = "text", item_id: str = "item_id", item_text: str = "text", width: int = WIDTH, max_coverage: float = MAX_COVERAGE, block_words: int = BLOCK_WORDS
 ) -> DataFrame:
     """The documents without leaked passages; those with more than `max_coverage` of their words leaked go.
 
-    All other rows and columns stay as they are, null and empty texts too.
+    All other rows and columns stay as they are, null and empty texts too. With
+    several blocks of items, the rows are written to a checkpoint, so that the
+    leaks of all blocks are found in the original texts and removed at once.
     """
-    for block in item_blocks(items, item_id, item_text, width, block_words):
-        docs = docs.mapInArrow(_cleaner(docs.sparkSession.sparkContext.broadcast(block), text_column, max_coverage), docs.schema)
-    return docs
+    context = docs.sparkSession.sparkContext
+    blocks = [context.broadcast(block) for block in item_blocks(items, item_id, item_text, width, block_words)]
+    if len(blocks) == 1:
+        return docs.mapInArrow(_cleaner(blocks[0], text_column, max_coverage), docs.schema)
+    shared_dir(docs.sparkSession)
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    leaks = _merged_leaks(numbered, blocks, "_row", text_column).where(F.size("hits") > 0)
+    found = leaks.select("_row", F.col("hits").alias("_hits"), (F.size("hits") <= max_coverage * F.col("n_words")).alias("_kept"))
+    text, leaked = F.col(f"`{text_column}`"), F.col("_hits").isNotNull()
+    clean = F.when(leaked, F.arrow_udf(_cut, "string")(F.when(leaked, text), F.col("_hits"))).otherwise(text).alias(text_column)
+    rows = numbered.join(found, "_row", "left").where(F.coalesce("_kept", F.lit(True)))
+    return rows.select(*[clean if c == text_column else F.col(f"`{c}`") for c in docs.columns])
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

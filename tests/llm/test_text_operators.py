@@ -95,6 +95,18 @@ def test_leaked_passages(spark, odd_docs, no_docs):
     assert decontamination.find_leaks(no_docs, items).count() == 0 and decontamination.remove_leaks(odd_docs, items.limit(0)).count() == 9
 
 
+def test_leaks_of_several_item_blocks_are_removed_at_once(spark):
+    words = [f"w{k}" for k in range(100)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:12] + words[40:])), (3, None), (3, "")], "doc_id long, text string")
+    overlapping = spark.createDataFrame([(1, " ".join(words[:12])), (2, " ".join(words[7:20]))], "item_id long, text string")
+    halves = spark.createDataFrame([(1, " ".join(words[:30])), (2, " ".join(words[60:90]))], "item_id long, text string")
+    for block_words in (1 << 17, 5):
+        clean = decontamination.remove_leaks(docs, overlapping, block_words=block_words)
+        assert clean.schema == docs.schema
+        assert {(r.doc_id, r.text) for r in clean.collect()} == {(1, " " + " ".join(words[20:])), (2, " " + " ".join(words[40:])), (3, None), (3, "")}
+        assert {(r.doc_id, r.text is None) for r in decontamination.remove_leaks(docs, halves, block_words=block_words).collect()} == {(3, True), (3, False)}
+
+
 def test_language_model_words_match_counts_in_any_blocks(odd_docs, no_docs):
     held_out = F.col("doc_id") == 3
     runs = [{r.doc_id: r for r in ngram_scores.score_texts(odd_docs, held_out, block_bytes=size).collect()} for size in (10**7, 40000)]
