@@ -17,17 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlint.llm.samples import bounded_sample, fold
+from ledgerlint.llm.samples import fold, sample_per_group
 from ledgerlint.llm.words import Words, chunks, find_words, utf8
 
-#: Labelled texts that the letter statistics come from, at most.
-SAMPLE = 8000
+#: Labelled texts of each language that the letter statistics come from: all of a rarer language, about as many of others.
+SAMPLE_PER_LANGUAGE = 2000
 #: Hashed groups of three bytes.
 GROUPS = 1 << 16
 #: Log-likelihood that a change of language costs.
 SWITCH = 12.0
-#: Bytes of text whose words are labelled together.
-TOGETHER = 1 << 24
+#: Bytes of text whose words are labelled together, times languages.
+TOGETHER = 1 << 26
 UNKNOWN = "und"
 
 LETTERS = np.zeros(256, bool)
@@ -92,11 +92,12 @@ def _count(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.R
     yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()]), pa.array([scripts.tobytes()])], ["counts", "scripts"])
 
 
-def fit_languages(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", limit: int = SAMPLE) -> LanguageModel:
-    """Letter statistics of at most `limit` texts whose language is given."""
+def fit_languages(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
+    """Letter statistics of every language that is given for any text, from about `per_language` texts each, or all if there are fewer."""
     rows = labelled.where(F.col(language_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("lang"))
-    sample = rows.join(F.broadcast(bounded_sample(rows, "id", limit)), "id", "left_semi").select("text", "lang")
-    names = sorted(row["lang"] for row in sample.select("lang").distinct().collect())
+    sizes = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
+    names = sorted(sizes)
+    sample = sample_per_group(rows, "lang", sizes, per_language).select("text", "lang")
     found = sample.repartition(1).mapInArrow(lambda batches: _count(batches, names), "counts binary, scripts binary").collect()
     counts = np.frombuffer(found[0]["counts"]).reshape(len(names), GROUPS) if found and names else np.zeros((0, GROUPS))
     scripts = np.frombuffer(found[0]["scripts"]).reshape(len(names), -1) if found and names else np.zeros((0, len(SCRIPT_RANGES) + 1))
@@ -124,19 +125,19 @@ def best_labels(scores: np.ndarray, first: np.ndarray, switch: float = SWITCH) -
     begin, sizes = first[:-1][order], sizes[order]
     steps = int(sizes[0]) if len(sizes) else 0
     active = np.searchsorted(-sizes, -np.arange(steps), "left")
-    came = np.empty(scores.shape, np.int8)
+    came = np.empty(scores.shape, np.int16)
     totals = np.zeros((len(sizes), scores.shape[1]), np.float32)
-    own = np.arange(scores.shape[1], dtype=np.int8)
+    own = np.arange(scores.shape[1], dtype=np.int16)
     for step in range(steps):
         now = totals[: active[step]]
-        best = now.argmax(axis=1).astype(np.int8)
+        best = now.argmax(axis=1).astype(np.int16)
         moved = now.max(axis=1, keepdims=True) - np.float32(switch)
         at = begin[: active[step]] + step
         came[at] = np.where(now >= moved, own, best[:, None])
         now = np.maximum(now, moved) + scores[at]
         totals[: active[step]] = now - now.max(axis=1, keepdims=True)
-    labels = np.zeros(len(scores), np.int8)
-    here = totals.argmax(axis=1).astype(np.int8)
+    labels = np.zeros(len(scores), np.int16)
+    here = totals.argmax(axis=1).astype(np.int16)
     for step in range(steps - 1, -1, -1):
         at = begin[: active[step]] + step
         labels[at] = here[: active[step]]
@@ -148,7 +149,7 @@ def label_texts(texts: pa.Array, model: LanguageModel, switch: float = SWITCH) -
     """Main language, its share of the letters, and the spans (code points) of each text."""
     data, offsets = utf8(texts)
     out: list[tuple[str, float, list[dict]]] = []
-    for lo, hi in chunks(offsets, TOGETHER):
+    for lo, hi in chunks(offsets, TOGETHER // max(1, len(model.names))):
         scores, firsts, places, sizes = [], [np.zeros(1, np.int64)], [], []
         for a, b in chunks(offsets[lo : hi + 1]):
             words = find_words(data[offsets[lo + a] : offsets[lo + b]], offsets[lo + a : lo + b + 1] - offsets[lo + a], LETTERS)

@@ -14,3 +14,16 @@ def fold(id_column: Column, folds: int) -> Column:
 def bounded_sample(rows: DataFrame, id_column: str, limit: int) -> DataFrame:
     """Ids of at most `limit` rows, the same ones whatever the partitioning."""
     return rows.select(id_column).where(F.col(id_column).isNotNull()).orderBy(F.xxhash64(id_column), id_column).limit(limit)
+
+
+def sample_per_group(rows: DataFrame, group: str, sizes: dict[str, int], limit: int) -> DataFrame:
+    """All rows of groups with at most `limit` rows, and about `limit` of each larger one, the same whatever the partitioning.
+
+    `sizes` has the number of rows of every group. Rows are chosen by a hash of all their columns.
+    """
+    large = {name: limit / size for name, size in sizes.items() if size > limit}
+    if not large:
+        return rows
+    shares = F.create_map(*[F.lit(x) for pair in large.items() for x in pair])
+    place = F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 40)) / float(1 << 40)
+    return rows.where(place < F.coalesce(shares[F.col(group)], F.lit(1.0)))

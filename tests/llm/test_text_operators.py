@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import os
 import re
@@ -143,9 +144,18 @@ def test_languages_of_mixed_text(spark, odd_docs, no_docs):
     assert language_id.identify(no_docs, language_id.fit_languages(labelled.limit(0))).count() == 0
 
 
-def test_viterbi_matches_trying_all_labels():
-    import itertools
+def test_rare_languages_and_more_than_128_are_learned(spark):
+    # Made-up languages: each has its own three letters; only the first is frequent.
+    letters = "abcdefghijkl"
+    own = ["".join(x) for x in itertools.combinations(letters, 3)][:150]
+    rows = [(k, f"{own[0]} " * 400, "x000") for k in range(3000)] + [(3000 + k, f"{word} " * 400, f"x{k:03}") for k, word in enumerate(own) if k]
+    model = language_id.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), per_language=20)
+    assert model.names == [f"x{k:03}" for k in range(150)]
+    found = language_id.label_texts(pa.array([f"{word} " * 8 for word in own]), model)
+    assert [name for name, _, _ in found] == model.names
+
 
+def test_viterbi_matches_trying_all_labels():
     random = np.random.default_rng(1)
     scores, first = random.normal(0, 2, (13, 3)).astype(np.float32), np.array([0, 6, 6, 13])
     labels = language_id.best_labels(scores, first, 1.5)
