@@ -30,8 +30,8 @@ from ledgerlint.llm.words import SPACED, chunks, find_words, mix, utf8
 ORDER = 3
 #: Bytes of text in a block, on average.
 BLOCK_BYTES = 6_000_000
-#: Bits of the keys under which blocks and shards exchange words and longer n-grams.
-WORD_BITS, NGRAM_BITS = 62, 40
+#: Bits of the keys under which blocks and shards exchange words, and the fewest bits for longer n-grams.
+WORD_BITS, LEAST_BITS = 62, 40
 #: Share of a context's probability that goes to the shorter context: OPEN * count ** -FADE.
 OPEN, FADE = 0.95, 0.05
 #: Steps per unit of log10 in stored probabilities.
@@ -39,6 +39,17 @@ STEPS = 4000
 END = np.uint64(0x5851F42D4C957F2D)
 
 
+def ngram_bits(size: int) -> int:
+    """Bits of the keys of longer n-grams for `size` bytes of text.
+
+    A text has no more n-grams than bytes. So an unseen n-gram takes on the count
+    of another in less than one of 65,536 cases, up to 70 TB of text. Beyond
+    that, keys have 62 bits and the share grows with the text: 1 in 46,000 at
+    100 TB.
+    """
+    return min(WORD_BITS, max(LEAST_BITS, 16 + size.bit_length()))
+
+
 class EliasFano:
     """A rising sequence of integers below `limit`: low bytes as they are, the rest as gaps in unary."""
 
@@ -161,8 +172,8 @@ class Tokens:
         rank[order] = np.arange(len(order))
         self.words = rank[numbers]
 
-    def ngrams(self) -> list[Grams]:
-        """The distinct n-grams of every length."""
+    def ngrams(self, bits: int) -> list[Grams]:
+        """The distinct n-grams of every length; keys of those longer than a word have `bits` bits."""
         size, hashes, numbers = len(self.vocabulary), self.vocabulary, self.words
         sample = np.zeros(size, np.int64)
         sample[numbers] = np.arange(len(numbers))
@@ -179,21 +190,17 @@ class Tokens:
             numbers = np.full(len(self.words), -1)
             numbers[ends[order]] = np.cumsum(new) - 1
             counts = learned[np.append(starts[1:], len(codes))[: len(starts)]] - learned[starts]
-            out.append(Grams(contexts, words, counts, hashes >> np.uint64(64 - NGRAM_BITS), numbers, ends[order[starts]]))
+            out.append(Grams(contexts, words, counts, hashes >> np.uint64(64 - bits), numbers, ends[order[starts]]))
         return out
 
 
-def _bits(length: int) -> int:
-    return WORD_BITS if length == 1 else NGRAM_BITS
-
-
-def _listed(key: tuple, table: pa.Table, shards: int) -> pa.Table:
+def _listed(key: tuple, table: pa.Table, shards: int, bits: int) -> pa.Table:
     """A block's distinct keys and counts, one row per shard and length; a shard covers a range of keys."""
     rows = []
-    for length, grams in enumerate(Tokens(table["text"], ~table["held_out"].to_numpy()).ngrams(), 1):
+    for length, grams in enumerate(Tokens(table["text"], ~table["held_out"].to_numpy()).ngrams(bits), 1):
         order = np.argsort(grams.keys)
         keys, counts = grams.keys[order], grams.counts[order]
-        step = -(-(1 << _bits(length)) // shards)
+        step = -(-(1 << (WORD_BITS if length == 1 else bits)) // shards)
         cuts = np.searchsorted(keys, np.arange(shards + 1, dtype=np.uint64) * np.uint64(step))
         for shard in range(shards):
             part = slice(cuts[shard], cuts[shard + 1])
@@ -270,13 +277,13 @@ def text_scores(tokens: Tokens, ngrams: list[Grams], levels: list[Level]) -> np.
     return np.bincount(tokens.text, -score / STEPS, len(tokens.sizes))
 
 
-def _scored(docs: pa.Table, answers: pa.Table) -> pa.Table:
+def _scored(docs: pa.Table, answers: pa.Table, bits: int) -> pa.Table:
     tokens = Tokens(docs["text"], ~docs["held_out"].to_numpy())
     answers = answers.sort_by("shard")
     length = answers["length"].to_numpy()
     totals = [np.concatenate([unpack_counts(raw.as_py()) for raw in answers["totals"].filter(pa.array(length == n))]) for n in range(1, ORDER + 1)]
     n_tokens, n_types = (int(answers[name].to_numpy()[length == 1].sum()) for name in ("tokens", "types"))
-    ngrams, counts = tokens.ngrams(), totals[0][tokens.words]
+    ngrams, counts = tokens.ngrams(bits), totals[0][tokens.words]
     base = np.bincount(tokens.text, np.log10((counts + 0.5) / (n_tokens + 0.5 * (n_types + 1))), docs.num_rows)
     known = np.bincount(tokens.text, counts > 0, docs.num_rows).astype(np.int64)
     scores = text_scores(tokens, ngrams, build_trie(ngrams, totals, n_tokens, n_types))
@@ -294,15 +301,15 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    blocks = 1 + size // block_bytes
+    blocks, bits = 1 + size // block_bytes, ngram_bits(size)
     dealt = docs.select(
         F.col(id_column).alias("id"), text.alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.pmod(F.xxhash64(id_column, F.length(text)), F.lit(blocks)).cast("int").alias("block")
     )
-    listed = dealt.groupBy("block").applyInArrow(lambda key, table: _listed(key, table, blocks), "shard int, block int, length int, keys binary, counts binary")
+    listed = dealt.groupBy("block").applyInArrow(lambda key, table: _listed(key, table, blocks, bits), "shard int, block int, length int, keys binary, counts binary")
     totals = listed.groupBy("shard").applyInArrow(_totals, "block int, shard int, length int, totals binary, tokens long, types long")
     kind = dict(docs.dtypes)[id_column]
     scored = dealt.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
-        _scored, f"id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+        lambda docs, answers: _scored(docs, answers, bits), f"id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
     return scored.withColumnRenamed("id", id_column)
 

@@ -123,6 +123,14 @@ def test_language_model_words_match_counts_in_any_blocks(odd_docs, no_docs):
     assert ngram_scores.score_texts(no_docs, held_out).count() == 0
 
 
+def test_keys_of_ngrams_grow_with_the_text():
+    for size in (0, 10**9, 3 * 10**10, 7 * 10**13):
+        bits = ngram_scores.ngram_bits(size)
+        assert 1 << bits >= size << 16 and bits <= 62
+        tokens = ngram_scores.Tokens(pa.array([" ".join(f"w{k}" for k in range(1000))]), np.array([True]))
+        assert all(int(grams.keys.max()).bit_length() == bits for grams in tokens.ngrams(bits)[1:])
+
+
 def test_elias_fano_round_trip():
     for size, limit in ((0, 10), (1, 1 << 62), (5000, 1 << 40), (300, 300)):
         values = np.sort(np.random.default_rng(size).integers(0, limit, size).astype(np.uint64))
