@@ -132,7 +132,9 @@ def plan_mixture(
     targets = _targets(sources, share, most).checkpoint()
 
     def of_source(rows: DataFrame, figures: DataFrame) -> DataFrame:
-        return rows.join(figures.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+        # The key of the figures is computed anew. So both sides are shuffled, and Spark can split the rows of a large source.
+        fresh = figures.withColumn("_source", F.concat("source", F.lit(""))).drop("source")
+        return rows.join(fresh, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
 
     rows = of_source(dealt, targets.select("source", "source_size", "target"))
     large = F.col("size") * LARGE_SHARE > F.col("source_size")
