@@ -8,7 +8,8 @@ Every check is a single map-side-combined aggregate; none collects data.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,9 +21,9 @@ CHECK_COLUMNS = ("check_name", "expected", "actual", "result")
 CHECK_SCHEMA = "check_name STRING, expected DOUBLE, actual DOUBLE, result STRING"
 
 
-def _verdict(name: str, frame: DataFrame, expected: Column, actual: Column, passed: Column) -> DataFrame:
+def _verdict(name: str | Column, frame: DataFrame, expected: Column, actual: Column, passed: Column) -> DataFrame:
     return frame.select(
-        F.lit(name).alias("check_name"),
+        (F.lit(name) if isinstance(name, str) else name).alias("check_name"),
         expected.cast("double").alias("expected"),
         actual.cast("double").alias("actual"),
         F.when(F.coalesce(passed, F.lit(False)), F.lit("PASS")).otherwise(F.lit("FAIL")).alias("result"),
@@ -35,10 +36,11 @@ def offender_check(name: str, offenders: DataFrame) -> DataFrame:
     return _verdict(name, counted, F.lit(0), F.col("n"), F.col("n") == 0)
 
 
-def offender_count_check(name: str, df: DataFrame, offends: Column) -> DataFrame:
-    """A check counting the rows of `df` for which `offends` is true."""
-    counted = df.agg(F.count_if(F.coalesce(offends, F.lit(False))).alias("n"))
-    return _verdict(name, counted, F.lit(0), F.col("n"), F.col("n") == 0)
+def row_checks(df: DataFrame, offends: Mapping[str, Column]) -> DataFrame:
+    """A check for each name, counting the rows for which its condition is true. One pass over `df` serves them all."""
+    counts = df.agg(*[F.count_if(F.coalesce(condition, F.lit(False))).alias(name) for name, condition in offends.items()])
+    rows = counts.select(F.inline(F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(f"`{name}`").alias("n")) for name in offends])))
+    return _verdict(F.col("check_name"), rows, F.lit(0), F.col("n"), F.col("n") == 0)
 
 
 def check_counts(
@@ -97,7 +99,7 @@ def check_summary(
     """
     counts = failed.groupBy("rule_name").agg(F.count(F.lit(1)).alias("log_rows"))
     joined = summary.join(counts, "rule_name", "left")
-    return offender_count_check(name, joined, F.col("failed_count") != F.coalesce(F.col("log_rows"), F.lit(0)))
+    return row_checks(joined, {name: F.col("failed_count") != F.coalesce(F.col("log_rows"), F.lit(0))})
 
 
 def check_unique(df: DataFrame, keys: Sequence[str], name: str = "no_duplicate_ids_in_clean") -> DataFrame:
@@ -106,28 +108,50 @@ def check_unique(df: DataFrame, keys: Sequence[str], name: str = "no_duplicate_i
     return offender_check(name, repeated)
 
 
+def any_null(columns: Sequence[str]) -> Column:
+    """A null in any of the columns."""
+    return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
+
+
+def outside_domain(column: str, values: Sequence[str]) -> Column:
+    """The value is present and not one of `values` (byte for byte)."""
+    c = F.col(column)
+    return c.isNotNull() & ~c.isin(list(values))
+
+
 def check_not_null(df: DataFrame, columns: Sequence[str], name: str = "no_nulls_in_clean") -> DataFrame:
     """Rows with a null in any of `columns` (rows, not cells)."""
-    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
-    return offender_count_check(name, df, any_null)
+    return row_checks(df, {name: any_null(columns)})
 
 
 def check_positive(df: DataFrame, value: Column, name: str = "no_non_positive_amounts_in_clean") -> DataFrame:
     """Rows whose value is at most 0; a null value is ignored."""
-    return offender_count_check(name, df, value <= F.lit(0))
+    return row_checks(df, {name: value <= F.lit(0)})
 
 
-def check_not_after(df: DataFrame, value: Column, as_of, name: str = "no_future_dates_in_clean") -> DataFrame:
+def check_not_after(df: DataFrame, value: Column, as_of: dt.date, name: str = "no_future_dates_in_clean") -> DataFrame:
     """Rows whose date is strictly after `as_of`; a null date is ignored."""
-    return offender_count_check(name, df, value > F.lit(as_of))
+    return row_checks(df, {name: value > F.lit(as_of)})
 
 
 def check_domain(
     df: DataFrame, column: str, values: Sequence[str], name: str = "only_valid_statuses_in_clean"
 ) -> DataFrame:
     """Rows whose value is present and not one of `values` (byte for byte)."""
-    c = F.col(column)
-    return offender_count_check(name, df, c.isNotNull() & ~c.isin(list(values)))
+    return row_checks(df, {name: outside_domain(column, values)})
+
+
+def check_clean_rows(df: DataFrame, columns: Sequence[str], amount: Column, date: Column, as_of: dt.date, status: str, statuses: Sequence[str]) -> DataFrame:
+    """The four checks that look at one row at a time, in one pass: nulls, amounts, dates and statuses."""
+    return row_checks(
+        df,
+        {
+            "no_nulls_in_clean": any_null(columns),
+            "no_non_positive_amounts_in_clean": amount <= F.lit(0),
+            "no_future_dates_in_clean": date > F.lit(as_of),
+            "only_valid_statuses_in_clean": outside_domain(status, statuses),
+        },
+    )
 
 
 def check_references(
@@ -138,14 +162,10 @@ def check_references(
     return offender_check(name, child.select(key).join(parent_keys, key, "left_anti"))
 
 
-def run_checks(spark: SparkSession, checks: Sequence[DataFrame | str]) -> DataFrame:
-    """All checks as one frame, including user-written SQL returning the four columns.
-
-    Nothing stops at a failing check: every row comes back.
-    """
+def run_checks(spark: SparkSession, checks: Sequence[DataFrame]) -> DataFrame:
+    """All checks as one frame. Nothing stops at a failing check: every row comes back."""
     frames = []
-    for check in checks:
-        frame = spark.sql(check) if isinstance(check, str) else check
+    for frame in checks:
         frames.append(
             frame.select(
                 F.col("check_name").cast("string"),
@@ -160,8 +180,8 @@ def run_checks(spark: SparkSession, checks: Sequence[DataFrame | str]) -> DataFr
 
 
 def all_passed(results: DataFrame) -> bool:
-    """True when every check says 'PASS' (one tiny aggregate is collected)."""
-    row = results.agg(F.coalesce(F.bool_and(F.col("result") == "PASS"), F.lit(True)).alias("ok")).first()
+    """True when every check says 'PASS', and not null or anything else (one tiny aggregate is collected)."""
+    row = results.agg(F.coalesce(F.bool_and(F.col("result").eqNullSafe("PASS")), F.lit(True)).alias("ok")).first()
     return bool(row["ok"])
 
 

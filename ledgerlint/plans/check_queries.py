@@ -9,6 +9,7 @@ row; `reconcile_store_against_feed` returns all nine, and
 from __future__ import annotations
 
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,16 @@ from pyspark.sql import functions as F
 
 from ledgerlint.functions.parsing import as_decimal
 from ledgerlint.operators import checks as C
+from ledgerlint.operators import sql_checks
 from ledgerlint.operators import validation as V
-from ledgerlint.plans.feed_queries import feed, flagged_feed
+from ledgerlint.plans.feed_queries import VALID_ORDER_COLUMNS, feed, flagged_feed
 from ledgerlint.plans.feed_sql import FLAGGED_FEED_SQL
 from ledgerlint.plans.presets import AS_OF_DATE, ORDER_FIELDS, VALID_STATUSES, order_rules
 from ledgerlint.sources.feed import table_path
 
+# SQL checks of the store against the customers, the feed and its validation.
+STORE_CHECKS = Path(__file__).with_name("store_checks.sql")
+
 
 def order_store(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(table_path(tables, "order_store"))
@@ -89,44 +94,60 @@ def store_checks(spark: SparkSession, tables: str, flagged: DataFrame | None = N
         check_amount_totals(spark, tables, flagged),
         check_summary_matches_log(spark, tables, flagged),
         check_unique_store_ids(spark, tables),
-        check_store_not_null(spark, tables),
-        check_store_positive_amounts(spark, tables),
-        check_store_not_future(spark, tables),
-        check_store_statuses(spark, tables),
+        C.check_clean_rows(order_store(spark, tables), ORDER_FIELDS, F.col("amount"), F.col("order_date"), AS_OF_DATE, "status", VALID_STATUSES),
         check_log_rows_in_raw(spark, tables, flagged),
     ]
 
 
-def reconcile_store_against_feed(
-    spark: SparkSession, tables: str, extra_checks: Sequence[DataFrame | str] = ()
-) -> DataFrame:
-    """All nine checks of the store against the feed, plus any user-written checks.
+def sql_check_tables(spark: SparkSession, tables: str, flagged: DataFrame) -> dict[str, DataFrame]:
+    """What SQL checks can read: the feed, the store and the customers as stored, and the results of validating the feed."""
+    stored = {name: table_path(tables, name) for name in ("order_feed", "order_store", "customer_ref")}
+    return {
+        **{name: spark.read.parquet(path) for name, path in stored.items()},
+        "violation_log": _log(spark, tables, flagged),
+        "valid_orders": V.valid_rows(flagged, order_rules(), VALID_ORDER_COLUMNS),
+        "rule_summary": V.rule_summary(flagged, order_rules()),
+    }
+
+
+def run_sql_checks(spark: SparkSession, tables: str, text: str | None = None) -> DataFrame:
+    """Run each query of a text of SQL checks; by default that of `store_checks.sql`, beside this module."""
+    text = STORE_CHECKS.read_text(encoding="utf-8") if text is None else text
+    return sql_checks.run_sql_checks(spark, text, sql_check_tables(spark, tables, flagged_feed(spark, tables)))
+
+
+def run_sql_checks_job(spark: SparkSession, tables: str, text: str | None = None) -> int:
+    """Run a text of SQL checks, show every result, and return the exit status: 0 if all pass, else 1."""
+    return _shown(run_sql_checks(spark, tables, text))
+
+
+def _shown(results: DataFrame) -> int:
+    results = results.cache()
+    results.show(results.count(), truncate=False)
+    status = 0 if C.all_passed(results) else 1
+    results.unpersist()
+    return status
+
+
+def reconcile_store_against_feed(spark: SparkSession, tables: str, texts: Sequence[str] = (), flagged: DataFrame | None = None) -> DataFrame:
+    """All nine checks of the store against the feed, then those of the given SQL texts.
 
-    The four checks that read the log share one flagged-feed plan, so identical
+    The checks that read the log share one flagged-feed plan, so identical
     shuffles are computed once.
     """
-    flagged = flagged_feed(spark, tables)
-    return C.run_checks(spark, [*store_checks(spark, tables, flagged), *extra_checks])
+    flagged = flagged_feed(spark, tables) if flagged is None else flagged
+    views = sql_check_tables(spark, tables, flagged) if texts else {}
+    return C.run_checks(spark, [*store_checks(spark, tables, flagged), *[sql_checks.run_sql_checks(spark, text, views) for text in texts]])
 
 
-def reconcile_store_job(spark: SparkSession, tables: str, extra_checks: Sequence[DataFrame | str] = ()) -> int:
+def reconcile_store_job(spark: SparkSession, tables: str, texts: Sequence[str] = ()) -> int:
     """Run every check, show them, and return the exit status: 0 if all pass, else 1.
 
-    The flagged feed is computed once and kept (memory, then disk) for the four
+    The flagged feed is computed once and kept (memory, then disk) for the
     checks that read the log; lost blocks are recomputed from the lineage.
-    Checks given as SQL text read order_feed, order_store, violation_log and
-    rule_summary as views.
     """
     flagged = flagged_feed(spark, tables).persist(StorageLevel.MEMORY_AND_DISK)
-    if extra_checks:
-        feed(spark, tables).createOrReplaceTempView("order_feed")
-        order_store(spark, tables).createOrReplaceTempView("order_store")
-        _log(spark, tables, flagged).createOrReplaceTempView("violation_log")
-        V.rule_summary(flagged, order_rules()).createOrReplaceTempView("rule_summary")
-    results = C.run_checks(spark, [*store_checks(spark, tables, flagged), *extra_checks]).cache()
-    results.show(truncate=False)
-    status = 0 if C.all_passed(results) else 1
-    results.unpersist()
+    status = _shown(reconcile_store_against_feed(spark, tables, texts, flagged))
     flagged.unpersist()
     return status
 
@@ -143,16 +164,6 @@ FROM (SELECT count(*) AS n FROM offenders)
     )
 
 
-CHECK_SUMMARY_MATCHES_LOG_SQL = _offender_sql(
-    "failed_by_rule_matches_summary",
-    """
-  SELECT r.rule_id FROM rules r
-  LEFT JOIN (SELECT rule_id, count(*) AS c FROM log GROUP BY rule_id) f USING (rule_id)
-  LEFT JOIN (SELECT rule_id, count(*) AS s FROM hits GROUP BY rule_id) h USING (rule_id)
-  WHERE coalesce(h.s, 0) <> coalesce(f.c, 0)
-""",
-)
-
 CHECK_UNIQUE_STORE_IDS_SQL = _offender_sql(
     "no_duplicate_ids_in_clean",
     "SELECT order_id FROM order_store GROUP BY order_id HAVING count(*) > 1",
@@ -181,3 +192,20 @@ CHECK_LOG_ROWS_IN_RAW_SQL = _offender_sql(
     "failed_rows_exist_in_raw",
     "SELECT 1 FROM log l WHERE NOT EXISTS (SELECT 1 FROM order_feed o WHERE o.row_number = l.row_number)",
 )
+
+RUN_SQL_CHECKS_SQL = (
+    FLAGGED_FEED_SQL
+    + """
+, figures AS (
+  SELECT 'stored_customers_exist' AS check_name, count(*) AS n FROM order_store s ANTI JOIN customer_ref c USING (customer_id)
+  WHERE s.customer_id IS NOT NULL
+  UNION ALL
+  SELECT 'batches_are_loaded', count(DISTINCT batch_date) FROM order_feed ANTI JOIN order_store USING (batch_date)
+  UNION ALL
+  SELECT 'failed_orders_not_stored', count(DISTINCT s.order_id)
+  FROM order_store s SEMI JOIN log USING (order_id) ANTI JOIN valid USING (order_id)
+)
+SELECT check_name, CAST(0 AS DOUBLE) AS expected, CAST(n AS DOUBLE) AS actual, CASE n WHEN 0 THEN 'PASS' ELSE 'FAIL' END AS result
+FROM figures
+"""
+)

@@ -25,6 +25,7 @@ from ledgerlint.operators import metrics as M
 from ledgerlint.operators import validation as V
 from ledgerlint.operators.numbering import number_within
 from ledgerlint.operators.rules import Rule, within
+from ledgerlint.operators.sql_checks import run_sql_checks
 from ledgerlint.plans.feed_queries import VALID_ORDER_COLUMNS, feed
 from ledgerlint.plans.feed_sql import FLAGGED_FEED_SQL, flagged_feed_sql
 from ledgerlint.plans.presets import AS_OF_DATE, ORDER_FIELDS, VALID_STATUSES, order_rules
@@ -220,24 +221,30 @@ def quality_store_checks(spark: SparkSession, store_root: str, as_of: dt.date =
         ),
         C.check_summary(summary, failed),
         C.check_unique(clean, ["order_id"]),
-        C.check_not_null(clean, ORDER_FIELDS),
-        C.check_positive(clean.where(amount.isNotNull()), F.coalesce(as_number(amount), F.lit(0.0))),
-        C.check_not_after(clean, as_date(F.col("order_date")), as_of),
-        C.check_domain(clean, "status", VALID_STATUSES),
+        C.check_clean_rows(
+            clean,
+            ORDER_FIELDS,
+            F.when(amount.isNotNull(), F.coalesce(as_number(amount), F.lit(0.0))),
+            as_date(F.col("order_date")),
+            as_of,
+            "status",
+            VALID_STATUSES,
+        ),
         C.check_references(failed, raw, "row_number"),
     ]
 
 
-def reconcile_quality_store(spark: SparkSession, store_root: str, extra_checks: Sequence[DataFrame | str] = ()) -> DataFrame:
-    """All nine checks over the stored quality tables, then the extra ones, every row returned.
+def reconcile_quality_store(spark: SparkSession, store_root: str, sql_checks: Sequence[str] = ()) -> DataFrame:
+    """All nine checks over the stored quality tables, then those of the given SQL texts, every row returned.
 
-    Checks given as SQL text read the tables as views: orders_raw, orders_clean,
+    The texts can read the tables by name: orders_raw, orders_clean,
     failed_records and validation_summary.
     """
-    if extra_checks:
-        for name in QUALITY_TABLES:
-            read_table(spark, f"{store_root.rstrip('/')}/{name}").createOrReplaceTempView(name)
-    return C.run_checks(spark, [*quality_store_checks(spark, store_root), *extra_checks])
+    results = [*quality_store_checks(spark, store_root)]
+    if sql_checks:
+        tables = {name: read_table(spark, f"{store_root.rstrip('/')}/{name}") for name in QUALITY_TABLES}
+        results += [run_sql_checks(spark, text, tables) for text in sql_checks]
+    return C.run_checks(spark, results)
 
 
 def reconcile_quality_tables(spark: SparkSession, tables: str) -> DataFrame:
@@ -247,9 +254,9 @@ def reconcile_quality_tables(spark: SparkSession, tables: str) -> DataFrame:
     return reconcile_quality_store(spark, store)
 
 
-def reconcile_job(spark: SparkSession, store_root: str, extra_checks: Sequence[DataFrame | str] = ()) -> int:
+def reconcile_job(spark: SparkSession, store_root: str, sql_checks: Sequence[str] = ()) -> int:
     """Exit status of reconciling a quality store: 0 when every check passes, else 1."""
-    results = reconcile_quality_store(spark, store_root, extra_checks).cache()
+    results = reconcile_quality_store(spark, store_root, sql_checks).cache()
     results.show(truncate=False)
     status = 0 if C.all_passed(results) else 1
     results.unpersist()

@@ -118,10 +118,21 @@ def test_references_count_null_and_missing(spark, outputs):
     assert verdict(C.check_references(failed.unionByName(stray), raw, "row_number")) == ("FAIL", 0.0, 1.0)
 
 
-def test_run_checks_keeps_every_row_and_accepts_sql(spark, outputs):
+def test_run_checks_keeps_every_row(spark, outputs):
     raw, clean, failed, _ = outputs
-    custom = "SELECT 'always_fails' AS check_name, 0 AS expected, 1 AS actual, 'FAIL' AS result"
-    results = C.run_checks(spark, [C.check_counts(raw, clean, failed), custom])
-    assert results.count() == 2
-    assert C.all_passed(results) is False
-    assert C.all_passed(C.run_checks(spark, [C.check_counts(raw, clean, failed)])) is True
+    passing, failing = C.check_counts(raw, clean, failed), C.check_counts(raw, clean.limit(1), failed)
+    assert C.run_checks(spark, [passing, failing]).count() == 2
+    assert C.all_passed(C.run_checks(spark, [passing, failing])) is False
+    assert C.all_passed(C.run_checks(spark, [passing])) is True
+    assert C.all_passed(passing.withColumn("result", F.lit(None).cast("string"))) is False
+
+
+def test_row_checks_of_a_table_share_one_pass(outputs):
+    _, clean, _, _ = outputs
+    checks = C.check_clean_rows(clean, ORDER_FIELDS, as_number(F.col("amount")), as_date(F.col("order_date")), AS_OF_DATE, "status", VALID_STATUSES)
+    assert {r["result"] for r in checks.collect()} == {"PASS"} and checks.count() == 4
+    bad = clean.withColumn("amount", F.lit("0")).withColumn("status", F.lit("???"))
+    checks = C.check_clean_rows(bad, ORDER_FIELDS, as_number(F.col("amount")), as_date(F.col("order_date")), AS_OF_DATE, "status", VALID_STATUSES)
+    assert {r["check_name"]: r["actual"] for r in checks.collect()} == {
+        "no_nulls_in_clean": 0.0, "no_non_positive_amounts_in_clean": 2.0, "no_future_dates_in_clean": 0.0, "only_valid_statuses_in_clean": 2.0,
+    }
