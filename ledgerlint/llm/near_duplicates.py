@@ -36,6 +36,8 @@ MOST_NEEDED = 4
 COMPARISON = 50
 #: Bits of the bitmap that bounds from below how much two sets differ.
 BITMAP_BITS = 1024
+#: Most pairs whose ids are broadcast to pick the texts to be compared; with more, texts and ids are joined by a shuffle.
+MOST_BROADCAST = 1 << 19
 #: Counters of the summary that finds shingles common to a large share of the documents.
 COUNTERS = 1 << 14
 
@@ -132,7 +134,7 @@ def _matches(classes: DataFrame, common: DataFrame, limit: int, percent: int) ->
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+    """The pairs (a, b) whose full sets are similar enough. Only texts that are in a pair leave the task that reads them."""
 
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -142,6 +144,9 @@ def _compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
             out.append(100 * both >= percent * (len(one) + len(other) - both))
         return pa.array(out, pa.bool_())
 
+    pairs = pairs.checkpoint()
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    texts = texts.join(F.broadcast(ids) if pairs.count() <= MOST_BROADCAST else ids, "id")
     one, other = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(one, "a").join(other, "b").where(similar("text_a", "text_b")).select(pairs.columns)
 
@@ -156,6 +161,15 @@ def _differing(one: Column, other: Column) -> Column:
     return reduce(add, [F.bit_count(one[i].bitwiseXOR(other[i])) for i in range(BITMAP_BITS // 64)])
 
 
+def _alike(pairs: DataFrame, summary: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that their bitmaps do not rule out."""
+    one = summary.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("bits").alias("bits_a"))
+    other = summary.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b"))
+    sizes = F.col("n_a") + F.col("n_b")
+    close = _differing(F.col("bits_a"), F.col("bits_b")) <= sizes - 2 * _overlap(sizes, percent)
+    return pairs.join(one, "a").join(other, "b").where(close).select("a", "b")
+
+
 def _central_partners(matches: DataFrame, percent: int) -> DataFrame:
     """For each class the closest of a few likely originals in other groups: a, b, group_a, group_b.
 
@@ -211,21 +225,20 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     total = summary.agg(F.count("*").alias("rows"))
     common = summary.mapInArrow(_common, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).join(F.broadcast(total), F.col("n") * 100 >= F.greatest("rows", F.lit(10000)))
     matches = _matches(classes, common, limit, percent).checkpoint()
-    compared = texts.join(matches.select("id").distinct(), "id").checkpoint()
 
     # The class in whose order a shingle comes first has few shingles of its own: most likely the others are copies of it.
     first = Window.partitionBy("token").orderBy("place", "id")
     neighbours = matches.select(F.col("id").alias("a"), F.first("id").over(first).alias("b")).where("a != b").groupBy("a", "b").count()
     best = neighbours.groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b")
-    groups = linked_components(_compared(best, compared, width, percent)).withColumnRenamed("node", "id")
+    groups = linked_components(_compared(_alike(best, summary, percent), texts, width, percent)).withColumnRenamed("node", "id")
 
     placed = matches.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
     same = Window.partitionBy("token")
     undecided = placed.withColumn("several", F.min("group").over(same) != F.max("group").over(same)).where("several").drop("several").join(summary.select("id", "bits"), "id").checkpoint()
-    central = linked_components(_between_groups(_central_partners(undecided, percent), compared, width, percent))
+    central = linked_components(_between_groups(_central_partners(undecided, percent), texts, width, percent))
     undecided = look_up(undecided, "group", central, "component")
     undecided = undecided.withColumn("several", F.min("group").over(same) != F.max("group").over(same)).where("several").drop("several").checkpoint()
-    joined = linked_components(_between_groups(_remaining_pairs(undecided, percent), compared, width, percent))
+    joined = linked_components(_between_groups(_remaining_pairs(undecided, percent), texts, width, percent))
     components = labelled.select("id", F.col("class").alias("component_id"))
     components = look_up(components, "component_id", groups.withColumnRenamed("id", "node"), "component")
     components = look_up(components, "component_id", central, "component")
