@@ -8,11 +8,11 @@ brings more matches to count, but fewer pairs that reach the count and have to
 be compared in full.
 
 Copies with equal sets are one class from the start. A first round compares
-each class only with its likeliest original. A second one does so again for
-classes still in different groups, with small bitmaps that tell how far sets
-are apart. The last round looks at all pairs of classes that are then still in
-different groups, so no link is missed, and a large group of near copies does
-not spell out all its pairs. Bitmaps rule out pairs that are not alike enough.
+each class only with a few others that share a shingle with it, chosen by small
+bitmaps that tell how far sets are apart. The second round looks at all pairs of
+classes that are then still in different groups, so no link is missed, and a
+large group of near copies does not spell out all its pairs. Bitmaps rule out
+pairs that are not alike enough.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ MOST_NEEDED = 4
 COMPARISON = 50
 #: Bits of the bitmap that bounds from below how much two sets differ.
 BITMAP_BITS = 1024
+#: Partners with which a class is compared before all remaining pairs are.
+PARTNERS = 3
 #: Most pairs whose ids are broadcast to pick the texts to be compared; with more, texts and ids are joined by a shuffle.
 MOST_BROADCAST = 1 << 19
 #: Counters of the summary that finds shingles common to a large share of the documents.
@@ -161,31 +163,24 @@ def _differing(one: Column, other: Column) -> Column:
     return reduce(add, [F.bit_count(one[i].bitwiseXOR(other[i])) for i in range(BITMAP_BITS // 64)])
 
 
-def _alike(pairs: DataFrame, summary: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that their bitmaps do not rule out."""
+def _likely_partners(matches: DataFrame, summary: DataFrame, percent: int) -> DataFrame:
+    """For each class the closest of its neighbours, as far as their bitmaps do not rule them out: a, b.
+
+    The classes with a shingle stand in a circle, in another order for every
+    shingle. Classes that are alike share several shingles, and so meet several
+    of their kind. A few links each are enough to hold a group together.
+    """
+    circle = Window.partitionBy("token").orderBy(F.xxhash64("id", "token"))
+    pairs = matches.select(F.col("id").alias("one"), F.lead("id").over(circle).alias("other")).where("other is not null")
+    pairs = pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
     one = summary.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("bits").alias("bits_a"))
     other = summary.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b"))
     sizes = F.col("n_a") + F.col("n_b")
-    close = _differing(F.col("bits_a"), F.col("bits_b")) <= sizes - 2 * _overlap(sizes, percent)
-    return pairs.join(one, "a").join(other, "b").where(close).select("a", "b")
-
-
-def _central_partners(matches: DataFrame, percent: int) -> DataFrame:
-    """For each class the closest of a few likely originals in other groups: a, b, group_a, group_b.
-
-    Edited copies of one text differ from each other by the edits of both.
-    So the class closest to any one copy is most likely the original.
-    """
-    same = Window.partitionBy("token")
-    me = F.struct("id", "group", "n", "bits")
-    some = matches.withColumn("any", F.first(me).over(same.orderBy("place", "id")))
-    distance = F.when(F.col("id") != F.col("any.id"), F.struct(_differing(F.col("bits"), F.col("any.bits")).alias("bits_apart"), me.alias("class")))
-    originals = some.withColumn("original", F.min(distance).over(same)["class"])
-    pairs = originals.select("id", "group", "n", "bits", F.explode(F.array("any", "original")).alias("other")).where(F.col("group") != F.col("other.group"))
-    apart = pairs.select("id", "group", "n", "other", _differing(F.col("bits"), F.col("other.bits")).alias("apart"))
-    close = apart.where(F.col("apart") <= F.col("n") + F.col("other.n") - 2 * _overlap(F.col("n") + F.col("other.n"), percent))
-    best = close.groupBy(F.col("id").alias("a"), F.col("group").alias("group_a")).agg(F.min(F.struct("apart", "other.id", "other.group")).alias("best"))
-    return best.select("a", F.col("best.id").alias("b"), "group_a", F.col("best.group").alias("group_b"))
+    measured = pairs.join(one, "a").join(other, "b").select("a", "b", (sizes - 2 * _overlap(sizes, percent)).alias("allowed"), _differing(F.col("bits_a"), F.col("bits_b")).alias("apart"))
+    close = measured.where("apart <= allowed").select("apart", F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("pair"))
+    nearest = F.row_number().over(Window.partitionBy("pair.a").orderBy("apart", "pair.b"))
+    chosen = close.withColumn("nearest", nearest).where(F.col("nearest") <= PARTNERS)
+    return chosen.select(F.least("pair.a", "pair.b").alias("a"), F.greatest("pair.a", "pair.b").alias("b")).distinct()
 
 
 def _remaining_pairs(matches: DataFrame, percent: int) -> DataFrame:
@@ -226,22 +221,13 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     common = summary.mapInArrow(_common, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).join(F.broadcast(total), F.col("n") * 100 >= F.greatest("rows", F.lit(10000)))
     matches = _matches(classes, common, limit, percent).checkpoint()
 
-    # The class in whose order a shingle comes first has few shingles of its own: most likely the others are copies of it.
-    first = Window.partitionBy("token").orderBy("place", "id")
-    neighbours = matches.select(F.col("id").alias("a"), F.first("id").over(first).alias("b")).where("a != b").groupBy("a", "b").count()
-    best = neighbours.groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b")
-    groups = linked_components(_compared(_alike(best, summary, percent), texts, width, percent)).withColumnRenamed("node", "id")
-
+    groups = linked_components(_compared(_likely_partners(matches, summary, percent), texts, width, percent)).withColumnRenamed("node", "id")
     placed = matches.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
     same = Window.partitionBy("token")
     undecided = placed.withColumn("several", F.min("group").over(same) != F.max("group").over(same)).where("several").drop("several").join(summary.select("id", "bits"), "id").checkpoint()
-    central = linked_components(_between_groups(_central_partners(undecided, percent), texts, width, percent))
-    undecided = look_up(undecided, "group", central, "component")
-    undecided = undecided.withColumn("several", F.min("group").over(same) != F.max("group").over(same)).where("several").drop("several").checkpoint()
     joined = linked_components(_between_groups(_remaining_pairs(undecided, percent), texts, width, percent))
     components = labelled.select("id", F.col("class").alias("component_id"))
     components = look_up(components, "component_id", groups.withColumnRenamed("id", "node"), "component")
-    components = look_up(components, "component_id", central, "component")
     components = look_up(components, "component_id", joined, "component")
     return (
         summary.select("id", "n")
