@@ -3,7 +3,6 @@
 from ledgerlint.functions.parsing import (
     ASCII_SPACE,
     as_date,
-    as_decimal,
     as_number,
     full_match,
     is_date_text,
@@ -15,7 +14,6 @@ __all__ = [
     "ASCII_SPACE",
     "MISSING_TOKENS",
     "as_date",
-    "as_decimal",
     "as_number",
     "as_read",
     "full_match",

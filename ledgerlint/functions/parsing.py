@@ -21,9 +21,6 @@ DATE_SHAPE = r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 # A plain decimal number with optional sign, exponent and surrounding ASCII space.
 NUMBER_SHAPE = r"[ \t\n\x0B\f\r]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\x0B\f\r]*"
 
-# Exact sums keep this many decimal places before the final rounding.
-DECIMAL_TYPE = "decimal(38,8)"
-
 
 def full_match(col: Column, pattern: str) -> Column:
     """True when the whole text matches `pattern`; false (never null) otherwise.
@@ -52,8 +49,3 @@ def as_number(col: Column) -> Column:
     value = F.trim(col, F.lit(ASCII_SPACE)).try_cast("double")
     # NaN compares above every number in Spark, so this also drops NaN.
     return F.when(is_number_text(col), F.when(F.abs(value) < F.lit(float("inf")), value))
-
-
-def as_decimal(col: Column, decimal_type: str = DECIMAL_TYPE) -> Column:
-    """The number of `as_number` as an exact decimal, for sums; null otherwise."""
-    return F.when(as_number(col).isNotNull(), F.trim(col, F.lit(ASCII_SPACE)).try_cast(decimal_type))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlint.operators.combine import one_row
+from ledgerlint.operators.totals import exact_totals
 
 CHECK_COLUMNS = ("check_name", "expected", "actual", "result")
 CHECK_SCHEMA = "check_name STRING, expected DOUBLE, actual DOUBLE, result STRING"
@@ -61,31 +62,30 @@ def check_counts(
 
 
 def check_totals(
-    raw_amounts: DataFrame,
-    clean_amounts: DataFrame,
-    failed_amounts: DataFrame,
+    raw: DataFrame,
+    clean: DataFrame,
+    failed: DataFrame,
     key: str = "row_number",
     tolerance: float = 0.01,
     name: str = "amount_total_reconciliation",
 ) -> DataFrame:
     """Raw total = clean total + failed total, each failed record counted once.
 
-    Each input has a decimal `amount_value` column (null adds 0). The failed
-    side is reduced to one amount per `key` first, because a record failing
-    several rules appears several times in a violation log. Sums are exact and
-    rounded half up to 2 places at the end; the check passes when the two sides
-    differ by strictly less than `tolerance`.
+    Each input has its amounts in `amount`, as text or decimals; what isn't a
+    number adds 0. The failed side is reduced to one amount per `key` first,
+    because a record failing several rules appears several times in a violation
+    log. Sums are exact and rounded half up to 2 places at the end. The check
+    passes when the two sides differ by strictly less than `tolerance`; totals of
+    more than 36 digits must be equal.
     """
-    per_record = failed_amounts.groupBy(key).agg(F.any_value("amount_value").alias("amount_value"))
-    sides = one_row(
-        raw_amounts.agg(F.sum("amount_value").alias("e")),
-        clean_amounts.agg(F.sum("amount_value").alias("c")),
-        per_record.agg(F.sum("amount_value").alias("f")),
-    )
-    zero = F.lit(0).cast("decimal(38,8)")
-    expected = F.round(F.coalesce(F.col("e"), zero), 2)
-    actual = F.round(F.coalesce(F.col("c"), zero) + F.coalesce(F.col("f"), zero), 2)
-    return _verdict(name, sides, expected, actual, F.abs(expected - actual) < F.lit(tolerance))
+    per_record = failed.groupBy(key).agg(F.any_value("amount").alias("amount"))
+    sides = {"expected": [raw], "actual": [clean, per_record]}
+    rows = [df.select(F.lit(side).alias("side"), F.col("amount").cast("string").alias("amount")) for side, frames in sides.items() for df in frames]
+    totals = exact_totals(reduce(DataFrame.unionByName, rows), "amount", ["side"])
+    both = totals.agg(*[F.coalesce(F.max(F.when(F.col("side") == side, F.col("total"))), F.lit("0.00")).alias(side) for side in sides])
+    expected, actual = F.col("expected"), F.col("actual")
+    apart = F.try_subtract(expected.try_cast("decimal(38,2)"), actual.try_cast("decimal(38,2)"))
+    return _verdict(name, both, expected, actual, (expected == actual) | F.coalesce(F.abs(apart) < F.lit(tolerance), F.lit(False)))
 
 
 def check_summary(

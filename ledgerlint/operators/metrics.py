@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlint.operators.combine import one_row
 from ledgerlint.operators.rules import Rule
+from ledgerlint.operators.totals import exact_totals
 from ledgerlint.operators.validation import any_failed
 
 RUN_COLUMNS = ("run_timestamp", "total_records", "valid_records", "failed_records", "data_quality_pct")
@@ -66,27 +67,23 @@ def table_counts(tables: Mapping[str, DataFrame], label: str = "table_name") ->
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def control_totals(
-    source: DataFrame, valid: DataFrame, log: DataFrame, amount_value: str = "amount_value"
-) -> DataFrame:
+def control_totals(source: DataFrame, valid: DataFrame, log: DataFrame, amount: str = "amount") -> DataFrame:
     """Source, valid and log row counts beside source and valid amount totals.
 
-    `source` and `valid` carry an exact decimal `amount_value` (null adds 0);
-    totals are rounded half up to 2 places only at the end, and 0 when empty.
+    Amounts are text; what isn't a number adds 0. Totals are exact, rounded half
+    up to 2 places only at the end, 0 when empty, and null if they have more than
+    36 digits before the point.
     """
-    sides = one_row(
-        source.agg(F.count(F.lit(1)).alias("source_count"), F.sum(amount_value).alias("source_sum")),
-        valid.agg(F.count(F.lit(1)).alias("valid_count"), F.sum(amount_value).alias("valid_sum")),
+    sides = {"source_total": source, "valid_total": valid}
+    rows = [df.select(F.lit(side).alias("side"), F.col(amount).alias("amount")) for side, df in sides.items()]
+    totals = exact_totals(reduce(DataFrame.unionByName, rows), "amount", ["side"])
+    counted = one_row(
+        source.agg(F.count(F.lit(1)).alias("source_count")),
+        valid.agg(F.count(F.lit(1)).alias("valid_count")),
         log.agg(F.count(F.lit(1)).alias("failed_log_rows")),
+        totals.agg(*[F.coalesce(F.max(F.when(F.col("side") == side, F.col("total"))), F.lit("0.00")).alias(side) for side in sides]),
     )
-    zero = F.lit(0).cast("decimal(38,8)")
-    return sides.select(
-        "source_count",
-        "valid_count",
-        "failed_log_rows",
-        F.round(F.coalesce("source_sum", zero), 2).cast("decimal(38,2)").alias("source_total"),
-        F.round(F.coalesce("valid_sum", zero), 2).cast("decimal(38,2)").alias("valid_total"),
-    )
+    return counted.select("source_count", "valid_count", "failed_log_rows", *[F.col(side).try_cast("decimal(38,2)").alias(side) for side in sides])
 
 
 def quality_scorecard(flagged: DataFrame, rules: Sequence[Rule]) -> DataFrame:

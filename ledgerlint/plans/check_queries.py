@@ -15,7 +15,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlint.functions.parsing import as_decimal
 from ledgerlint.operators import checks as C
 from ledgerlint.operators import sql_checks
 from ledgerlint.operators import validation as V
@@ -44,10 +43,7 @@ def check_record_counts(spark: SparkSession, tables: str, flagged: DataFrame | N
 
 def check_amount_totals(spark: SparkSession, tables: str, flagged: DataFrame | None = None) -> DataFrame:
     """Feed amount total = store total + failed records' total, within one cent."""
-    raw = feed(spark, tables).select(as_decimal(F.col("amount")).alias("amount_value"))
-    clean = order_store(spark, tables).select(F.col("amount").cast("decimal(38,8)").alias("amount_value"))
-    failed = _log(spark, tables, flagged).select("row_number", as_decimal(F.col("amount")).alias("amount_value"))
-    return C.check_totals(raw, clean, failed)
+    return C.check_totals(feed(spark, tables), order_store(spark, tables), _log(spark, tables, flagged))
 
 
 def check_summary_matches_log(spark: SparkSession, tables: str, flagged: DataFrame | None = None) -> DataFrame:

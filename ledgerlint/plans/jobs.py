@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlint.functions.parsing import as_date, as_decimal, as_number
+from ledgerlint.functions.parsing import as_date, as_number
 from ledgerlint.operators import checks as C
 from ledgerlint.operators import metrics as M
 from ledgerlint.operators import validation as V
@@ -214,11 +214,7 @@ def quality_store_checks(spark: SparkSession, store_root: str, as_of: dt.date =
     amount = F.col("amount")
     return [
         C.check_counts(raw, clean, failed),
-        C.check_totals(
-            raw.select(as_decimal(amount).alias("amount_value")),
-            clean.select(as_decimal(amount).alias("amount_value")),
-            failed.select("row_number", as_decimal(amount).alias("amount_value")),
-        ),
+        C.check_totals(raw, clean, failed),
         C.check_summary(summary, failed),
         C.check_unique(clean, ["order_id"]),
         C.check_clean_rows(

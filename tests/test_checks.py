@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlint.functions import as_date, as_decimal, as_number
+from ledgerlint.functions import as_date, as_number
 from ledgerlint.operators import checks as C
 from ledgerlint.operators import validation as V
 from ledgerlint.plans.feed_queries import VALID_ORDER_COLUMNS
@@ -35,11 +35,6 @@ def verdict(df):
     return row["result"], row["expected"], row["actual"]
 
 
-def amounts(df, key=False):
-    cols = ["row_number"] if key else []
-    return df.select(*cols, as_decimal(F.col("amount")).alias("amount_value"))
-
-
 def test_counts(outputs):
     raw, clean, failed, _ = outputs
     assert verdict(C.check_counts(raw, clean, failed)) == ("PASS", 6.0, 6.0)
@@ -48,14 +43,21 @@ def test_counts(outputs):
 
 def test_totals_count_each_failed_record_once(outputs):
     raw, clean, failed, _ = outputs
-    assert verdict(C.check_totals(amounts(raw), amounts(clean), amounts(failed, True)))[0] == "PASS"
+    assert verdict(C.check_totals(raw, clean, failed))[0] == "PASS"
     nudged = clean.withColumn("amount", F.when(F.col("order_id") == "ORD0000000001", "100.51").otherwise(F.col("amount")))
-    assert verdict(C.check_totals(amounts(raw), amounts(nudged), amounts(failed, True)))[0] == "FAIL"
+    assert verdict(C.check_totals(raw, nudged, failed))[0] == "FAIL"
+
+
+def test_totals_of_huge_and_tiny_amounts(outputs):
+    raw, clean, failed, _ = outputs
+    huge = clean.withColumn("amount", F.when(F.col("order_id") == "ORD0000000001", "1e40").otherwise(F.lit("0.01")))
+    assert verdict(C.check_totals(huge, huge, failed.limit(0))) == ("PASS", 1e40, 1e40)
+    assert verdict(C.check_totals(huge, huge.where("amount = '1e40'"), failed.limit(0)))[0] == "FAIL"
 
 
 def test_totals_pass_on_empty_input(outputs):
     raw, clean, failed, _ = outputs
-    assert verdict(C.check_totals(amounts(raw.limit(0)), amounts(clean.limit(0)), amounts(failed.limit(0), True))) == (
+    assert verdict(C.check_totals(raw.limit(0), clean.limit(0), failed.limit(0))) == (
         "PASS",
         0.0,
         0.0,

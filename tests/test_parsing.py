@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlint.functions import as_date, as_decimal, as_number, as_read, full_match
+from ledgerlint.functions import as_date, as_number, as_read, full_match
 
 NUMBERS = ["1250e-2", "+5", ".5", " 12.50", "0.001", "12.\t", "-0", "1e3", "-0.01"]
 NOT_NUMBERS = ["1,250.00", "inf", "Infinity", "1d", "0x1p3", "12abc", "1e999", "$450.00", "12.5.1", "NaN ", "", "1_000", "١٢"]
@@ -25,11 +25,6 @@ def test_non_numbers_are_null(spark):
     assert values(spark, NOT_NUMBERS, as_number) == [None] * len(NOT_NUMBERS)
 
 
-def test_decimal_is_exact(spark):
-    got = values(spark, ["1250e-2", "0.001", "abc", "100.50"], as_decimal)
-    assert [None if g is None else str(g.normalize()) for g in got] == ["12.5", "0.001", None, "100.5"]
-
-
 def test_dates(spark):
     ok = values(spark, list(DATES_OK), as_date)
     assert [d.isoformat() for d in ok] == list(DATES_OK.values())
