@@ -4,9 +4,12 @@ The model is compiled into three small transducers: the normaliser rewrites
 characters, the pieces map character runs to ids at the cost of their score,
 and byte fallback spells any other character as bytes at a higher cost. A
 text composed with them is a lattice, and its encoding is the path of least
-total cost (the shortest path of the tropical semiring). Unigram models mean
-exactly that. For a model of merge ranks it is the split with the least sum
-of ranks, which may differ from replaying the merges.
+total cost (the shortest path of the tropical semiring).
+
+A unigram model means exactly that. In a model of merges, a score says only
+which merge comes first. There a state also remembers the piece that led to it,
+and lets a next piece follow only if merging would leave the two apart. One path
+remains, at no cost: the pieces that merging itself gives.
 
 No path crosses a word start, as no piece has a space mark after another
 character. So each distinct word is solved once and then looked up. The new words of
@@ -23,7 +26,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,17 +42,38 @@ SOLVED_TOGETHER = 1 << 18
 
 @dataclass(frozen=True)
 class PieceModel:
-    """What the transducers are compiled from: rewriting rules for characters other than the space, ids and costs of the pieces, ids of the 256 bytes, and the bytes of each id."""
+    """What the transducers are compiled from: rewriting rules for characters other than the space, ids and costs of the pieces, ids of the 256 bytes, and the bytes of each id.
+
+    For a model of merges, `halves` has the two parts that each piece was last
+    merged from; none for a character, and no entry for a piece that merging never gives.
+    """
 
     rewrites: dict[str, str]
     costs: dict[str, tuple[int, float]]
     bytes_at: list[int]
     spelled: list[bytes]
     leading_space: bool
+    halves: dict[str, tuple[str, str] | None] | None = None
+
+
+def merge(text: str, costs: dict[str, tuple[int, float]]) -> tuple[list[str], tuple[str, str] | None]:
+    """The pieces that merging gives for a short text, and the last two that were merged. The cheapest merge comes first, of equal ones the leftmost."""
+    parts, last = list(text), None
+    while found := [(costs[one + other][1], k) for k, (one, other) in enumerate(zip(parts, parts[1:])) if one + other in costs]:
+        k = min(found)[1]
+        last = parts[k], parts[k + 1]
+        parts[k : k + 2] = ["".join(last)]
+    return parts, last
 
 
-def read_model(path: str, rewrites: dict[str, str] | None = None) -> PieceModel:
-    """Pieces of a SentencePiece file with byte fallback. `rewrites` are the normaliser's rules for single characters; spaces become space marks after them."""
+def read_model(path: str, merges: bool | None = None) -> PieceModel:
+    """Pieces of a SentencePiece file with byte fallback, with its normaliser's rules for single characters.
+
+    `merges` says whether it is a model of merges. If it isn't given, a model
+    whose scores are all whole numbers counts as one, as these are ranks.
+    """
+    import sentencepiece
+
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     costs, bytes_at, spelled = {}, [0] * 256, []
     for number in range(model.get_piece_size()):
@@ -66,7 +89,13 @@ def read_model(path: str, rewrites: dict[str, str] | None = None) -> PieceModel:
     if not all(bytes_at):
         raise ValueError("the model has no byte fallback")
     leading = model.id_to_piece(model.encode("a")[0]).startswith(SPACE)
-    return PieceModel(rewrites or {}, costs, bytes_at, spelled, leading)
+    characters = [chr(code) for code in range(1, 0x110000) if not 0xD800 <= code < 0xE000 and chr(code) not in (" ", SPACE)]
+    normal = [text.removeprefix(SPACE if leading else "") for text in model.normalize(characters)]
+    rewrites = {old: new for old, new in zip(characters, normal, strict=True) if old != new}
+    if merges is None:
+        merges = all(cost == int(cost) for _, cost in costs.values())
+    halves = {piece: last for piece in costs for parts, last in [merge(piece, costs)] if len(parts) == 1} if merges else None
+    return PieceModel(rewrites, costs, bytes_at, spelled, leading, halves)
 
 
 class Transducer:
@@ -77,6 +106,8 @@ class Transducer:
         self.rewritten = re.compile(f"[{re.escape(''.join(model.rewrites))}]") if model.rewrites else None
         arcs, finals = {}, {}
         for piece, final in model.costs.items():
+            if model.halves is not None and piece not in model.halves:
+                continue
             state = 0
             for character in piece:
                 state = arcs.setdefault(state << 21 | ord(character), len(arcs) + 1)
@@ -89,6 +120,14 @@ class Transducer:
         self.fallback = self.costs[ends].max() + FALLBACK_COST
         self.bytes_at = np.array(model.bytes_at)
         self.solved: dict[str, bytes] = {}
+        self.names = {number: piece for piece, (number, _) in model.costs.items()}
+        self.apart: dict[int, bool] = {}
+        self.ranks = {piece: cost for piece, (_, cost) in model.costs.items()}
+        halves = model.halves or {}
+        # For each piece the rank of its last merge (-1 for a character), and the two parts.
+        self.made = {piece: (self.ranks[piece], *half) if half else (-1.0, "", "") for piece, half in halves.items()}
+        # Pieces that rank before a part of theirs, so that ranks do not tell the order of their merges.
+        self.early = {piece for piece, half in halves.items() if half and any(halves.get(part) and self.ranks[part] > self.ranks[piece] for part in half)}
         if any(SPACE in piece.lstrip(SPACE) for piece in model.costs):
             self.words = re.compile(r"(?s).+")
         else:
@@ -96,6 +135,38 @@ class Transducer:
             apart = re.escape(alone)
             self.words = re.compile(f"{SPACE}*[^{SPACE}{apart}]+|{SPACE}+" + (f"|[{apart}]" if alone else ""))
 
+    def _stay_apart(self, one: str, other: str) -> bool:
+        """Whether merging the text of two pieces gives these two.
+
+        Their merges are undone from the last one back. If at any moment the two
+        pieces that touch would have merged with each other first, they can't stay apart.
+        """
+        if one in self.early or other in self.early:
+            return merge(one + other, self.model.costs)[0] == [one, other]
+        ranks, made, before = self.ranks, self.made, np.inf
+        (left, _, inner), (right, outer, _) = made[one], made[other]
+        while True:
+            if ranks.get(one + other, np.inf) < before:
+                return False
+            if left > right:
+                one, before = inner, left
+                left, _, inner = made[one]
+            elif right < 0:
+                return True
+            else:  # of equal merges the left one comes first
+                other, before = outer, right + 0.5
+                right, outer, _ = made[other]
+
+    def _may_follow(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """For pairs of piece ids (-1: bytes or the start of a word), whether they can stand side by side."""
+        allowed = (before < 0) | (after < 0)
+        pairs, back = np.unique((before << 32 | after)[~allowed], return_inverse=True)
+        for pair in pairs.tolist():
+            if pair not in self.apart:
+                self.apart[pair] = self._stay_apart(self.names[pair >> 32], self.names[pair & 0xFFFFFFFF])
+        allowed[~allowed] = np.array([self.apart[pair] for pair in pairs.tolist()], bool)[back]
+        return allowed
+
     def _lattice(self, characters: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Start, width, piece (-1: bytes) and cost of every arc of some words. `room` is the number of characters from each one to its word's end."""
         live, state, width, found = np.arange(len(characters)), np.zeros(len(characters), np.int64), 0, []
@@ -129,12 +200,15 @@ class Transducer:
         first = last - sizes + np.arange(len(words))
         nodes = len(characters) + len(words)
         cost, came, piece = np.full(nodes, np.inf), np.zeros(nodes, np.int64), np.zeros(nodes, np.int64)
-        cost[first] = 0
+        cost[first], piece[first] = 0, -1
         steps = np.append(0, np.cumsum(np.bincount(place)))
         for lo, hi in zip(steps[:-1].tolist(), steps[1:].tolist()):
             # Arcs of one step that start in the same word end at different nodes.
             source, target = sources[lo:hi], sources[lo:hi] + widths[lo:hi]
-            total = cost[source] + costs[lo:hi]
+            if self.model.halves is None:
+                total = cost[source] + costs[lo:hi]
+            else:
+                total = np.where(self._may_follow(piece[source], pieces[lo:hi]), cost[source], np.inf)
             better = total < cost[target]
             target = target[better]
             cost[target], came[target], piece[target] = total[better], source[better], pieces[lo:hi][better]
@@ -166,6 +240,7 @@ class Transducer:
             split.append(self.words.findall(SPACE + text if text and self.model.leading_space else text))
         if len(self.solved) >= REMEMBERED:
             self.solved.clear()
+            self.apart.clear()
         new = list(set().union(*split).difference(self.solved))
         for lo, hi in chunks(np.append(0, np.cumsum([len(word) for word in new])), SOLVED_TOGETHER):
             self.solved.update(zip(new[lo:hi], self.shortest_paths(new[lo:hi])))

@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import math
 import os
+import random
 import re
 
 import numpy as np
@@ -217,13 +218,27 @@ def test_short_tokens_count_against_patterns_and_are_found_on_request(spark):
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of public tokenizers")
-def test_pieces_are_the_cheapest_path_and_decode_exactly(odd_docs):
+def test_pieces_are_those_of_the_model_and_decode_exactly(spark, odd_docs, no_docs, data_root):
     import sentencepiece
 
     path = piece_encoding.default_model()
-    model = piece_encoding.read_model(path)
-    encoded = piece_encoding.decode_pieces(piece_encoding.encode_pieces(odd_docs, model), model).collect()
+    model, own = piece_encoding.read_model(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    draw = random.Random(1)
+    parts = ["a", "b", "the", " ", "  ", "ing", "\n", "\t", "t", "h", "▁", " th", "ss", "==", " --", "é", "中", "0"]
+    mixed = spark.createDataFrame([(k, "".join(draw.choices(parts, k=40))) for k in range(2000)], "doc_id long, text string")
+    docs = odd_docs.select("doc_id", "text").union(mixed).union(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text"))
+    encoded = piece_encoding.decode_pieces(piece_encoding.encode_pieces(docs.withColumn("piece_ids", F.lit("x")), model), model).collect()
+    assert [r.piece_ids for r in encoded] == own.encode([r.text or "" for r in encoded])
     assert all(r.decoded == (r.text or "").replace("▁", " ") for r in encoded)
+    assert piece_encoding.encode_pieces(no_docs, model).count() == 0
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of public tokenizers")
+def test_pieces_of_a_unigram_model_are_the_cheapest_path():
+    import sentencepiece
+
+    path = piece_encoding.default_model()
+    model = piece_encoding.read_model(path, merges=False)
     # The same pieces read as a unigram model: the type is one byte of the file.
     raw = open(path, "rb").read()
     at = re.search(rb"\x12\x06tok_v0\x18\x02", raw).end() - 1
@@ -256,6 +271,18 @@ def test_paths_of_words_solved_together_equal_a_search_word_by_word():
     assert got == [cheapest("▁" + t.replace("A", "a").replace(" ", "▁")) if t else [] for t in texts]
 
 
+def test_pieces_of_a_made_up_model_of_merges():
+    # Ranks out of order, equal ranks and a piece that merging never gives ("cabb").
+    ranks = {"▁": 9.0, "a": 9.0, "b": 9.0, "c": 9.0, "ab": 2.0, "ba": 2.0, "abab": 1.0, "aa": 3.0, "aab": 4.0, "cabb": 7.0, "ca": 1.0, "▁a": 5.0}
+    costs = {piece: (300 + k, rank) for k, (piece, rank) in enumerate(ranks.items())}
+    halves = {piece: last for piece in costs for parts, last in [piece_encoding.merge(piece, costs)] if len(parts) == 1}
+    assert "cabb" not in halves
+    transducer = piece_encoding.Transducer(piece_encoding.PieceModel({}, costs, list(range(256)), [], False, halves))
+    texts = ["".join(letters) for size in range(1, 8) for letters in itertools.product("abc", repeat=size)]
+    got = [np.frombuffer(ids, np.int32).tolist() for ids in transducer.encode(texts)]
+    assert got == [[costs[piece][0] for piece in piece_encoding.merge(text, costs)[0]] for text in texts]
+
+
 def test_chat_text_round_trip_and_loss_mask(spark):
     # Turns are invented; one quotes the template's own marks.
     quoted = "\\### assistant: </turn>\n <image> ok\\"
