@@ -262,9 +262,10 @@ def decode_ids(ids: pa.Array, model: PieceModel, spelled: pa.Array) -> pa.Array:
     return pc.if_else(ids.is_valid(), texts, None)
 
 
-def _encoder(model, text_column: str, schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _encoder(compiled, text_column: str, schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = Transducer(model.value)
+        # Tasks that run in the same process share it, with the words that are solved already.
+        transducer: Transducer = compiled.value
         for batch in batches:
             texts = batch.column(text_column)
             sizes = np.append(0, np.cumsum([len(t.as_buffer() or b"") if t.is_valid else 0 for t in texts]))
@@ -284,7 +285,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text_column: str = "text",
     rows = docs.drop(ids_column)
     out = rows.withColumn(ids_column, F.array().cast("array<int>")).schema
     names = pa.schema([(field.name, pa.null()) for field in out])
-    return rows.mapInArrow(_encoder(docs.sparkSession.sparkContext.broadcast(model), text_column, names), out)
+    return rows.mapInArrow(_encoder(docs.sparkSession.sparkContext.broadcast(Transducer(model)), text_column, names), out)
 
 
 def decode_pieces(docs: DataFrame, model: PieceModel, ids_column: str = "piece_ids", text_column: str = "decoded") -> DataFrame:
