@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlint.functions.parsing import ASCII_SPACE
 from ledgerlint.operators import scoring as S
 from ledgerlint.operators import seeding as G
 from ledgerlint.operators import validation as V
@@ -35,11 +36,12 @@ DEFECTS_PER_2000 = {
 DEFAULT_SEED = 42
 
 
-def order_defect_recipes(seed: int, as_of: dt.date = AS_OF_DATE) -> dict:
-    """Column and damaged value per defect type. Most values are a record's own, damaged as in transfer or typing."""
-    key = F.col("row_number")
-    future = F.date_add(F.lit(as_of + dt.timedelta(days=91)), G.seeded_between(seed, key, "future", 0, 90))
-    negative = F.format_string("%.2f", -G.seeded_between(seed, key, "negative", 1000, 50_000) / F.lit(100.0))
+def order_defect_recipes(seed: int, as_of: dt.date = AS_OF_DATE, days_ahead: int = 365) -> dict:
+    """Column and damaged value per defect type. Most values are a record's own, damaged as in transfer or typing.
+
+    Future dates lie up to `days_ahead` days after the cutoff.
+    """
+    future = F.date_add(F.lit(as_of), G.seeded_between(seed, F.col("row_number"), "future", 1, days_ahead))
     return {
         "NULL_ORDER_DATE": ("order_date", F.lit(None).cast("string")),
         "NULL_CUSTOMER_ID": ("customer_id", F.lit(None).cast("string")),
@@ -48,7 +50,7 @@ def order_defect_recipes(seed: int, as_of: dt.date = AS_OF_DATE) -> dict:
         "DUPLICATE_ORDER_ID": ("order_id", F.col("donor_order_id")),
         "INVALID_DATE": ("order_date", F.concat(F.left("order_date", F.lit(4)), F.lit("-02-30"))),
         "FUTURE_DATE": ("order_date", F.date_format(future, "yyyy-MM-dd")),
-        "NEGATIVE_AMOUNT": ("amount", negative),
+        "NEGATIVE_AMOUNT": ("amount", F.concat(F.lit("-"), F.trim("amount", F.lit(ASCII_SPACE + "+")))),
         "AMOUNT_NOT_NUMERIC": ("amount", F.concat("amount", F.lit(" EUR"))),
         "INVALID_STATUS": ("status", F.lower("status")),
     }

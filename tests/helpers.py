@@ -8,33 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlint.sources.feed import FEED_SCHEMA, apply_missing_tokens
 
-# A well-formed record; every test row starts from it and overrides fields.
-CLEAN_ROW = {
-    "order_id": "ORD0000000001",
-    "customer_id": "CUST00000001",
-    "order_date": "2026-03-01",
-    "amount": "100.50",
-    "status": "Shipped",
-    "note": None,
-}
 
+def make_feed(spark: SparkSession, *changes: dict, first_row: int = 2, day: dt.date = dt.date(2026, 5, 7)) -> DataFrame:
+    """A feed as read, with one record for each of `changes` (one record, if there is none), numbered from `first_row`.
 
-def make_feed(spark: SparkSession, *overrides: dict, first_row: int = 2, day: dt.date = dt.date(2026, 5, 7)) -> DataFrame:
-    """A feed as read: one record per override of the clean row, numbered from `first_row`."""
-    rows = []
-    for i, change in enumerate(overrides or ({},)):
-        record = {**CLEAN_ROW, **change}
-        rows.append(
-            (
-                record.get("row_number", first_row + i),
-                record.get("batch_date", day),
-                record.get("source_file", f"raw/orders/date={day.isoformat()}/orders_test.csv"),
-                record["order_id"],
-                record["customer_id"],
-                record["order_date"],
-                record["amount"],
-                record["status"],
-                record["note"],
-            )
-        )
-    return apply_missing_tokens(spark.createDataFrame(rows, FEED_SCHEMA))
+    A record passes every rule but for the fields that its change names.
+    """
+    sound = spark.range(first_row, first_row + max(1, len(changes))).selectExpr(
+        "id AS row_number", f"DATE '{day}' AS batch_date", f"'raw/orders/date={day}/orders_made_up.csv' AS source_file",
+        "'ORD0000004711' AS order_id", "'CUST00000815' AS customer_id", "'2026-05-04' AS order_date", "'73.20' AS amount", "'Delivered' AS status", "CAST(NULL AS STRING) AS note",
+    )
+    rows = [record.asDict() | change for record, change in zip(sound.collect(), changes or [{}], strict=True)]
+    return apply_missing_tokens(spark.createDataFrame([tuple(row[name] for name in sound.columns) for row in rows], FEED_SCHEMA))

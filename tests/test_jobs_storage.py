@@ -102,10 +102,10 @@ def test_merging_batches_is_idempotent_and_resumable(spark):
     early, late = dt.date(2026, 5, 1), dt.date(2026, 5, 2)
     records = make_feed(
         spark,
-        {"row_number": 2, "batch_date": early, "status": "Pending"},
-        {"row_number": 3, "batch_date": early, "order_id": "ORD0000000002"},
-        {"row_number": 4, "batch_date": late, "status": "Delivered"},
-        {"row_number": 5, "batch_date": late, "status": "Cancelled"},
+        {"row_number": 2, "batch_date": early, "order_id": "ORD0000000001", "status": "Pending"},
+        {"row_number": 3, "batch_date": early, "order_id": "ORD0000000002", "status": "Shipped"},
+        {"row_number": 4, "batch_date": late, "order_id": "ORD0000000001", "status": "Delivered"},
+        {"row_number": 5, "batch_date": late, "order_id": "ORD0000000001", "status": "Cancelled"},
         {"row_number": 6, "batch_date": late, "order_id": "ORD0000000003", "amount": "-1"},
     )
     target = new_work_dir(spark, "test-merge")
