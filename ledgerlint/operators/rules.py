@@ -119,3 +119,8 @@ def one_of(rule_id: str, rule_name: str, dimension: str, column: str, values: Se
     """Fails when the field is missing or not exactly one of `values`."""
     c = F.col(column)
     return RowRule(rule_id, rule_name, dimension, c.isNull() | ~c.isin(list(values)))
+
+
+def not_above(rule_id: str, rule_name: str, dimension: str, column: str, limit: float) -> RowRule:
+    """Fails when the field is a number greater than `limit`."""
+    return RowRule(rule_id, rule_name, dimension, as_number(F.col(column)) > F.lit(float(limit)))

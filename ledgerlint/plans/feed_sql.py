@@ -130,6 +130,13 @@ valid AS (
     )
 
 
+# The IDs of the rules that a flagged record fails, as a list.
+FAILED_RULES_SQL = """list_filter([
+  CASE WHEN r01_null_order_date THEN 'R01' END, CASE WHEN r02_null_customer_id THEN 'R02' END, CASE WHEN r03_null_amount THEN 'R03' END,
+  CASE WHEN r04_invalid_order_id THEN 'R04' END, CASE WHEN r05_duplicate_order_id THEN 'R05' END, CASE WHEN r06_invalid_date THEN 'R06' END,
+  CASE WHEN r07_future_date THEN 'R07' END, CASE WHEN r08_negative_amount THEN 'R08' END, CASE WHEN r09_amount_not_numeric THEN 'R09' END,
+  CASE WHEN r10_invalid_status THEN 'R10' END], lambda r: r IS NOT NULL)"""
+
 # The whole feed as read, its parsed values and the ten rule flags.
 FLAGGED_FEED_SQL = flagged_feed_sql()
 
