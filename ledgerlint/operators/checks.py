@@ -83,9 +83,13 @@ def check_totals(
     rows = [df.select(F.lit(side).alias("side"), F.col("amount").cast("string").alias("amount")) for side, frames in sides.items() for df in frames]
     totals = exact_totals(reduce(DataFrame.unionByName, rows), "amount", ["side"])
     both = totals.agg(*[F.coalesce(F.max(F.when(F.col("side") == side, F.col("total"))), F.lit("0.00")).alias(side) for side in sides])
-    expected, actual = F.col("expected"), F.col("actual")
+    return _verdict(name, both, F.col("expected"), F.col("actual"), totals_agree(F.col("expected"), F.col("actual"), tolerance))
+
+
+def totals_agree(expected: Column, actual: Column, tolerance: float = 0.01) -> Column:
+    """Whether two exact totals, held as text, differ by strictly less than `tolerance`."""
     apart = F.try_subtract(expected.try_cast("decimal(38,2)"), actual.try_cast("decimal(38,2)"))
-    return _verdict(name, both, expected, actual, (expected == actual) | F.coalesce(F.abs(apart) < F.lit(tolerance), F.lit(False)))
+    return (expected == actual) | F.coalesce(F.abs(apart) < F.lit(tolerance), F.lit(False))
 
 
 def check_summary(
@@ -143,15 +147,17 @@ def check_domain(
 
 def check_clean_rows(df: DataFrame, columns: Sequence[str], amount: Column, date: Column, as_of: dt.date, status: str, statuses: Sequence[str]) -> DataFrame:
     """The four checks that look at one row at a time, in one pass: nulls, amounts, dates and statuses."""
-    return row_checks(
-        df,
-        {
-            "no_nulls_in_clean": any_null(columns),
-            "no_non_positive_amounts_in_clean": amount <= F.lit(0),
-            "no_future_dates_in_clean": date > F.lit(as_of),
-            "only_valid_statuses_in_clean": outside_domain(status, statuses),
-        },
-    )
+    return row_checks(df, clean_row_offences(columns, amount, date, as_of, status, statuses))
+
+
+def clean_row_offences(columns: Sequence[str], amount: Column, date: Column, as_of: dt.date, status: str, statuses: Sequence[str]) -> dict[str, Column]:
+    """Names of the checks that look at one row at a time, each with its condition for an offending row."""
+    return {
+        "no_nulls_in_clean": any_null(columns),
+        "no_non_positive_amounts_in_clean": amount <= F.lit(0),
+        "no_future_dates_in_clean": date > F.lit(as_of),
+        "only_valid_statuses_in_clean": outside_domain(status, statuses),
+    }
 
 
 def check_references(
