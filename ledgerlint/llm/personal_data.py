@@ -4,12 +4,15 @@ E-mail addresses, IP addresses, card and phone numbers have known forms. They
 are the seeds. The words that stand before seeds become patterns; a pattern is
 trusted by the share of identifier-like tokens after it that are known. Tokens
 after trusted patterns become known in turn, and the next round scores the
-patterns again, until a round finds no new token. All of it is Spark SQL: texts are read once, and only the
-tokens that contain digits go into the graph of patterns and tokens.
+patterns again, until a round finds no new token. All of it is Spark SQL: texts
+are read once, in time that grows with their length, and only the tokens that
+contain digits go into the graph of patterns and tokens.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,21 +35,73 @@ TRUST = 0.8
 #: Unknown tokens that every pattern is charged with, so that rare patterns are not trusted.
 PRIOR = 2
 
-_SPAN = "struct<kind: string, start: int, end: int, value: string>"
+#: Numbers that are added up together before their total joins those of earlier ones.
+BLOCK = 128
+
+_SPAN = "struct<kind: string, start: int, end: int, value: string, pattern: string>"
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is computed once, however often it is named."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each number, what `combine` makes of 0 and all numbers before it.
+
+    Spark copies a growing list at each step. So blocks of numbers are combined
+    by themselves first, and each block is then joined to what came before it.
+    """
+    grown = lambda so_far, number: F.concat(so_far, F.array(combine(F.element_at(so_far, -1), number)))
+    start = F.array(F.lit(0))
+
+    def in_blocks(held: Column) -> Column:
+        places = lambda k: F.filter(F.sequence(k * BLOCK, k * BLOCK + BLOCK - 1), lambda place: place < F.size(held))
+        return F.transform(F.sequence(F.lit(0), F.floor(F.size(held) / BLOCK).cast("int")), lambda k: F.aggregate(places(k), start, lambda so_far, place: grown(so_far, F.get(held, place))))
+
+    def joined(blocks: Column) -> Column:
+        before = F.aggregate(blocks, start, lambda so_far, block: grown(so_far, F.element_at(block, -1)))
+        return _given(before, lambda held: F.flatten(F.transform(blocks, lambda block, k: F.transform(F.slice(block, F.lit(1), F.size(block) - 1), lambda number: combine(F.get(held, k), number)))))
+
+    return _given(_given(numbers, in_blocks), joined)
 
 
 def find_all(text: Column, pattern: str, kind: str) -> Column:
-    """Every match as (kind, start, end, value), in code points, end exclusive."""
+    """Every match as (kind, start, end, value, pattern), in code points, end exclusive.
+
+    The pattern is the word, or the key and its sign, right before the match, in
+    lower case; empty at the beginning of a text. It reaches back to the match before at most.
+    """
+
+    def spans(parts: Column) -> Column:
+        sizes = F.transform(parts, lambda part: F.length(part["before"]) + F.coalesce(F.length(part["found"]), F.lit(0)))
+
+        def placed(part: Column, k: Column, starts: Column) -> Column:
+            start = F.get(starts, k) + F.length(part["before"])
+            near = F.concat(F.coalesce(F.get(parts, k - 1)["found"], F.lit("")), part["before"])
+            word = F.lower(F.regexp_extract(near, r"(?<!\S)(\S++)\s*+\z", 1))
+            return F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(part["found"])).alias("end"), part["found"].alias("value"), word.alias("pattern"))
+
+        return _given(_running(sizes, lambda a, b: a + b), lambda starts: F.transform(parts, lambda part, k: placed(part, k, starts)))
+
     zipped = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"), F.split(text, pattern, -1).alias("before"))
+    return F.filter(_given(zipped, spans), lambda span: span["value"].isNotNull()).cast(f"array<{_SPAN}>")
 
-    def step(so_far: Column, part: Column) -> Column:
-        start = so_far["at"] + F.length(part["before"])
-        end = start + F.length(part["found"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), part["found"].alias("value"))
-        return F.when(part["found"].isNull(), so_far).otherwise(F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(span)).alias("spans")))
 
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
-    return F.aggregate(zipped, nothing, step, lambda done: done["spans"])
+def apart_from(tokens: Column, known: Column) -> Column:
+    """The tokens that overlap no known span. Tokens don't overlap each other.
+
+    Tokens go by their end and known spans by their start. So all known spans
+    that begin before a token ends come before it, and the furthest end among them decides.
+    """
+    placed = lambda spans, at, is_known: F.transform(spans, lambda s: F.struct(s[at].alias("at"), F.lit(is_known).alias("is_known"), s.alias("span")))
+
+    def free(items: Column) -> Column:
+        ends = F.transform(items, lambda item: F.when(item["is_known"], item["span"]["end"]).otherwise(0))
+        return _given(_running(ends, F.greatest), lambda covered: F.filter(items, lambda item, k: ~item["is_known"] & (item["span"]["start"] >= F.get(covered, k))))
+
+    merged = F.sort_array(F.concat(placed(tokens, "end", False), placed(known, "start", True)))
+    return F.when(F.size(known) > 0, F.transform(_given(merged, free), lambda item: item["span"])).otherwise(tokens)
 
 
 def _digits(value: Column) -> Column:
@@ -79,12 +134,6 @@ def known_spans(text: Column) -> Column:
     )
 
 
-def _pattern(text: Column, start: Column) -> Column:
-    """The word, or the key and its sign, right before a position; empty at the beginning of a text."""
-    near = F.substring(text, F.greatest(start - 39, F.lit(1)), F.least(start, F.lit(40)))
-    return F.lower(F.regexp_extract(near, r"(\S+)\s*$", 1))
-
-
 def _discover(rows: DataFrame, min_length: int) -> DataFrame:
     """Tokens of no known form that trusted patterns lead to. `rows`: id, start, end, value, known, pattern.
 
@@ -123,10 +172,8 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     text = F.coalesce(F.col(text_column), F.lit(""))
     read = docs.select(F.col(id_column).alias("id"), text.alias("text"), known_spans(text).alias("known"))
     tokens = F.when(F.col("text").rlike("[0-9]"), find_all(F.col("text"), TOKEN, DISCOVERED)).otherwise(F.array().cast(f"array<{_SPAN}>"))
-    read = read.withColumn("tokens", tokens)
-    with_pattern = lambda column: F.transform(F.col(column), lambda s: s.withField("pattern", _pattern(F.col("text"), s["start"])))
-    read = read.select("id", with_pattern("known").alias("known"), with_pattern("tokens").alias("tokens")).checkpoint()
-    free = F.filter("tokens", lambda t: ~F.exists("known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
+    read = read.select("id", "known", tokens.alias("tokens")).checkpoint()
+    free = apart_from(F.col("tokens"), F.col("known"))
     rows = (
         read.where(F.size("known") + F.size("tokens") > 0)
         .select("id", F.explode(F.concat("known", free)).alias("span"))
@@ -138,7 +185,7 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     return read.join(found, "id", "left").select(
         F.col("id").alias(id_column),
         plain("known", None).alias("known"),
-        F.coalesce(plain("more", F.lit(DISCOVERED)), F.array().cast(f"array<{_SPAN}>")).alias("discovered"),
+        F.coalesce(plain("more", F.lit(DISCOVERED)), plain(F.array().cast(f"array<{_SPAN}>"), F.lit(DISCOVERED))).alias("discovered"),
     )
 
 

@@ -217,6 +217,29 @@ def test_short_tokens_count_against_patterns_and_are_found_on_request(spark):
     assert found() == {"AB-123-X"} and found(min_length=5) == {"AB123", "AB-123-X"}
 
 
+def test_personal_data_in_very_long_texts_equals_plain_search(spark):
+    # Made-up numbers and addresses; every third address has a part that is too large.
+    text = " ".join(f"n{k}é {k * 7919} 10.{k % 256}.3.{k % 3 * 127 + 3}," for k in range(100_000))
+    docs = spark.createDataFrame([(1, text), (1, "me@mail.example.com"), (2, "7 " * 1500), (None, "a1 1.2.3.4")], "doc_id long, text string")
+    counted = personal_data.find_personal_data(docs).select("doc_id", F.size("known").alias("n"), F.transform("known", lambda s: F.struct(s["start"], s["end"])).alias("spans")).collect()
+    assert sorted((r.doc_id or 0, r.n) for r in counted)[:2] == [(0, 1), (1, 1)]
+    found = [m.span() for m in re.finditer(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", text) if int(m[0].split(".")[3]) < 256]
+    assert [tuple(s) for s in max(counted, key=lambda r: r.n).spans] == found
+
+
+def test_tokens_that_touch_known_data_are_left_out(spark):
+    draw = random.Random(3)
+    rows = []
+    for _ in range(300):
+        cuts = sorted(draw.sample(range(60), 12))
+        spans = [sorted(draw.sample(range(60), 2)) for _ in range(draw.randrange(4))]
+        rows.append(([(a, b) for a, b in zip(cuts[::2], cuts[1::2], strict=True)], [tuple(s) for s in spans]))
+    frame = spark.createDataFrame(rows, "tokens array<struct<start: int, end: int>>, known array<struct<start: int, end: int>>")
+    full = lambda c: F.transform(c, lambda s: F.struct(F.lit("x").alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.lit("").alias("value"), F.lit("").alias("pattern")))
+    for row in frame.withColumn("free", personal_data.apart_from(full("tokens"), full("known"))).collect():
+        assert [(s.start, s.end) for s in row.free] == [(a, b) for a, b in row.tokens if not any(c < b and a < d for c, d in row.known)]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of public tokenizers")
 def test_pieces_are_those_of_the_model_and_decode_exactly(spark, odd_docs, no_docs, data_root):
     import sentencepiece
