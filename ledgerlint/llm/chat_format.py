@@ -106,7 +106,6 @@ def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         done = []
         for conv, segment, loss in zip(batch["conv"], batch["segment"], batch["loss"], strict=True):
-            conv = None if pd.isna(conv) else int(conv)
             if row is None or conv != conversation:
                 if row:
                     done.append(row)
@@ -123,8 +122,7 @@ def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _finished(rows: list[list], names: list[str]) -> pd.DataFrame:
-    out = pd.DataFrame([[r[0], r[1], r[2].hexdigest(), r[3], r[4].hexdigest(), r[5]] for r in rows], columns=names)
-    return out.astype({"conv_id": "Int64"})
+    return pd.DataFrame([[r[0], r[1], r[2].hexdigest(), r[3], r[4].hexdigest(), r[5]] for r in rows], columns=names)
 
 
 def read_conversations(formatted: DataFrame) -> DataFrame:
@@ -133,12 +131,15 @@ def read_conversations(formatted: DataFrame) -> DataFrame:
     Turns go by `turn`; equal turn numbers go by segment. The digest of a
     conversation needs its turns one after the other, so each conversation is
     read by one task, but as a stream: its size does not matter to memory.
+    Turns without an id form one conversation.
     """
+    # As text, since pandas rounds large ids that stand beside a null.
     ordered = (
-        formatted.select(F.col("conv_id").alias("conv"), "turn", "segment", "loss")
+        formatted.select(F.col("conv_id").cast("string").alias("conv"), "turn", "segment", "loss")
         .repartition("conv")
         .sortWithinPartitions("conv", "turn", "segment")
     )
-    return ordered.select("conv", "segment", "loss").mapInPandas(
-        _digests, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    read = ordered.select("conv", "segment", "loss").mapInPandas(
+        _digests, "conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     )
+    return read.withColumn("conv_id", F.col("conv_id").cast("long"))

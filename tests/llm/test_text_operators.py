@@ -217,6 +217,13 @@ def test_short_tokens_count_against_patterns_and_are_found_on_request(spark):
     assert found() == {"AB-123-X"} and found(min_length=5) == {"AB123", "AB-123-X"}
 
 
+def test_large_conversation_ids_beside_a_missing_one(spark):
+    ids = [2**60 + 1, 2**60 + 2, None, 2**60 + 2, None]  # made-up turns
+    turns = spark.createDataFrame([(conv, turn, "user", "hi") for turn, conv in enumerate(ids)], "conv_id long, turn long, role string, text string").coalesce(1)
+    read = chat_format.read_conversations(chat_format.format_turns(turns)).collect()
+    assert {r.conv_id: r.n_turns for r in read} == {2**60 + 1: 1, 2**60 + 2: 2, None: 2} and len(read) == 3
+
+
 def test_personal_data_in_very_long_texts_equals_plain_search(spark):
     # Made-up numbers and addresses; every third address has a part that is too large.
     text = " ".join(f"n{k}é {k * 7919} 10.{k % 256}.3.{k % 3 * 127 + 3}," for k in range(100_000))
