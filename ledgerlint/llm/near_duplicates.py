@@ -38,7 +38,7 @@ COMPARISON = 50
 BITMAP_BITS = 1024
 #: Partners with which a class is compared before all remaining pairs are.
 PARTNERS = 3
-#: Most pairs whose ids are broadcast to pick the texts to be compared; with more, texts and ids are joined by a shuffle.
+#: Most rows of a lookup that is broadcast, so that texts and shingles stay where they are; with more, both sides are shuffled.
 MOST_BROADCAST = 1 << 19
 #: Counters of the summary that finds shingles common to a large share of the documents.
 COUNTERS = 1 << 14
@@ -115,12 +115,14 @@ def _matches(classes: DataFrame, common: DataFrame, limit: int, percent: int) ->
     parts = parts.select("id", "n", F.size("rare").alias("counted"), F.concat("rare", F.array_sort("frequent"), F.array_sort("others")).alias("tokens"))
     longest = F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + MOST_NEEDED
     rows = parts.select("id", "n", "counted", F.posexplode(F.slice("tokens", 1, F.greatest("counted", longest))).alias("place", "token"))
+    # Most places are about to be worked out anew. They are 0 until then, which makes the largest shuffle smaller.
+    rows = rows.withColumn("place", F.greatest(F.col("place") + 1 - F.col("counted"), F.lit(0)))
     rows = rows.withColumn("classes", F.count("*").over(Window.partitionBy("token"))).where("classes > 1")
     own = Window.partitionBy("id")
-    ranked = rows.withColumn("ranked", F.col("place") < F.col("counted"))
+    ranked = rows.withColumn("ranked", F.col("place") == 0)
     order = own.orderBy(F.desc("ranked"), F.when(F.col("ranked"), F.col("classes")), F.when(F.col("ranked"), F.col("token")), "place")
     single = F.col("counted") - F.sum(F.col("ranked").cast("int")).over(own)
-    ranked = ranked.withColumn("place", F.when(F.col("ranked"), single + F.row_number().over(order)).otherwise(F.col("place") + 1))
+    ranked = ranked.withColumn("place", F.when(F.col("ranked"), single + F.row_number().over(order)).otherwise(F.col("counted") + F.col("place")))
     shortest = F.ceil(F.col("n") * percent / 100).cast("int")
     costs = []
     for need in range(1, MOST_NEEDED + 1):
@@ -214,8 +216,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     summary = texts.mapInArrow(lambda batches: _summary(batches, width, percent, limit), "id long, n int, key1 long, key2 long, bits array<long>, low array<long>").checkpoint()
     full = summary.where("n > 0 and id is not null")
     keys = full.groupBy("n", "key1", "key2").agg(F.min("id").alias("class"), F.count("*").alias("copies"))
-    repeated = keys.where("copies > 1").select(F.expr("n + 0").alias("n"), F.expr("key1 ^ 0").alias("key1"), F.expr("key2 ^ 0").alias("key2"), "class")
-    labelled = full.join(repeated, ["n", "key1", "key2"], "left").select("id", "n", "low", F.coalesce("class", "id").alias("class"))
+    repeated = keys.where("copies > 1").select(F.expr("n + 0").alias("n"), F.expr("key1 ^ 0").alias("key1"), F.expr("key2 ^ 0").alias("key2"), "class").checkpoint()
+    labelled = full.join(F.broadcast(repeated) if repeated.count() <= MOST_BROADCAST else repeated, ["n", "key1", "key2"], "left").select("id", "n", "low", F.coalesce("class", "id").alias("class"))
     classes = labelled.where("id = class")
     total = summary.agg(F.count("*").alias("rows"))
     common = summary.mapInArrow(_common, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).join(F.broadcast(total), F.col("n") * 100 >= F.greatest("rows", F.lit(10000)))
