@@ -67,20 +67,22 @@ def table_counts(tables: Mapping[str, DataFrame], label: str = "table_name") ->
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def control_totals(source: DataFrame, valid: DataFrame, log: DataFrame, amount: str = "amount") -> DataFrame:
-    """Source, valid and log row counts beside source and valid amount totals.
+def control_totals(flagged: DataFrame, rules: Sequence[Rule], amount: str = "amount") -> DataFrame:
+    """Source, valid and log row counts beside source and valid amount totals, from a flagged frame.
 
-    Amounts are text; what isn't a number adds 0. Totals are exact, rounded half
+    Every (record, rule) pair that fails is a log row. Amounts are text; what isn't a number adds 0. Totals are exact, rounded half
     up to 2 places only at the end, 0 when empty, and null if they have more than
     36 digits before the point.
     """
-    sides = {"source_total": source, "valid_total": valid}
-    rows = [df.select(F.lit(side).alias("side"), F.col(amount).alias("amount")) for side, df in sides.items()]
-    totals = exact_totals(reduce(DataFrame.unionByName, rows), "amount", ["side"])
+    failed, sides = any_failed(rules), ("source_total", "valid_total")
+    of_record = F.when(failed, F.array(F.lit("source_total"))).otherwise(F.array(*map(F.lit, sides)))
+    totals = exact_totals(flagged.select(F.explode(of_record).alias("side"), F.col(amount).alias("amount")), "amount", ["side"])
     counted = one_row(
-        source.agg(F.count(F.lit(1)).alias("source_count")),
-        valid.agg(F.count(F.lit(1)).alias("valid_count")),
-        log.agg(F.count(F.lit(1)).alias("failed_log_rows")),
+        flagged.agg(
+            F.count(F.lit(1)).alias("source_count"),
+            F.count_if(~failed).alias("valid_count"),
+            reduce(Column.__add__, [F.count_if(rule.flag_column) for rule in rules]).alias("failed_log_rows"),
+        ),
         totals.agg(*[F.coalesce(F.max(F.when(F.col("side") == side, F.col("total"))), F.lit("0.00")).alias(side) for side in sides]),
     )
     return counted.select("source_count", "valid_count", "failed_log_rows", *[F.col(side).try_cast("decimal(38,2)").alias(side) for side in sides])

@@ -38,11 +38,7 @@ def run_metrics(spark: SparkSession, tables: str, run_timestamp: dt.datetime = R
 
 def control_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Source, valid and log row counts beside source and valid amount totals."""
-    rules = order_rules()
-    flagged = flagged_feed(spark, tables)
-    valid = flagged.where(~V.any_failed(rules))
-    log = V.violations(flagged, rules, ORDER_FIELDS)
-    return M.control_totals(flagged, valid, log)
+    return M.control_totals(flagged_feed(spark, tables), order_rules())
 
 
 def quality_scorecard(spark: SparkSession, tables: str) -> DataFrame:

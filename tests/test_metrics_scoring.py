@@ -6,6 +6,8 @@ from ledgerlint.operators import metrics as M
 from ledgerlint.operators import scoring as S
 from ledgerlint.operators import validation as V
 from ledgerlint.plans.presets import ORDER_FIELDS, order_rules
+from ledgerlint.plans.report_queries import control_totals
+from ledgerlint.sources.storage import new_work_dir
 
 from .helpers import make_feed
 
@@ -70,3 +72,11 @@ def test_mismatch_counts(spark):
     log = V.violations(V.flag_rows(df, order_rules()), order_rules(), ORDER_FIELDS)
     key = spark.createDataFrame([(2, "NULL_AMOUNT"), (2, "NULL_AMOUNT")], "row_number long, defect_type string")
     assert tuple(S.mismatch_counts(key, log).first()) == (1, 1)
+
+
+def test_control_totals_flag_the_feed_twice_at_most(spark):
+    root = new_work_dir(spark, "control-tables")
+    make_feed(spark, {}, {"order_id": "ORD0000000009", "amount": "-1.005"}, {"amount": "x", "status": None}).write.parquet(f"{root}/order_feed.parquet")
+    totals = control_totals(spark, root)
+    assert tuple(map(str, totals.first())) == ("3", "1", "4", "72.20", "73.20")
+    assert totals._jdf.queryExecution().optimizedPlan().toString().count("parquet") <= 2
