@@ -113,3 +113,10 @@ def test_sql_checks_return_a_row_for_every_query(spark):
     with pytest.raises(ValueError, match="query 1 gives 1 columns"):
         run_sql_checks(spark, "SELECT 1", {})
     spark.catalog.dropTempView("mine")
+
+
+def test_the_nine_checks_judge_the_feed_once(spark):
+    root = write_tables(spark, [stored("ORD0000000001")], {"order_id": "ORD0000000001"}, {"amount": "-2"})
+    plan = cq.reconcile_store_against_feed(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Pending" in plan and "r08_negative_amount" in plan
+    assert "ORD[0-9]" not in plan
