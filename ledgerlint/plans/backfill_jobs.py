@@ -43,7 +43,7 @@ def validate_batches(spark: SparkSession, records: DataFrame, store_root: str, d
     rules = [within(rule, "batch_date") for rule in order_rules()]
     flagged = V.flag_rows(records.where(F.col("batch_date").isin(list(days))), rules)
     # Each day's rows lie together, so that its tables have few files; a large day is spread over several tasks.
-    versions.write_batches({"flagged": flagged.repartitionByRange("batch_date", "row_number")}, edition)
+    versions.write_batches({"flagged": flagged.hint("rebalance", "batch_date")}, edition)
     flagged = spark.read.schema(flagged.schema).parquet(f"{edition}/flagged")
     counts = flagged.groupBy("batch_date").agg(*[F.count_if(rule.flag_column).alias(rule.flag_column) for rule in rules])
     per_rule = [F.struct(F.lit(r.rule_id).alias("rule_id"), F.lit(r.rule_name).alias("rule_name"), F.lit(r.dimension).alias("dimension"), F.col(r.flag_column).alias("failed_count")) for r in rules]

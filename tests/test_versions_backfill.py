@@ -78,3 +78,17 @@ def test_every_check_can_fail_for_one_batch(spark, records):
         "no_duplicate_ids_in_clean": (D1, 0, 2),
         "failed_rows_exist_in_raw": (D1, 0, 2),
     }
+
+
+def test_records_are_read_once_for_repeated_ids_and_once_for_the_rules(spark, records):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    root = new_work_dir(spark, "versions")
+    B.validate_batches(spark, records.mapInArrow(counted, records.schema), root, [D1, D2, D3])
+    assert runs(B.run_history(spark, root)) == RUNS
+    assert seen.value == 2 * records.count()
