@@ -9,6 +9,7 @@ The pass runs over many texts side by side, one word of each at a time.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -89,7 +90,8 @@ def _count(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.R
                 span = slice(words.offsets[k - lo], words.offsets[k - lo + 1])
                 counts[languages[k]] += np.bincount(groups[span][inside[span]], minlength=GROUPS)
                 scripts[languages[k]] += np.bincount(kinds[words.first[k - lo] : words.first[k - lo + 1]], minlength=scripts.shape[1])
-    yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()]), pa.array([scripts.tobytes()])], ["counts", "scripts"])
+    # Most languages use few of the letter groups, so the counts are small once compressed.
+    yield pa.RecordBatch.from_arrays([pa.array([zlib.compress(counts.tobytes(), 1)]), pa.array([scripts.tobytes()])], ["counts", "scripts"])
 
 
 def fit_languages(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
@@ -99,7 +101,7 @@ def fit_languages(labelled: DataFrame, id_column: str = "doc_id", text_column: s
     names = sorted(sizes)
     sample = sample_per_group(rows, "lang", sizes, per_language).select("text", "lang")
     found = sample.repartition(1).mapInArrow(lambda batches: _count(batches, names), "counts binary, scripts binary").collect()
-    counts = np.frombuffer(found[0]["counts"]).reshape(len(names), GROUPS) if found and names else np.zeros((0, GROUPS))
+    counts = np.frombuffer(zlib.decompress(found[0]["counts"])).reshape(len(names), GROUPS) if found and names else np.zeros((0, GROUPS))
     scripts = np.frombuffer(found[0]["scripts"]).reshape(len(names), -1) if found and names else np.zeros((0, len(SCRIPT_RANGES) + 1))
     shares = (counts + 0.1) / (counts.sum(axis=1, keepdims=True) + 0.1 * GROUPS)
     return LanguageModel(names, np.log(shares).astype(np.float32), scripts >= 0.01 * scripts.sum(axis=1, keepdims=True).clip(1))
