@@ -38,6 +38,8 @@ FALLBACK_COST = 10.0
 REMEMBERED = 200_000
 #: Characters of the new words that are solved together; a longer word is solved alone.
 SOLVED_TOGETHER = 1 << 18
+#: Characters that are normalised together when a model is read. All of Unicode at once takes hundreds of megabytes.
+NORMALISED_TOGETHER = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -89,9 +91,12 @@ def read_model(path: str, merges: bool | None = None) -> PieceModel:
     if not all(bytes_at):
         raise ValueError("the model has no byte fallback")
     leading = model.id_to_piece(model.encode("a")[0]).startswith(SPACE)
-    characters = [chr(code) for code in range(1, 0x110000) if not 0xD800 <= code < 0xE000 and chr(code) not in (" ", SPACE)]
-    normal = [text.removeprefix(SPACE if leading else "") for text in model.normalize(characters)]
-    rewrites = {old: new for old, new in zip(characters, normal, strict=True) if old != new}
+    rewrites = {}
+    for start in range(1, 0x110000, NORMALISED_TOGETHER):
+        codes = range(start, min(start + NORMALISED_TOGETHER, 0x110000))
+        characters = [chr(code) for code in codes if not 0xD800 <= code < 0xE000 and chr(code) not in (" ", SPACE)]
+        normal = [text.removeprefix(SPACE if leading else "") for text in model.normalize(characters)]
+        rewrites.update((old, new) for old, new in zip(characters, normal, strict=True) if old != new)
     if merges is None:
         merges = all(cost == int(cost) for _, cost in costs.values())
     halves = {piece: last for piece in costs for parts, last in [merge(piece, costs)] if len(parts) == 1} if merges else None

@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -263,6 +264,16 @@ def test_pieces_are_those_of_the_model_and_decode_exactly(spark, odd_docs, no_do
     assert piece_encoding.encode_pieces(no_docs, model).count() == 0
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of public tokenizers")
+def test_reading_a_model_takes_little_memory():
+    tracemalloc.start()
+    try:
+        piece_encoding.read_model(piece_encoding.default_model())
+        assert tracemalloc.get_traced_memory()[1] < 50e6
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of public tokenizers")
 def test_pieces_of_a_unigram_model_are_the_cheapest_path():
     import sentencepiece
