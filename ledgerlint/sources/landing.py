@@ -31,6 +31,16 @@ def land_batch(df: DataFrame, root: str, day: dt.date) -> str:
     return path
 
 
+def land_days(df: DataFrame, path: str, day: str = "batch_date", folder: str = "date") -> None:
+    """Store records of many days under `path`, one folder per day.
+
+    Each day's records are gathered first, and a large day is split again. So the
+    number of files grows with the data, not with the tasks that read it, and no
+    task has to sort more than a moderate share of the rows.
+    """
+    df.withColumn(folder, F.col(day)).hint("rebalance", folder).write.partitionBy(folder).parquet(path)
+
+
 def read_landed(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
     """Landed raw records; with `day`, only that day's folder is read."""
     if day is not None:

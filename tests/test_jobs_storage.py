@@ -60,6 +60,17 @@ def test_landing_rerun_replaces_only_its_day_even_when_empty(spark):
     assert day == DAY and latest.count() == 0
 
 
+def test_days_landed_together_have_a_file_each_however_many_tasks_read_them(spark):
+    days = [DAY + dt.timedelta(days=k) for k in range(3)]
+    rows = raw_rows(spark, days[0]).union(raw_rows(spark, days[1], 50)).union(raw_rows(spark, days[2], 90))
+    root = new_work_dir(spark, "land-days")
+    landing.land_days(rows.repartition(8), f"{root}/{landing.RAW_AREA}")
+    assert sorted(r["date"] for r in landing.landed_files(spark, root).collect()) == days
+    landed = landing.read_landed(spark, root)
+    assert landed.where("date != batch_date").count() == 0
+    assert sorted(landed.select(*FEED_COLUMNS).collect(), key=lambda r: r["row_number"]) == rows.collect()
+
+
 def test_publish_replaces_only_its_day(spark):
     root = new_work_dir(spark, "test-publish")
     records = make_feed(spark, {}, {}, {"order_id": "ORD0000000009", "amount": None})
