@@ -18,6 +18,7 @@ from ledgerlint.operators import seeding as G
 from ledgerlint.operators import validation as V
 from ledgerlint.plans.feed_queries import flagged_feed
 from ledgerlint.plans.presets import AS_OF_DATE, ORDER_FIELDS, order_rules
+from ledgerlint.sources.storage import new_work_dir, read_table, replace_table
 
 # Planted defects per 2,000 records, by type: 8% of records in all, one defect each.
 DEFECTS_PER_2000 = {
@@ -81,10 +82,17 @@ def plant_order_defects(clean: DataFrame, seed: int = DEFAULT_SEED) -> tuple[Dat
 
 
 def planted_defect_recall(spark: SparkSession, tables: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Per rule: defects planted into the feed's valid rows against violations found."""
-    rules = order_rules()
+    """Per rule: defects planted into the feed's valid rows against violations found.
+
+    The valid rows and the damaged ones are read several times each, so both are
+    stored first. Otherwise every pass would judge the whole feed again.
+    """
+    rules, folder = order_rules(), new_work_dir(spark, "planted-defects")
     flagged = flagged_feed(spark, tables)
     clean = flagged.where(~V.any_failed(rules) & F.col("order_id").isNotNull()).select("row_number", "batch_date", *ORDER_FIELDS)
-    damaged, key = plant_order_defects(clean, seed)
+    replace_table(clean, f"{folder}/clean")
+    damaged, key = plant_order_defects(read_table(spark, f"{folder}/clean"), seed)
+    replace_table(damaged, f"{folder}/damaged")
+    damaged = read_table(spark, f"{folder}/damaged")
     log = V.violations(V.flag_rows(damaged, rules), rules, ORDER_FIELDS)
     return S.score_rules(spark, key, log, rules)

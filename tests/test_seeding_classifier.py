@@ -49,6 +49,11 @@ def test_recall_query_on_the_feed(spark, small_tables):
     assert all(r["all_match"] for r in gq.planted_defect_recall(spark, small_tables).collect())
 
 
+def test_recall_query_reads_stored_rows_instead_of_judging_the_feed_again(spark, small_tables):
+    files = gq.planted_defect_recall(spark, small_tables).inputFiles()
+    assert files and not any("order_feed" in name for name in files)
+
+
 def test_classifier_beats_the_majority_on_held_out_records(spark, medium_tables):
     scored = aq.defect_classifier(spark, medium_tables).where("holdout").cache()
     auc = BinaryClassificationEvaluator(rawPredictionCol="defect_score", labelCol="label").evaluate(
