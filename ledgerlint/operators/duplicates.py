@@ -41,12 +41,13 @@ def repeated_content(df: DataFrame, compare: Sequence[str], order: str = "row_nu
 
     Columns: order, batch_date, original_<order> (smallest order with that content).
     The first row of each content is found with a map-side-combined aggregate
-    over contents seen at least twice, then looked up by the content's exact
-    text encoding; the most repeated contents are broadcast.
+    over contents seen at least twice, then looked up by the SHA-256 digest of the
+    content; the most repeated contents are broadcast.
     """
-    # The content as one exact text key: field names are kept and null fields
-    # are left out, so null, empty text and the text 'null' all differ.
-    content = F.to_json(F.struct(*[F.col(c) for c in compare]))
+    # The text that is digested keeps field names and leaves out null fields, so
+    # null, empty text and the text 'null' all differ. A digest is as short for a
+    # long record as for a short one, which bounds the memory of each key.
+    content = F.base64(F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in compare])), 256)))
     firsts = (
         df.groupBy(content.alias("_content"))
         .agg(F.min(order).alias("_first"), F.count(F.lit(1)).alias("_n"))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import random
 
+from ledgerlint.operators import duplicates
 from ledgerlint.operators.components import connected_components
 from ledgerlint.operators.duplicates import duplicate_clusters, near_duplicate_pairs
+from ledgerlint.operators.joins import lookup_join
 from ledgerlint.operators.quantiles import exact_group_quantile, robust_outliers
 from ledgerlint.sources.storage import shared_dir
 
@@ -107,3 +109,18 @@ def test_near_duplicate_pairs(spark):
     )
     got = sorted((r["row_number_a"], r["row_number_b"]) for r in near_duplicate_pairs(df).collect())
     assert got == [(2, 3), (2, 4), (2, 5), (3, 4), (3, 5)]
+
+
+def test_resent_content_is_looked_up_by_a_short_key(spark, monkeypatch):
+    lookups = []
+
+    def kept(probe, lookup, *rest):
+        lookups.append(lookup)
+        return lookup_join(probe, lookup, *rest)
+
+    monkeypatch.setattr(duplicates, "lookup_join", kept)
+    long = "made-up note " * 100
+    df = make_feed(spark, {"note": long}, {"note": long}, {"note": None}, {"note": "null "}, {"note": None}, {"note": long + "."})
+    got = duplicates.repeated_content(df, ["order_id", "note"]).select("row_number", "original_row_number")
+    assert sorted(map(tuple, got.collect())) == [(3, 2), (6, 4)]
+    assert max(len(row["_content"]) for row in lookups[0].collect()) <= 64
