@@ -133,8 +133,8 @@ class FeedStreamValidator:
         prior = self._prior_firsts(spark, batch_id, batch_firsts.select("key"))
         merged = batch_firsts.join(prior, "key", "left").persist()
 
-        # Rows of this batch fail R05 when an earlier copy exists anywhere so far.
-        first_rows = merged.select(
+        # Rows of this batch fail R05 when an earlier copy exists anywhere so far. A key seen once can't have one.
+        first_rows = merged.where((F.col("batch_copies") > 1) | F.col("prior_row").isNotNull()).select(
             F.col("key").alias("_key"),
             F.least(F.col("batch_row"), F.coalesce(F.col("prior_row"), F.col("batch_row"))).alias("_first_row"),
             "batch_copies",

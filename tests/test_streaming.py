@@ -54,6 +54,23 @@ def test_stream_matches_batch_across_a_restart(spark):
     assert counts == expected
 
 
+def test_only_ids_that_can_repeat_are_looked_up(spark, monkeypatch):
+    looked_up, join = [], vs.lookup_join
+
+    def kept(probe, lookup, *rest):
+        looked_up.append({row["_key"] for row in lookup.collect()})
+        return join(probe, lookup, *rest)
+
+    monkeypatch.setattr(vs, "lookup_join", kept)
+    out = new_work_dir(spark, "test-stream-lookups")
+    validator = vs.FeedStreamValidator(out)
+    day = dt.date(2026, 5, 1)
+    validator.process(day_rows(spark, day, [(k, f"ORD{k:010}", "5") for k in range(2, 9)] + [(9, "ORD0000000002", "5")]), 0)
+    validator.process(day_rows(spark, day, [(10, "ORD0000000003", "5"), (11, "ORD0000000011", "5")]), 1)
+    assert looked_up == [{"ORD0000000002"}, {"ORD0000000003"}]
+    assert sorted((r["row_number"], r["rule_id"]) for r in vs.read_log(spark, out).collect()) == [(9, "R05"), (10, "R05")]
+
+
 def test_first_seen_and_late_loads(spark):
     src = new_work_dir(spark, "test-first-src")
     out = new_work_dir(spark, "test-first-out")
