@@ -65,3 +65,8 @@ def test_classifier_beats_the_majority_on_held_out_records(spark, medium_tables)
     ).first()
     assert auc > 0.85
     assert accuracy > majority
+
+
+def test_classifier_deals_records_into_parts_of_moderate_size(spark, small_tables):
+    plan = aq.defect_classifier(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan
